@@ -143,3 +143,30 @@ REASON_DUPLICATE_CHECKSUM = "duplicate_checksum"
 UPLOAD_ROOT = "/data"
 
 BOX = ("boundingBoxX1", "boundingBoxY1", "boundingBoxX2", "boundingBoxY2")
+
+# Host tables the sync copies or updates when present.  The catalog reader gives
+# an empty table with this schema when one is absent, so copies of them simply
+# produce no rows.
+OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
+    "asset_ocr": _schema(
+        ("id", S), ("assetId", S), ("x1", D), ("y1", D), ("x2", D), ("y2", D), ("x3", D), ("y3", D),
+        ("x4", D), ("y4", D), ("boxScore", D), ("textScore", D), ("text", S), ("isVisible", B),
+    ),
+    "ocr_search": _schema(("assetId", S), ("text", S)),
+    "asset_video": _schema(
+        ("assetId", S), ("codecName", S), ("formatName", S), ("formatLongName", S), ("pixelFormat", S),
+        ("bitrate", I), ("frameCount", I), ("timeBase", I), ("index", I), ("profile", I), ("level", I),
+    ),
+    "asset_audio": _schema(("assetId", S), ("codecName", S), ("bitrate", I), ("index", I), ("profile", I)),
+    "asset_keyframe": _schema(
+        ("assetId", S), ("pts", T.ArrayType(I)), ("accDuration", T.ArrayType(I)), ("ownDuration", T.ArrayType(I)),
+        ("totalDuration", I), ("packetCount", I), ("outputFrames", I),
+    ),
+    "asset_edit": _schema(("assetId", S), ("action", S), ("parameters", S), ("sequence", I)),
+    "face_search": _schema(("faceId", S), ("embedding", T.ArrayType(T.FloatType(), True))),
+    "album_asset": _schema(("albumId", S), ("assetId", S)),
+    "album": _schema(("id", S), ("updatedAt", TS), ("deletedAt", TS)),
+}
+
+# Stream metadata tables copied for videos, keyed by asset.
+STREAM_TABLES = ("asset_video", "asset_audio", "asset_keyframe")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.ids import replica_id
 from ..functions.keys import stem
 from ..functions.paths import path_escapes, remap_asset_path
+from ..session import cut_lineage
 from .jobs import runnable_jobs
 from .util import bounded_broadcast
 
@@ -173,11 +174,16 @@ def checksum_conflicts(cat: dict, unsynced: DataFrame | None = None, dups: DataF
 
 
 def share_plan_parts(cat: dict, unsynced: DataFrame | None = None) -> dict:
-    """The plan's intermediate frames, so callers can reuse them without recomputing."""
-    u = unsynced_assets(cat) if unsynced is None else unsynced
-    d = ingest_duplicates(cat, u)
-    r = recover_mappings(cat, u, d)
-    x = checksum_conflicts(cat, u, d, r)
+    """The plan's intermediate frames, so callers can reuse them without recomputing.
+
+    Each stage is checkpointed into the shared checkpoint folder: candidates are a
+    small fraction of the catalog, and later stages then start from short plans
+    instead of re-deriving the candidate set from every table.
+    """
+    u = cut_lineage(unsynced_assets(cat) if unsynced is None else unsynced)
+    d = cut_lineage(ingest_duplicates(cat, u))
+    r = cut_lineage(recover_mappings(cat, u, d))
+    x = cut_lineage(checksum_conflicts(cat, u, d, r))
     return {"unsynced": u, "duplicates": d, "recovered": r, "conflicts": x}
 
 
@@ -215,7 +221,7 @@ def share_plan(cat: dict, parts: dict | None = None) -> DataFrame:
         F.when(F.col("outcome") == "recovered", F.col("r_target"))
         .when(F.col("outcome") == "clone", replica_id(F.col("asset_id"), F.col("target_user_id")))
     )
-    return j.withColumn("target_asset_id", target).drop("is_dup", "r_target", "r_outcome", "is_conflict")
+    return cut_lineage(j.withColumn("target_asset_id", target).drop("is_dup", "r_target", "r_outcome", "is_conflict"))
 
 
 PLAN_COLUMNS = ("job_order", "job_name", "asset_id", "target_user_id", "outcome", "target_path", "target_asset_id")

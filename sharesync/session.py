@@ -25,13 +25,15 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "sharesync") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "sharesync",
+                  driver_memory: str = "8g") -> SparkSession:
     """Build a session for local runs and tests; clusters pass their own session to ``configure``."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", driver_memory)
     )
     for key, value in REQUIRED_CONF.items():
         builder = builder.config(key, value)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ..contract import CATALOG_TABLES, SCHEMAS, TRACKING_TABLES
+from ..contract import CATALOG_TABLES, OPTIONAL_SCHEMAS, SCHEMAS, TRACKING_TABLES
 
 Catalog = dict  # table name -> DataFrame
 
@@ -32,11 +32,11 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """One table with its declared schema; an absent tracking table reads as empty."""
-    schema = SCHEMAS[name]
+    """One table with its declared schema; an absent tracking or optional table reads as empty."""
+    schema = SCHEMAS.get(name) or OPTIONAL_SCHEMAS[name]
     path = table_path(location, name)
     if not _fs_exists(spark, path):
-        if name in TRACKING_TABLES:
+        if name in TRACKING_TABLES or name in OPTIONAL_SCHEMAS:
             return spark.createDataFrame([], schema)
         raise MissingTableError(f"catalog table {name} not found at {path}")
     try:
@@ -47,9 +47,13 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
         raise MissingTableError(f"catalog table {name} unreadable at {path}: {exc}") from exc
 
 
-def read_catalog(spark: SparkSession, location: str, tables=CATALOG_TABLES) -> Catalog:
-    """The named tables of the catalog at ``location`` as DataFrames."""
-    return {name: read_table(spark, location, name) for name in tables}
+def read_catalog(spark: SparkSession, location: str, tables=CATALOG_TABLES, optional: bool = True) -> Catalog:
+    """The named tables of the catalog at ``location`` as DataFrames, plus the optional host tables."""
+    cat = {name: read_table(spark, location, name) for name in tables}
+    if optional:
+        for name in OPTIONAL_SCHEMAS:
+            cat[name] = read_table(spark, location, name)
+    return cat
 
 
 def present_tables(spark: SparkSession, location: str) -> list[str]:
@@ -79,7 +83,7 @@ def scan_report(catalog: Catalog) -> DataFrame:
     collapsed before they cross the network.
     """
     parts = []
-    for name in CATALOG_TABLES:
+    for name in [n for n in CATALOG_TABLES if n in catalog]:
         df = catalog[name]
         counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
         parts.append(
