@@ -84,12 +84,13 @@ def changed_face_pairs(cat: dict, faces: DataFrame) -> DataFrame:
     )
 
 
-def face_refresh(cat: dict, faces: DataFrame, now, decisions: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def face_refresh(cat: dict, faces: DataFrame, now, decisions: DataFrame | None = None,
+                 changed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Incremental face pass over changed mappings whose replica exists.
 
     Returns (per-mapping result with faces_added and the new synced_at, copied faces).
     """
-    changed = changed_face_pairs(cat, faces)
+    changed = changed_face_pairs(cat, faces) if changed is None else changed
     targets = cat["media_asset"].select(F.col("id").alias("target_asset_id"))
     changed = changed.join(targets, "target_asset_id", "left_semi")
     added = copy_faces(cat, faces, changed.select("link_id", "source_asset_id", "target_asset_id", "target_user_id"),

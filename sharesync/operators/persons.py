@@ -123,9 +123,13 @@ def adopt_surviving_persons(cat: dict, matches: DataFrame) -> DataFrame:
     )
 
 
-def needed_person_pairs(cat: dict, faces: DataFrame) -> DataFrame:
-    """Distinct (source person, target tenant) over live, person-carrying source faces of live links."""
-    links, live = _live_link_faces(cat, faces)
+def needed_person_pairs(cat: dict, faces: DataFrame, links: DataFrame | None = None) -> DataFrame:
+    """Distinct (source person, target tenant) over live, person-carrying source faces of live links.
+
+    ``links`` restricts the mappings considered (columns source_asset_id, target_user_id).
+    """
+    all_links, live = _live_link_faces(cat, faces)
+    links = all_links if links is None else links
     src = live.filter(F.col("personId").isNotNull()).select(
         F.col("assetId").alias("source_asset_id"), F.col("personId").alias("source_person_id")
     ).distinct()

@@ -496,3 +496,43 @@ def startup_validation(spark: SparkSession, location: str) -> DataFrame:
     """Whether a cycle may run, from the schema, job and constraint checks."""
     cat = _cat(spark, location)
     return CK.startup_validation(schema_drift(spark, location), CK.job_checks(cat), CK.constraint_violations(cat))
+
+
+# --- the cycle ---------------------------------------------------------------
+
+def sync_cycle(spark: SparkSession, location: str) -> DataFrame:
+    """One full sync cycle over the catalog; returns its nine counters."""
+    from .plans.cycle import sync_cycle as run
+
+    cat = _cat(spark, location)
+    present = spark.createDataFrame([(t,) for t in present_tables(spark, location)], "table_name string")
+    return run(spark, cat, REPORT_NOW, read_columns(spark, location), present)["stats"]
+
+
+def cycle_stats(spark: SparkSession, location: str) -> DataFrame:
+    """The nine counters of one cycle, one row with a column per counter."""
+    from .plans.cycle import COUNTERS, sync_cycle as run
+
+    stats = run(spark, _cat(spark, location), REPORT_NOW)["stats"]
+    return stats.groupBy().pivot("counter", list(COUNTERS)).agg(F.first("value")).select(
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNTERS])
+
+
+def deletion_cleanup(spark: SparkSession, location: str) -> DataFrame:
+    """Phase four alone: one count per cleanup step."""
+    from .plans.cycle import deletion_phase
+
+    cat = _cat(spark, location)
+    return deletion_phase(cat)["counters"]
+
+
+def cycle_convergence(spark: SparkSession, location: str) -> DataFrame:
+    """Cycles run until nothing changes; the settled catalog's row count per table."""
+    from .plans.cycle import run_until_converged
+
+    cat, cycles, converged = run_until_converged(spark, _cat(spark, location), REPORT_NOW)
+    parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+             for name, df in cat.items()]
+    from .operators.util import union_all
+
+    return union_all(parts).select("table_name", "rows", F.lit(cycles).alias("cycles"), F.lit(converged).alias("converged"))
