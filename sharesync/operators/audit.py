@@ -120,3 +120,20 @@ def _remove(cat: dict, links: DataFrame, plinks: DataFrame, skips: DataFrame | N
         F.col("thumbnailPath").isNotNull() & (F.col("thumbnailPath") != "")).select(
         F.lit("file").alias("table_name"), F.col("thumbnailPath").alias("row_key"), F.lit("unlink").alias("action"))
     return report, changes.unionByName(thumbs)
+
+
+# Reference SQL (DuckDB) for audit_duplicates_by_date: replica/original pairs by stem and UTC capture date.
+AUDIT_DUPLICATES_BY_DATE_SQL = r"""
+WITH k AS (
+  SELECT a.id, a.ownerId, a.libraryId, a.originalFileName, a.originalPath, x.dateTimeOriginal AS capture_at,
+         regexp_replace(a.originalFileName, '\.[^.]+$', '') AS stem, CAST(x.dateTimeOriginal AS DATE) AS d
+  FROM media_asset a LEFT JOIN media_exif x ON x.assetId = a.id WHERE a.deletedAt IS NULL
+)
+SELECT l.target_user_id, l.source_asset_id, r.id AS replica_id, r.originalFileName AS replica_name,
+       r.originalPath AS replica_path, r.capture_at, o.id AS original_id, o.originalFileName AS original_name,
+       o.originalPath AS original_path
+FROM asset_link l JOIN k r ON r.id = l.target_asset_id
+JOIN k o ON o.ownerId = l.target_user_id AND o.stem = r.stem AND o.d = r.d
+WHERE r.capture_at IS NOT NULL AND o.id <> r.id AND o.libraryId IS DISTINCT FROM r.libraryId
+ORDER BY r.capture_at
+"""

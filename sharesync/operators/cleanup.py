@@ -151,3 +151,28 @@ def apply_face_persons(cat: dict, reassigned: DataFrame, created: DataFrame | No
         new = created.select(*cat["face_person"].columns).join(cat["face_person"].select("id"), "id", "left_anti")
         out["face_person"] = cat["face_person"].unionByName(new)
     return out
+
+
+# Reference SQL (DuckDB) for prune_stale_mappings: mappings whose replica row is gone.
+PRUNE_STALE_MAPPINGS_SQL = r"""
+SELECT l.id AS link_id, l.source_asset_id, l.target_asset_id, l.target_user_id
+FROM asset_link l WHERE NOT EXISTS (SELECT 1 FROM media_asset a WHERE a.id = l.target_asset_id)
+"""
+
+# Reference SQL (DuckDB) for deleted_source_replicas: kept mappings whose source is missing or trashed.
+DELETED_SOURCE_REPLICAS_SQL = r"""
+SELECT l.id AS link_id, l.target_asset_id,
+       CASE WHEN s.id IS NULL THEN 'missing' ELSE 'trashed' END AS source_state
+FROM asset_link l LEFT JOIN media_asset s ON s.id = l.source_asset_id
+WHERE EXISTS (SELECT 1 FROM media_asset t WHERE t.id = l.target_asset_id)
+  AND (s.id IS NULL OR s.deletedAt IS NOT NULL)
+"""
+
+# Reference SQL (DuckDB) for delete_orphan_persons: mirrors whose origin is gone and with no live face.
+DELETE_ORPHAN_PERSONS_SQL = r"""
+SELECT p.id AS person_id, (SELECT count(*) FROM person_link x WHERE x.target_person_id = p.id) AS mappings_removed
+FROM (SELECT DISTINCT id FROM face_person) p
+WHERE EXISTS (SELECT 1 FROM person_link l WHERE l.target_person_id = p.id
+              AND NOT EXISTS (SELECT 1 FROM face_person s WHERE s.id = l.source_person_id))
+  AND NOT EXISTS (SELECT 1 FROM media_face f WHERE f.personId = p.id AND f.deletedAt IS NULL)
+"""

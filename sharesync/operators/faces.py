@@ -123,3 +123,12 @@ def reassign_faces(cat: dict, faces: DataFrame, decisions: DataFrame | None = No
     return m.filter(~F.col("target_person_id").eqNullSafe(F.col("expected"))).select(
         "target_face_id", F.col("target_person_id").alias("old_person_id"), F.col("expected").alias("new_person_id")
     )
+
+
+# Reference SQL (DuckDB) for changed_face_pairs: live source faces updated after the watermark.
+CHANGED_FACE_PAIRS_SQL = r"""
+SELECT l.id AS link_id, l.source_asset_id, l.target_asset_id, l.target_user_id, count(DISTINCT f.id) AS changed_faces
+FROM asset_link l JOIN media_face f ON f.assetId = l.source_asset_id
+WHERE f.deletedAt IS NULL AND f.updatedAt > l.synced_at
+GROUP BY 1, 2, 3, 4
+"""

@@ -127,3 +127,29 @@ def job_waves(jobs: DataFrame) -> DataFrame:
     w = Window.partitionBy("wave").orderBy("job_order", "name")
     out = out.withColumn("position", F.row_number().over(w).cast("int"))
     return out.select("job_order", F.col("name").alias("job_name"), "wave", "position")
+
+
+# Reference SQL (DuckDB) for the runnable job set, shared by the selection references.
+RUNNABLE_JOBS_SQL = r"""
+WITH j AS (SELECT DISTINCT name, source_user_id, target_user_id, target_library_id, source_path_prefix,
+                           target_path_prefix, album_id, job_order FROM share_job),
+live AS (SELECT DISTINCT lower(trim(id)) AS id FROM account WHERE deletedAt IS NULL),
+names AS (SELECT name, count(*) AS n FROM j GROUP BY name),
+flagged AS (
+  SELECT j.name, j.job_order FROM j LEFT JOIN names ON j.name = names.name
+  WHERE coalesce(j.name, '') = '' OR coalesce(j.source_user_id, '') = '' OR coalesce(j.target_user_id, '') = ''
+     OR coalesce(j.target_library_id, '') = '' OR coalesce(j.source_path_prefix, '') = ''
+     OR coalesce(j.target_path_prefix, '') = ''
+     OR NOT regexp_matches(trim(j.source_user_id), '^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$')
+     OR NOT regexp_matches(trim(j.target_user_id), '^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$')
+     OR NOT regexp_matches(trim(j.target_library_id), '^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$')
+     OR (coalesce(trim(j.album_id), '') <> '' AND NOT regexp_matches(trim(j.album_id), '^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$'))
+     OR names.n > 1
+     OR lower(trim(j.source_user_id)) NOT IN (SELECT id FROM live)
+     OR lower(trim(j.target_user_id)) NOT IN (SELECT id FROM live)
+     OR lower(trim(j.source_user_id)) = lower(trim(j.target_user_id))
+)
+SELECT DISTINCT name, lower(trim(source_user_id)) AS source_user_id, lower(trim(target_user_id)) AS target_user_id,
+       lower(trim(target_library_id)) AS target_library_id, source_path_prefix, target_path_prefix, job_order
+FROM j WHERE NOT EXISTS (SELECT 1 FROM flagged f WHERE f.name = j.name AND f.job_order = j.job_order)
+"""

@@ -65,3 +65,14 @@ def pending_share_backlog(jobs: DataFrame, eligible: DataFrame, plan: DataFrame)
     out = j.join(e, key, "left").join(p, key, "left")
     cols = ["eligible", "pending"] + [n for n, _ in OUTCOME_COUNTERS]
     return out.select(*key, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
+
+
+# Reference SQL (DuckDB) for tenant_summary: receiving tenants with replica and mirror counts.
+TENANT_SUMMARY_SQL = r"""
+WITH u AS (SELECT target_user_id AS user_id FROM asset_link UNION SELECT target_user_id FROM person_link),
+r AS (SELECT target_user_id AS user_id, count(*) AS replicas FROM asset_link GROUP BY 1),
+m AS (SELECT target_user_id AS user_id, count(DISTINCT target_person_id) AS mirrors FROM person_link GROUP BY 1)
+SELECT u.user_id, a.name, a.email, coalesce(r.replicas, 0) AS replicas, coalesce(m.mirrors, 0) AS mirrors
+FROM u LEFT JOIN account a ON a.id = u.user_id LEFT JOIN r ON r.user_id = u.user_id LEFT JOIN m ON m.user_id = u.user_id
+ORDER BY a.email NULLS LAST
+"""

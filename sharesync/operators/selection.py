@@ -225,3 +225,59 @@ def share_plan(cat: dict, parts: dict | None = None) -> DataFrame:
 
 
 PLAN_COLUMNS = ("job_order", "job_name", "asset_id", "target_user_id", "outcome", "target_path", "target_asset_id")
+
+
+# Reference SQL (DuckDB) for eligible_assets: one row per (job, live processed asset under the prefix).
+ELIGIBLE_ASSETS_SQL = r"""
+WITH jobs AS ({runnable})
+SELECT j.job_order, j.name AS job_name, a.id AS asset_id, j.source_user_id, j.target_user_id
+FROM media_asset a JOIN jobs j ON a.ownerId = j.source_user_id AND starts_with(a.originalPath, j.source_path_prefix)
+WHERE a.deletedAt IS NULL
+  AND EXISTS (SELECT 1 FROM media_job_status s WHERE s.assetId = a.id
+              AND s.metadataExtractedAt IS NOT NULL AND s.facesRecognizedAt IS NOT NULL)
+  AND EXISTS (SELECT 1 FROM smart_vector v WHERE v.assetId = a.id)
+"""
+
+# Reference SQL (DuckDB) for unsynced_assets: eligible pairs not mapped or skipped, first job per (asset, tenant).
+UNSYNCED_ASSETS_SQL = r"""
+WITH e AS ({eligible}),
+r AS (
+  SELECT e.*, row_number() OVER (PARTITION BY asset_id, target_user_id ORDER BY job_order, job_name) AS rn
+  FROM e
+  WHERE NOT EXISTS (SELECT 1 FROM asset_link l WHERE l.source_asset_id = e.asset_id AND l.target_user_id = e.target_user_id)
+    AND NOT EXISTS (SELECT 1 FROM skip_list s WHERE s.source_asset_id = e.asset_id AND s.target_user_id = e.target_user_id)
+)
+SELECT job_order, job_name, asset_id, target_user_id FROM r WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB) for ingest_duplicates: same stem and capture instant outside the job's library.
+INGEST_DUPLICATES_SQL = r"""
+WITH jobs AS ({runnable}),
+u AS ({unsynced}),
+c AS (
+  SELECT u.job_order, u.job_name, u.asset_id, u.target_user_id, j.target_library_id,
+         regexp_replace(a.originalFileName, '\.[^.]+$', '') AS stem, x.dateTimeOriginal AS capture_at
+  FROM u JOIN jobs j ON j.name = u.job_name AND j.job_order = u.job_order
+  JOIN media_asset a ON a.id = u.asset_id LEFT JOIN media_exif x ON x.assetId = u.asset_id
+)
+SELECT c.job_order, c.job_name, c.asset_id, count(*) AS match_count
+FROM c JOIN media_asset o ON o.ownerId = c.target_user_id AND o.deletedAt IS NULL
+JOIN media_exif ox ON ox.assetId = o.id
+WHERE c.stem <> '' AND c.capture_at IS NOT NULL AND ox.dateTimeOriginal = c.capture_at
+  AND regexp_replace(o.originalFileName, '\.[^.]+$', '') = c.stem
+  AND o.libraryId IS DISTINCT FROM c.target_library_id
+GROUP BY 1, 2, 3
+"""
+
+
+def reference_sql(name: str) -> str:
+    """The DuckDB reference SQL of a selection query, with its shared parts filled in."""
+    from .jobs import RUNNABLE_JOBS_SQL
+
+    eligible = ELIGIBLE_ASSETS_SQL.format(runnable=RUNNABLE_JOBS_SQL)
+    unsynced = UNSYNCED_ASSETS_SQL.format(eligible=eligible)
+    return {
+        "eligible_assets": eligible,
+        "unsynced_assets": unsynced,
+        "ingest_duplicates": INGEST_DUPLICATES_SQL.format(runnable=RUNNABLE_JOBS_SQL, unsynced=unsynced),
+    }[name]

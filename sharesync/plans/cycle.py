@@ -84,6 +84,7 @@ def apply_faces(cat: dict, new_faces: DataFrame, decisions: DataFrame, created:
 
 def share_wave(cat: dict, jobs: DataFrame, now) -> dict:
     """Phase one for one wave of jobs: plan, clone with children, map, skip, then copy faces."""
+    start = dict(cat)
     e = SEL.eligible_assets(cat, jobs)
     plan = SEL.share_plan(cat, SEL.share_plan_parts(cat, SEL.unsynced_assets(cat, e)))
     pairs = CLN.clone_pairs(plan).select("source_asset_id", F.col("replica_id").alias("id"))
@@ -110,6 +111,7 @@ def share_wave(cat: dict, jobs: DataFrame, now) -> dict:
         _append(cat, table, rows)
     flagged = clones.drop("source_asset_id").drop("isEdited").join(flags, "id")
     _append(cat, "media_asset", flagged)
+    _settle_in_place(cat, start)
 
     f = dedup_faces(cat)
     links = mappings.select(F.col("id").alias("link_id"), "source_asset_id", "target_asset_id", "target_user_id")
@@ -128,7 +130,11 @@ def share_phase(cat: dict, jobs: DataFrame, now) -> dict:
     waves = J.job_waves(jobs).select(F.col("job_name").alias("name"), "job_order", "wave")
     wave_ids = [r["wave"] for r in waves.select("wave").distinct().orderBy("wave").collect()]
     jw = cut_lineage(jobs.join(waves, ["name", "job_order"]))
-    parts = [share_wave(cat, jw.filter(F.col("wave") == w).drop("wave"), now) for w in wave_ids]
+    parts = []
+    for w in wave_ids:
+        before = dict(cat)
+        parts.append(share_wave(cat, jw.filter(F.col("wave") == w).drop("wave"), now))
+        _settle_in_place(cat, before)
     out = {}
     for k in ("plan", "mappings", "files", "skips", "faces", "mirrors"):
         frames = [p[k] for p in parts]
@@ -220,11 +226,19 @@ def sync_cycle(spark: SparkSession, catalog: dict, now, actual_columns: DataFram
         if not verdict.select("may_run").first()["may_run"]:
             raise CK.CycleRefused("start-up validation failed; no cycle written")
     jobs = cut_lineage(J.runnable_jobs(cat["share_job"], cat["account"]))
+    before = dict(cat)
     p1 = share_phase(cat, jobs, now)
+    _settle_in_place(cat, before)
+    before = dict(cat)
     added = album_phase(cat, jobs, p1["plan"], now)
     faces2 = face_phase(cat, now)
+    _settle_in_place(cat, before)
+    before = dict(cat)
     persons = person_phase(cat)
+    _settle_in_place(cat, before)
+    before = dict(cat)
     p4 = deletion_phase(cat)
+    _settle_in_place(cat, before)
     plan = p1["plan"]
     parts = [
         _count(plan.filter(F.col("outcome").isin("clone", "recovered"))).select(F.lit("assets_synced").alias("counter"), "value"),
@@ -242,9 +256,16 @@ def sync_cycle(spark: SparkSession, catalog: dict, now, actual_columns: DataFram
     return {"catalog": cat, "stats": stats, "manifest": manifest, "skips": p1["skips"]}
 
 
-def settle(cat: dict) -> dict:
-    """Materialise every table of a catalog (used between cycles)."""
-    return {k: cut_lineage(v) for k, v in cat.items()}
+def settle(cat: dict, before: dict | None = None) -> dict:
+    """Materialise the tables of a catalog that changed since ``before`` (all when not given).
+
+    Tables a phase did not touch keep their frame, so only changed tables are rewritten.
+    """
+    return {k: (v if before is not None and before.get(k) is v else cut_lineage(v)) for k, v in cat.items()}
+
+
+def _settle_in_place(cat: dict, before: dict) -> None:
+    cat.update(settle(cat, before))
 
 
 def cycle_changes(result: dict) -> int:
