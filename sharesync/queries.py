@@ -536,3 +536,46 @@ def cycle_convergence(spark: SparkSession, location: str) -> DataFrame:
     from .operators.util import union_all
 
     return union_all(parts).select("table_name", "rows", F.lit(cycles).alias("cycles"), F.lit(converged).alias("converged"))
+
+
+# --- streams ---------------------------------------------------------------
+
+def face_change_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Face edits read as a stream; per mapping, live faces changed after its watermark."""
+    from .session import scratch_path
+    from .streaming.faces import face_change_result, start_face_change_stream
+
+    cat = _cat(spark, location)
+    state = scratch_path(spark, "face-change-stream")
+    q = start_face_change_stream(spark, location, cat["asset_link"], state, file_name="media_face.parquet")
+    q.awaitTermination()
+    return face_change_result(spark, state)
+
+
+def asset_arrival_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Asset rows read as a stream; each job's assets still to share with their target paths."""
+    from .session import scratch_path
+    from .streaming.assets import asset_arrival_result, start_asset_arrival_stream
+
+    cat = _cat(spark, location)
+    jobs = J.runnable_jobs(cat["share_job"], cat["account"]).cache()
+    state = scratch_path(spark, "asset-arrival-stream")
+    q = start_asset_arrival_stream(spark, location, cat, jobs, state, file_name="media_asset.parquet")
+    q.awaitTermination()
+    return asset_arrival_result(spark, state)
+
+
+def apply_file_ops(spark: SparkSession, location: str, root: str = "/data") -> DataFrame:
+    """Dry run of the link manifest for this cycle's file copies and mirror thumbnails: per-file outcomes.
+
+    Nothing on disk changes in a dry run; with ``dry_run=False`` (see
+    ``sharesync.operators.files``) the same manifest is carried out.
+    """
+    from .operators.files import apply_file_ops as run
+
+    cat = _cat(spark, location)
+    files, _ = CLN.copy_asset_files(cat, _clones(cat))
+    thumbs = PE.backfill_person_thumbnails(cat).select(
+        F.lit("link").alias("op"), "source_path", F.col("new_path").alias("target_path"))
+    manifest = CLN.link_manifest(files).unionByName(thumbs)
+    return run(manifest, root, dry_run=True)
