@@ -579,3 +579,40 @@ def apply_file_ops(spark: SparkSession, location: str, root: str = "/data") -> D
         F.lit("link").alias("op"), "source_path", F.col("new_path").alias("target_path"))
     manifest = CLN.link_manifest(files).unionByName(thumbs)
     return run(manifest, root, dry_run=True)
+
+
+def sync_stream(spark: SparkSession, location: str) -> DataFrame:
+    """A sync cycle per micro-batch of asset changes; per-batch counters.
+
+    The catalog is first stored as version 0 under the shared checkpoint folder;
+    the asset table is then read as the change stream.
+    """
+    from .session import scratch_path
+    from .sources.snapshots import write_snapshot
+    from .streaming.cycle import start_sync_stream, stream_stats
+
+    cat = _cat(spark, location)
+    root = scratch_path(spark, "sync-stream")
+    write_snapshot(cat, root, 0)
+    start_sync_stream(spark, location, root, file_name="media_asset.parquet").awaitTermination()
+    return stream_stats(spark, root)
+
+
+def sync_restart_replay(spark: SparkSession, location: str) -> DataFrame:
+    """Run the stream, then replay its batch after a restart: the committed catalog must not change.
+
+    Returns (table_name, rows_before, rows_after, replayed) for the latest version.
+    """
+    from .session import scratch_path
+    from .sources.snapshots import latest_version, write_snapshot
+    from .streaming.cycle import run_batch, snapshot_counts, start_sync_stream
+
+    cat = _cat(spark, location)
+    root = scratch_path(spark, "sync-replay")
+    write_snapshot(cat, root, 0)
+    start_sync_stream(spark, location, root, file_name="media_asset.parquet").awaitTermination()
+    v = latest_version(spark, root)
+    before = snapshot_counts(spark, root, v).withColumnRenamed("rows", "rows_before")
+    replayed = run_batch(spark, cat["media_asset"], v - 1, root)
+    after = snapshot_counts(spark, root, latest_version(spark, root)).withColumnRenamed("rows", "rows_after")
+    return before.join(after, "table_name").withColumn("replayed", F.lit(replayed))

@@ -68,8 +68,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably and return it with a short plan.
 
-    Uses ``checkpoint()`` into the shared checkpoint folder, so the data survives
-    the loss of the executor that computed it.
+    Writes a Parquet table into a new folder under the shared checkpoint root and
+    reads it back, so the data survives the loss of the executor that computed it,
+    and the planner sees the real file sizes (a plain RDD checkpoint carries no
+    size statistics, which makes the join size estimates of deep plans explode).
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
