@@ -176,3 +176,12 @@ WHERE EXISTS (SELECT 1 FROM person_link l WHERE l.target_person_id = p.id
               AND NOT EXISTS (SELECT 1 FROM face_person s WHERE s.id = l.source_person_id))
   AND NOT EXISTS (SELECT 1 FROM media_face f WHERE f.personId = p.id AND f.deletedAt IS NULL)
 """
+
+# Reference SQL (DuckDB) for prune_person_mappings: links whose origin is gone, minus orphan-mirror links.
+PRUNE_PERSON_MAPPINGS_SQL = r"""
+WITH orphans AS ({orphans})
+SELECT l.id AS link_id, l.source_person_id, l.target_person_id
+FROM person_link l
+WHERE NOT EXISTS (SELECT 1 FROM face_person p WHERE p.id = l.source_person_id)
+  AND l.target_person_id NOT IN (SELECT person_id FROM orphans)
+""".replace("{orphans}", DELETE_ORPHAN_PERSONS_SQL)

@@ -153,3 +153,37 @@ SELECT DISTINCT name, lower(trim(source_user_id)) AS source_user_id, lower(trim(
        lower(trim(target_library_id)) AS target_library_id, source_path_prefix, target_path_prefix, job_order
 FROM j WHERE NOT EXISTS (SELECT 1 FROM flagged f WHERE f.name = j.name AND f.job_order = j.job_order)
 """
+
+# Reference SQL (DuckDB) for validate_jobs: one row per (distinct job row, reason).
+VALIDATE_JOBS_SQL = r"""
+WITH j AS (SELECT DISTINCT name, source_user_id, target_user_id, target_library_id, source_path_prefix,
+                           target_path_prefix, album_id, job_order FROM share_job),
+live AS (SELECT DISTINCT lower(trim(id)) AS id FROM account WHERE deletedAt IS NULL),
+names AS (SELECT name, count(*) AS n FROM j GROUP BY name),
+u AS (SELECT '^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$' AS p),
+r AS (
+  SELECT j.name, j.job_order, 'missing_field' AS reason FROM j
+  WHERE coalesce(j.name, '') = '' OR coalesce(j.source_user_id, '') = '' OR coalesce(j.target_user_id, '') = ''
+     OR coalesce(j.target_library_id, '') = '' OR coalesce(j.source_path_prefix, '') = ''
+     OR coalesce(j.target_path_prefix, '') = ''
+  UNION ALL
+  SELECT j.name, j.job_order, 'bad_uuid' FROM j
+  WHERE (coalesce(j.source_user_id, '') <> '' AND NOT regexp_matches(trim(j.source_user_id), (SELECT * FROM u)))
+     OR (coalesce(j.target_user_id, '') <> '' AND NOT regexp_matches(trim(j.target_user_id), (SELECT * FROM u)))
+     OR (coalesce(j.target_library_id, '') <> '' AND NOT regexp_matches(trim(j.target_library_id), (SELECT * FROM u)))
+     OR (coalesce(j.album_id, '') <> '' AND trim(j.album_id) <> '' AND NOT regexp_matches(trim(j.album_id), (SELECT * FROM u)))
+  UNION ALL
+  SELECT j.name, j.job_order, 'duplicate_name' FROM j JOIN names ON names.name = j.name WHERE names.n > 1
+  UNION ALL
+  SELECT j.name, j.job_order, 'source_user_missing' FROM j
+  WHERE j.source_user_id IS NULL OR lower(trim(j.source_user_id)) NOT IN (SELECT id FROM live)
+  UNION ALL
+  SELECT j.name, j.job_order, 'target_user_missing' FROM j
+  WHERE j.target_user_id IS NULL OR lower(trim(j.target_user_id)) NOT IN (SELECT id FROM live)
+  UNION ALL
+  SELECT j.name, j.job_order, 'same_user' FROM j WHERE lower(trim(j.source_user_id)) = lower(trim(j.target_user_id))
+)
+SELECT * FROM r
+UNION ALL
+SELECT NULL, NULL, 'no_jobs' WHERE NOT EXISTS (SELECT 1 FROM share_job)
+"""

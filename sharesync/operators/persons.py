@@ -277,3 +277,16 @@ def person_value_convergence(cat: dict) -> DataFrame:
         )
     targets = pl.select(F.col("target_person_id").alias("id")).distinct()
     return persons.join(targets, "id", "left_semi").select(F.col("id").alias("person_id"), "name", "isHidden")
+
+
+# Reference SQL (DuckDB) for face_box_matches: live faces of both sides of a live mapping with equal boxes.
+FACE_BOX_MATCHES_SQL = r"""
+WITH f AS (SELECT DISTINCT * FROM media_face WHERE deletedAt IS NULL),
+l AS (SELECT * FROM asset_link WHERE source_asset_id IN (SELECT id FROM media_asset)
+                                AND target_asset_id IN (SELECT id FROM media_asset))
+SELECT l.id AS link_id, s.id AS source_face_id, t.id AS target_face_id, s.personId AS source_person_id,
+       t.personId AS target_person_id
+FROM l JOIN f s ON s.assetId = l.source_asset_id
+JOIN f t ON t.assetId = l.target_asset_id AND t.boundingBoxX1 = s.boundingBoxX1 AND t.boundingBoxY1 = s.boundingBoxY1
+        AND t.boundingBoxX2 = s.boundingBoxX2 AND t.boundingBoxY2 = s.boundingBoxY2
+"""

@@ -5,7 +5,7 @@ import pytest
 
 from sharesync import queries as Q
 from sharesync.contract import CATALOG_TABLES
-from sharesync.operators import audit, cleanup, faces, reports, selection
+from sharesync.operators import audit, cleanup, faces, jobs, persons, reports, selection
 
 
 def _duck(location):
@@ -30,6 +30,9 @@ CASES = [
     ("changed_face_pairs", lambda: faces.CHANGED_FACE_PAIRS_SQL),
     ("tenant_summary", lambda: reports.TENANT_SUMMARY_SQL),
     ("audit_duplicates_by_date", lambda: audit.AUDIT_DUPLICATES_BY_DATE_SQL),
+    ("face_box_matches", lambda: persons.FACE_BOX_MATCHES_SQL),
+    ("prune_person_mappings", lambda: cleanup.PRUNE_PERSON_MAPPINGS_SQL),
+    ("validate_jobs", lambda: jobs.VALIDATE_JOBS_SQL),
 ]
 
 
@@ -41,5 +44,5 @@ def test_matches_reference(spark, data_dir, scale, name, sql):
     location = os.path.join(data_dir, scale)
     got = getattr(Q, name)(spark, location).collect()
     want = _duck(location).execute(sql()).fetchall()
-    assert len(got) > 0 or scale == "odd"
+    assert len(got) > 0 or scale == "odd" or name in ("validate_jobs", "prune_person_mappings")
     assert _norm(got) == _norm(want)
