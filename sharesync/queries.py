@@ -616,3 +616,13 @@ def sync_restart_replay(spark: SparkSession, location: str) -> DataFrame:
     replayed = run_batch(spark, cat["media_asset"], v - 1, root)
     after = snapshot_counts(spark, root, latest_version(spark, root)).withColumnRenamed("rows", "rows_after")
     return before.join(after, "table_name").withColumn("replayed", F.lit(replayed))
+
+
+def snapshot_catalog(spark: SparkSession, location: str, root: str, version: int = 0) -> DataFrame:
+    """Read the catalog, collapse identical rows, write it as a committed snapshot version; returns the scan report."""
+    from .sources.catalog import deduplicated
+    from .sources.snapshots import write_snapshot
+
+    cat = _cat(spark, location)
+    write_snapshot(deduplicated(cat), root, version)
+    return scan_report(cat)
