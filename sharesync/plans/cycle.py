@@ -87,6 +87,8 @@ def share_wave(cat: dict, jobs: DataFrame, now) -> dict:
     start = dict(cat)
     e = SEL.eligible_assets(cat, jobs)
     plan = SEL.share_plan(cat, SEL.share_plan_parts(cat, SEL.unsynced_assets(cat, e)))
+    if plan.filter(F.col("outcome").isin("clone", "recovered", "duplicate", "checksum_conflict")).isEmpty():
+        return _nothing_to_write(cat, plan, now)
     pairs = CLN.clone_pairs(plan).select("source_asset_id", F.col("replica_id").alias("id"))
     clones = cut_lineage(CLN.clone_assets(cat, plan).join(pairs, "id"))
     files, dropped = CLN.copy_asset_files(cat, clones)
@@ -125,6 +127,29 @@ def share_wave(cat: dict, jobs: DataFrame, now) -> dict:
     }
 
 
+FACE_COPY_SCHEMA = (
+    "id string, assetId string, personId string, imageWidth int, imageHeight int, boundingBoxX1 int, "
+    "boundingBoxY1 int, boundingBoxX2 int, boundingBoxY2 int, sourceType string, isVisible boolean, "
+    "source_face_id string, link_id string"
+)
+MIRROR_SCHEMA = (
+    "id string, ownerId string, name string, thumbnailPath string, faceAssetId string, color string, "
+    "birthDate date, isHidden boolean, isFavorite boolean, source_person_id string"
+)
+
+
+def _nothing_to_write(cat: dict, plan: DataFrame, now) -> dict:
+    """Phase-one result of a wave whose plan writes nothing (only quarantined candidates, or none)."""
+    spark = plan.sparkSession
+    files = spark.createDataFrame([], "id string, assetId string, type string, path string, isEdited boolean, "
+                                      "isProgressive boolean, source_path string")
+    return {
+        "plan": plan, "mappings": CLN.record_mappings(plan, now).limit(0), "files": files, "dropped_files": None,
+        "skips": cat["skip_list"].limit(0), "faces": spark.createDataFrame([], FACE_COPY_SCHEMA),
+        "mirrors": spark.createDataFrame([], MIRROR_SCHEMA),
+    }
+
+
 def share_phase(cat: dict, jobs: DataFrame, now) -> dict:
     """Phase one over all waves, in order."""
     waves = J.job_waves(jobs).select(F.col("job_name").alias("name"), "job_order", "wave")
