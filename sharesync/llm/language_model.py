@@ -14,26 +14,23 @@ documents that use it, and meets the word's count in a join.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .tokens import lower_words, rows_of, utf8
-
 #: Longer n-grams are of words with at least this share of all tokens, so of 1 / FREQUENT words at most.
 FREQUENT = 5e-5
 #: N-grams below this share of all tokens back off, so no more than 1 / RARE of each order are ever kept.
 RARE = 4e-6
 #: Subtracted from the count of each n-gram, for its history's failure arc.
 DISCOUNT = 0.75
-#: Bytes of text whose words make one part of the inverted index.
-CHUNK = 24_000_000
 INDEX = "chunk long, word binary, documents binary, uses binary, singles binary"
 
 
@@ -42,42 +39,49 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
 
 
-def tokens(text: bytes | None) -> list[bytes]:
-    """The words of a text and its end, which is the empty word."""
-    return [*lower_words(text), b""]
-
+def tokenized(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The tokens of all texts as places in an array of distinct words, where each text begins, and those words.
 
-def _summed(count, key: str, kind: pa.DataType):
-    """Counts of what ``count(tokens)`` yields for every text, summed within the task as far as memory allows."""
+    Words stand between ASCII white space, A-Z in lower case; each text ends with the empty word.
+    """
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    flat = lists.flatten().cast(pa.binary())
+    real = np.asarray(pc.binary_length(flat)) > 0
+    bounds = np.r_[0, np.cumsum(real)][np.asarray(lists.offsets) - lists.offsets[0].as_py()]
+    coded = flat.filter(pa.array(real)).dictionary_encode()
+    words = pa.concat_arrays([coded.dictionary, pa.array([b""], pa.binary())])
+    codes = np.insert(np.asarray(coded.indices), bounds[1:], len(words) - 1)
+    return codes, bounds + np.arange(len(bounds)), words
 
-    def run(batches):
-        found = Counter()
 
-        def batch():
-            return pa.RecordBatch.from_arrays([pa.array(found.keys(), kind), pa.array(found.values(), pa.int64())], [key, "n"])
+def _words(batches):
+    """(word, n) of each batch."""
+    for batch in batches:
+        codes, _, words = tokenized(batch.column("text"))
+        yield pa.RecordBatch.from_arrays([words, pa.array(np.bincount(codes, minlength=len(words)))], ["word", "n"])
 
-        for (text,) in rows_of(batches, "text"):
-            found.update(count(tokens(text)))
-            if len(found) > 400_000:
-                yield batch()
-                found.clear()
-        yield batch()
 
-    return run
+def _numbered(words: pa.Array, frequent: pa.Array) -> np.ndarray:
+    """The place of each word among the frequent ones, from 1; 0 for others."""
+    return np.asarray(pc.fill_null(pc.index_in(words, value_set=frequent), -1)).astype(np.int64) + 1
 
 
-def _longer(frequent: frozenset[bytes]):
-    """N-grams of two and three frequent words, joined by blanks."""
+def _longer(frequent: pa.Array):
+    """N-grams of two and three frequent words, as one number in the base of their number plus one."""
+    base = len(frequent) + 1
+    end = int(_numbered(pa.array([b""], pa.binary()), frequent)[0])
 
-    def count(words):
-        known = [w if w in frequent else None for w in words]
-        for a, b, c in zip([None, *known], known, known[1:], strict=False):
-            if b is not None and c is not None:
-                yield b + b" " + c
-                if a is not None:
-                    yield a + b" " + b + b" " + c
+    def run(batches):
+        for batch in batches:
+            codes, _, words = tokenized(batch.column("text"))
+            at = _numbered(words, frequent)[codes]
+            history = np.where(at == end, 0, at)  # nothing follows the end
+            two = np.where((history[:-1] > 0) & (at[1:] > 0), history[:-1] * base + at[1:], 0)
+            three = np.where((history[:-2] > 0) & (two[1:] > 0), history[:-2] * base**2 + two[1:], 0)
+            grams, n = np.unique(np.concatenate([two[two > 0], three[three > 0]]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grams, pa.int64()), pa.array(n, pa.int64())], ["gram", "n"])
 
-    return count
+    return run
 
 
 class State:
@@ -90,97 +94,100 @@ class State:
 
 
 class BackoffAutomaton:
-    """States of one and two words, with interpolated absolute discounting."""
+    """States of one and two frequent words, with interpolated absolute discounting. Words are numbers from 1."""
 
-    def __init__(self, words: dict[bytes, int], grams: dict[tuple[bytes, ...], int], total: int):
-        """``words``: counts of the frequent words; ``grams``: of the kept n-grams; ``total``: of all tokens."""
-        follow, self.chance = defaultdict(dict), {(w,): n / total for w, n in words.items()}
-        count = {(w,): n for w, n in words.items()} | grams
+    def __init__(self, words: list[int], grams: dict[tuple[int, ...], int], total: int):
+        """``words``: counts of the frequent words in order; ``grams``: of the kept n-grams; ``total``: of all tokens."""
+        count = {(w,): n for w, n in enumerate(words, 1)} | grams
+        chance, follow = {(w,): n / total for w, n in enumerate(words, 1)}, defaultdict(dict)
         for gram, n in grams.items():
             follow[gram[:-1]][gram[-1]] = n
         # An n-gram implies its parts, which are at least as frequent, so shorter histories come first and exist.
-        states, self.first = {}, State({}, 0.0, None)
+        self.first = State({}, 0.0, None)
+        states = {(): self.first}
         for history in sorted(follow, key=len):
             rest = 1 - sum(n - DISCOUNT for n in follow[history].values()) / count[history]
+            shorter = next(states[history[k:]] for k in range(1, len(history) + 1) if history[k:] in states)
             for word, n in follow[history].items():
-                self.chance[(*history, word)] = (n - DISCOUNT) / count[history] + rest * self._chance(states, history[1:], word)
-            states[history] = State({}, math.log10(rest), None)
-        self.starts = {h[0]: s for h, s in states.items() if len(h) == 1}
-        for history, state in states.items():
-            state.shorter = states.get(history[1:], self.first) if len(history) > 1 else self.first
+                below = chance.get((*history[1:], word)) or 10**shorter.cost * chance[(word,)]
+                chance[(*history, word)] = (n - DISCOUNT) / count[history] + rest * below
+            states[history] = State({}, math.log10(rest), shorter)
+        for history in follow:
             for word in follow[history]:
-                after = (*history, word)
-                state.arcs[word] = (math.log10(self.chance[after]), states.get(after[-2:]) or states.get(after[-1:]) or self.first)
-
-    def _chance(self, states, history, word: bytes) -> float:
-        if (*history, word) in self.chance:
-            return self.chance[(*history, word)]
-        return (10 ** states[history].cost if history in states else 1.0) * self._chance(states, history[1:], word)
-
-    def traverse(self, words: list[bytes]) -> tuple[float, Counter]:
-        """The weights added up on the way, and the words taken from the first state."""
-        first, starts, state, total, singles = self.first, self.starts, self.first, 0.0, []
-        for word in words:
-            while (arc := state.arcs.get(word)) is None and state is not first:
+                after = (*history, word)[-2:]
+                following = next(states[after[k:]] for k in range(len(after) + 1) if after[k:] in states)
+                states[history].arcs[word] = (math.log10(chance[(*history, word)]), following)
+        self.starts = [states.get((w,), self.first) for w in range(len(words) + 1)]
+
+    def traverse(self, words: list[int]) -> tuple[float, list[int]]:
+        """The weights added up on the way, and the places of words that an arc of a longer history took.
+
+        All other words (and all that are 0, for not frequent) are taken from the first state.
+        """
+        first, starts, state, total, taken = self.first, self.starts, self.first, 0.0, []
+        for place, word in enumerate(words):
+            while state is not first:
+                if word in state.arcs:
+                    weight, state = state.arcs[word]
+                    total += weight
+                    taken.append(place)
+                    break
                 total += state.cost
                 state = state.shorter
-            if arc is None:
-                singles.append(word)
-                state = starts.get(word, first)
             else:
-                total += arc[0]
-                state = arc[1]
-        return total, Counter(singles)
+                state = starts[word]
+        return total, taken
+
+
+def train(texts: DataFrame, counts: DataFrame, total: int) -> tuple[BackoffAutomaton, pa.Array]:
+    """Build the automaton for ``texts`` (text) from ``counts`` (word, n) of their tokens; what it keeps is bounded.
+
+    Returns it with the frequent words in the order of their numbers.
+    """
+    words = sorted((bytes(r.word), r.n) for r in counts.filter(F.col("n") >= max(2, FREQUENT * total)).collect())
+    frequent, base = pa.array([w for w, _ in words], pa.binary()), len(words) + 1
+    found = texts.mapInArrow(_longer(frequent), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    kept = {}
+    for r in found.filter(F.col("n") >= max(2, RARE * total)).collect():
+        gram = (r.gram // base**2, r.gram // base % base, r.gram % base)
+        kept[gram if gram[0] else gram[1:]] = r.n
+    return BackoffAutomaton([n for _, n in words], kept, total), frequent
 
 
-def train(texts: DataFrame, counts: DataFrame, total: int) -> BackoffAutomaton:
-    """Build the automaton for ``texts`` (text) from ``counts`` (word, n) of their tokens; what it keeps is bounded."""
-    words = {bytes(r.word): r.n for r in counts.filter(F.col("n") >= max(2, FREQUENT * total)).collect()}
-    found = texts.mapInArrow(_summed(_longer(frozenset(words)), "gram", pa.binary()), "gram binary, n long")
-    kept = found.groupBy("gram").agg(F.sum("n").alias("n")).filter(F.col("n") >= max(2, RARE * total)).collect()
-    # The end of a text is the empty word: nothing follows it, and it splits off as an empty last part.
-    return BackoffAutomaton(words, {tuple(bytes(r.gram).split(b" ")): r.n for r in kept}, total)
+def _slices(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Runs of 32-bit ``values`` as binary values, without a copy for each."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((4 * bounds).astype("<i4")), pa.py_buffer(values.astype("<u4"))])
 
 
 def _index(model):
+    """Each batch as one chunk: a row for each distinct word, and a row without a word that lists the documents."""
+    schema = pa.schema([(x.split()[0], pa.int64() if "long" in x else pa.binary()) for x in INDEX.split(", ")])
+
     def run(batches):
-        part, chunk = TaskContext.get().partitionId() << 32, 0
-        uses, about, size = defaultdict(list), [], 0
-
-        def batch(rows):
-            columns = zip(*rows, strict=True)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.binary() if k else pa.int64()) for k, c in enumerate(columns)], [x.split()[0] for x in INDEX.split(", ")])
-
-        def rows():
-            out = []
-            for word, found in uses.items():
-                at, n, single = np.array(found, "<u4").reshape(-1, 3).T
-                out.append((part + chunk, word, at.tobytes(), n.tobytes(), single.tobytes()))
-                if len(out) == 20_000:
-                    yield batch(out)
-                    out = []
-            # The row without a word lists the documents.
-            ids = pa.array([a[0] for a in about], pa.int64())
-            table = pa.record_batch([ids, pa.array([a[1] for a in about]), pa.array([a[2] for a in about], pa.int64()), pa.array([a[3] for a in about], pa.float64())],
+        automaton, frequent = model.value
+        for chunk, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
+            codes, bounds, words = tokenized(batch.column("text"))
+            at = _numbered(words, frequent)[codes]
+            single, scores = np.ones(len(codes), bool), []
+            for start, stop in zip(bounds, bounds[1:], strict=False):
+                score, taken = automaton.traverse(at[start:stop].tolist())
+                single[start + np.array(taken, np.int64)] = False
+                scores.append(score)
+            sizes = np.diff(bounds)
+            keys = codes.astype(np.int64) << 32 | np.repeat(np.arange(len(sizes)), sizes)
+            pairs, uses = np.unique(keys, return_counts=True)
+            alone, n = np.unique(keys[single], return_counts=True)
+            singles = np.zeros(len(pairs), np.int64)
+            singles[np.searchsorted(pairs, alone)] = n
+            each = np.searchsorted(pairs, np.arange(len(words) + 1) << 32)
+            columns = [pa.array(np.full(len(words), chunk)), words, *(_slices(v, each) for v in (pairs & 0xFFFFFFFF, uses, singles))]
+            yield from pa.Table.from_arrays(columns, schema=schema).to_batches(20_000)
+            about = pa.record_batch([batch.column("doc_id"), batch.column("held_out"), pa.array(sizes), pa.array(scores, pa.float64())],
                                     ["doc_id", "held_out", "n_tokens", "score"])
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, table.schema) as stream:
-                stream.write_batch(table)
-            yield batch([*out, (part + chunk, None, sink.getvalue().to_pybytes(), None, None)])
-
-        for doc_id, held, text in rows_of(batches, "doc_id", "held_out", "text"):
-            words = tokens(text)
-            score, singles = model.value.traverse(words)
-            for word, n in Counter(words).items():
-                uses[word] += (len(about), n, singles[word])
-            about.append((doc_id, held, len(words), score))
-            size += len(text or b"")
-            if size >= CHUNK:
-                yield from rows()
-                uses, about, size, chunk = defaultdict(list), [], 0, chunk + 1
-        if about:
-            yield from rows()
+            with pa.ipc.new_stream(sink, about.schema) as stream:
+                stream.write_batch(about)
+            yield pa.RecordBatch.from_pylist([{"chunk": chunk, "documents": sink.getvalue().to_pybytes()}], schema)
 
     return run
 
@@ -194,9 +201,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     (tokens that training texts hold), train_tokens, base_score (of a smoothed unigram
     model) and score (log10 of the text's probability).
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("held_out"), utf8("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "held_out", F.col("text").cast("string").alias("text"))
     training = texts.filter(~F.col("held_out")).select("text")
-    counts = training.mapInArrow(_summed(iter, "word", pa.binary()), "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = training.mapInArrow(_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = cut_lineage(counts)
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     model = docs.sparkSession.sparkContext.broadcast(train(training, counts, max(total, 1)))
@@ -208,14 +215,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def scored(rows: pd.DataFrame) -> pd.DataFrame:
         documents = rows[rows.word.isna()].documents.iloc[0]
         out = pa.ipc.open_stream(documents).read_all().to_pandas()
-        known, base, score = np.zeros(len(out)), np.zeros(len(out)), out.score.to_numpy(copy=True)
         words = rows[rows.word.notna()]
-        for at, uses, singles, count in zip(words.documents, words.uses, words.singles, words.n.fillna(0), strict=True):
-            at, uses, singles = np.frombuffer(at, "<u4"), np.frombuffer(uses, "<u4"), np.frombuffer(singles, "<u4")
-            base[at] += uses * math.log10((count + 0.5) / below)
-            score[at] += singles * (math.log10((count - given) / total) if count else unknown)
-            if count:
-                known[at] += uses
+        at, uses, singles = (np.frombuffer(b"".join(words[c]), "<u4") for c in ("documents", "uses", "singles"))
+        count = words.n.fillna(0).to_numpy(float)
+        each = words.documents.str.len().to_numpy() // 4
+        one = np.where(count > 0, np.log10(np.maximum(count - given, given) / max(total, 1)), unknown)
+        spread = lambda values, times: np.bincount(at, np.repeat(values, each) * times, len(out))
+        known, base = spread(count > 0, uses), spread(np.log10((count + 0.5) / below), uses)
+        score = out.score.to_numpy() + spread(one, singles)
         return out.assign(n_known=known.astype("i8"), train_tokens=total, base_score=base, score=score)
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
