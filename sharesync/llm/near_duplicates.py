@@ -8,8 +8,10 @@ lists. Pairs from the lists are filtered by the similarity that the union of the
 two sketches estimates, and confirmed on the full sets.
 
 Equal sets are one class from the start. Within a list, each class is first
-compared with one pivot; only classes that are still in different components are
-then compared with each other, so large groups of copies don't make all pairs.
+compared with two pivots: the list's first class, the same in all lists of a group
+of copies, and one drawn anew for each list. Only classes that are still in different
+components are then compared with each other, so large groups of copies don't make
+all pairs.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from .tokens import rows_of, shingle_set, utf8
 
 SKETCH = 48
 #: Chance that a pair of exactly the wanted similarity is missed by its sketches.
-MISS = 1e-9
+MISS = 1e-6
 
 
 def least_overlap(k: int, percent: int, miss: float = MISS) -> int:
@@ -75,7 +77,8 @@ def _sets(width: int):
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int, k: int) -> DataFrame:
     """The pairs (a, b) of classes whose full shingle sets are similar enough."""
-    sketch = classes.select("cid", "n", "sketch")
+    # The upper half of each value keeps the order and is enough to compare two sketches.
+    sketch = classes.select("cid", "n", F.transform("sketch", lambda v: F.shiftright(v, 32).cast("int")).alias("sketch"))
     low = least_overlap(k, percent)
     near = (
         pairs.join(sketch.toDF("a", "na", "sa"), "a").join(sketch.toDF("b", "nb", "sb"), "b")
@@ -140,8 +143,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, k: int =
     )
     lists = cut_lineage(prefixes)
 
-    pivots = lists.groupBy("value").agg(F.min("cid").alias("a"), F.count("*").alias("m")).filter("m > 1").select("value", "a")
-    stars = lists.join(pivots, "value").filter("cid != a").select("a", F.col("cid").alias("b")).distinct()
+    drawn = F.min(F.struct(F.xxhash64("value", "cid").alias("order"), "cid", "n"))
+    pivots = lists.groupBy("value").agg(F.min(F.struct("cid", "n")).alias("first"), drawn.alias("drawn"), F.count("*").alias("m")).filter("m > 1").select(
+        "value", F.explode(F.array(F.col("first"), F.struct("drawn.cid", "drawn.n"))).alias("pivot"))
+    like = 100 * F.least("n", "pivot.n") >= percent * F.greatest("n", "pivot.n")
+    stars = lists.join(pivots, "value").filter((F.col("cid") != F.col("pivot.cid")) & like).select(
+        F.least("cid", "pivot.cid").alias("a"), F.greatest("cid", "pivot.cid").alias("b")).distinct()
     links = cut_lineage(_confirmed(stars, classes, docs, width, percent, k))
     found = connected_components(links)
 
@@ -154,7 +161,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, k: int =
     across = (
         left.join(right, "value")
         .filter((F.col("ra") < F.col("rb")) & (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")))
-        .select("a", "b").distinct().join(stars, ["a", "b"], "left_anti")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
     found = connected_components(links.unionByName(_confirmed(across, classes, docs, width, percent, k)))
 
