@@ -9,6 +9,7 @@ What is left in underfull sequences of all tasks is packed once more together.
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,17 @@ FULL = 0.98
 PIECES = "doc_id long, row long, piece int, start long, length long, ids array<int>, sequence_id long, offset long, fill long"
 
 
+#: A full stop or comma that ends a word. It is a token of its own, so it can stand apart.
+_LAST_MARK = re.compile(rb"(?<=[a-z0-9])(?=[.,](?:\s|\Z))")
+
+
 class WordTokenizer:
-    """Encodes a text word by word and remembers the words, as white space always ends a token of this kind."""
+    """Encodes a text word by word and remembers the words.
+
+    For vocabularies of lower-case words, where white space ends each token and is dropped.
+    """
 
-    def __init__(self, path: str, remember: int = 400_000):
+    def __init__(self, path: str, remember: int = 800_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -37,7 +45,7 @@ class WordTokenizer:
         self.model.encode_special_tokens = True
 
     def encode(self, text: bytes) -> np.ndarray:
-        words = text.split()
+        words = _LAST_MARK.sub(b" ", text.lower()).split()
         new = [w for w in set(words) if w not in self.known]
         if new:
             if len(self.known) + len(new) > self.remember:
