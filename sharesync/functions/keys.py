@@ -39,7 +39,7 @@ def offset_zone(zone) -> Column:
     ok = z.rlike(OFFSET_PATTERN)
     h = F.when(ok, hours.cast("int"))
     m = F.when(ok & (minutes != ""), minutes.cast("int")).otherwise(F.lit(0))
-    valid = ok & (h <= 18) & (m < 60)
+    valid = ok & (h * 60 + m <= 18 * 60) & (m < 60)
     return F.when(valid, F.format_string("%s%02d:%02d", sign, h, m))
 
 

@@ -110,9 +110,10 @@ def _remove(cat: dict, links: DataFrame, plinks: DataFrame, skips: DataFrame | N
         mirrors.select(F.lit("person").alias("kind"), "row_id"),
         links.select(F.lit("asset_link").alias("kind"), F.col("id").alias("row_id")).distinct(),
         plinks.select(F.lit("person_link").alias("kind"), F.col("id").alias("row_id")).distinct(),
-        cleared.select(F.lit("face_cleared").alias("kind"), "row_id"),
     ]
-    if skips is not None:
+    if skips is None:
+        parts.append(cleared.select(F.lit("face_cleared").alias("kind"), "row_id"))
+    else:
         parts.append(skips.select(F.lit("skip_list").alias("kind"), "row_id"))
     report = union_all(parts)
     changes = cascade_delete_assets(cat, replicas.select(F.col("row_id").alias("id")))

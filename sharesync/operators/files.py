@@ -23,11 +23,9 @@ def _inside(path: str, root: str) -> bool:
     base = os.path.normpath(root)
     if not (norm == base or norm.startswith(base.rstrip("/") + "/")):
         return False
-    if os.path.lexists(path):
-        real = os.path.realpath(path)
-        rbase = os.path.realpath(root)
-        return real == rbase or real.startswith(rbase.rstrip("/") + "/")
-    return True
+    # Also for a path that doesn't exist yet: one of its folders can be a link that leads outside.
+    real, rbase = os.path.realpath(path), os.path.realpath(root)
+    return real == rbase or real.startswith(rbase.rstrip("/") + "/")
 
 
 def _one(op: str, src, tgt, root: str, dry_run: bool) -> tuple[str, str]:

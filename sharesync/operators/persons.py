@@ -194,7 +194,7 @@ def created_mirrors(cat: dict, decisions: DataFrame) -> DataFrame:
 
 
 def _propagation_rows(cat_persons: DataFrame, person_link: DataFrame, field: str, cycle_min: DataFrame) -> DataFrame:
-    """(person_id, old, new) for one field, one hop: lowest existing source wins, cycle minimum kept."""
+    """(person_id, old, new) for one field, one hop: lowest existing source wins, cycle minimum kept within its cycle."""
     p = cat_persons.select("id", field)
     links = (
         person_link.select("source_person_id", "target_person_id")
@@ -203,9 +203,11 @@ def _propagation_rows(cat_persons: DataFrame, person_link: DataFrame, field: str
     )
     best = links.groupBy("target_person_id").agg(
         F.min(F.struct("source_person_id", "src_val", "old")).alias("b")
-    ).select(F.col("target_person_id").alias("person_id"), F.col("b.src_val").alias("new"), F.col("b.old").alias("old"))
-    protected = cycle_min.filter(F.col("node") == F.col("scc_min")).select(F.col("node").alias("person_id"))
-    best = best.join(protected, "person_id", "left_anti")
+    ).select(F.col("target_person_id").alias("person_id"), F.col("b.source_person_id").alias("source_id"),
+             F.col("b.src_val").alias("new"), F.col("b.old").alias("old"))
+    # The lowest person of a cycle keeps its value against the others in it, not against a source outside.
+    protected = cycle_min.select(F.col("scc_min").alias("person_id"), F.col("node").alias("source_id"))
+    best = best.join(protected, ["person_id", "source_id"], "left_anti")
     return best.filter(~F.col("old").eqNullSafe(F.col("new"))).select("person_id", "old", "new")
 
 
@@ -256,11 +258,19 @@ def person_metadata_changes(cat: dict) -> DataFrame:
 
 
 def person_value_convergence(cat: dict) -> DataFrame:
-    """Apply name and hidden-flag propagation round after round until nothing changes."""
+    """Apply name and hidden-flag propagation round after round until nothing changes.
+
+    Crossing cycles can swap values for ever; then the first state that comes back is the result.
+    """
     pl = cat["person_link"]
     cm = cut_lineage(link_cycles(pl))
     persons = cut_lineage(cat["face_person"].dropDuplicates(["id"]).select("id", "name", "isHidden"))
+    seen = set()
     while True:
+        state = tuple(persons.agg(F.count("*"), F.bit_xor(F.xxhash64("id", "name", "isHidden"))).first())
+        if state in seen:
+            break
+        seen.add(state)
         n = _propagation_rows(persons, pl, "name", cm).select(
             F.col("person_id").alias("id"), F.col("new").alias("n_name"), F.lit(True).alias("has_name"))
         h = _propagation_rows(persons, pl, "isHidden", cm).select(

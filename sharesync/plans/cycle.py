@@ -57,7 +57,7 @@ def _count(df: DataFrame) -> DataFrame:
 
 def apply_faces(cat: dict, new_faces: DataFrame, decisions: DataFrame, created: DataFrame, now) -> dict:
     """Write copied faces, their vectors, created mirrors with their mappings, adoptions and cover repairs."""
-    new_faces = cut_lineage(new_faces)
+    new_faces = cut_lineage(new_faces.withColumn("updatedAt", F.lit(now).cast("timestamp")))
     created_needed = cut_lineage(created.join(
         new_faces.select(F.col("personId").alias("id")).distinct(), "id", "left_semi"))
     covers = cut_lineage(FA.repair_cover_faces(cat, new_faces, created_needed))
@@ -71,7 +71,7 @@ def apply_faces(cat: dict, new_faces: DataFrame, decisions: DataFrame, created:
         F.col("canonical_id").alias("source_person_id"), "target_user_id", F.col("target_person_id").alias("survivor")).distinct()
     _append(cat, "media_face", new_faces)
     _append(cat, "face_search", embeddings)
-    _append(cat, "face_person", created_needed)
+    _append(cat, "face_person", created_needed.join(cat["face_person"].select("id"), "id", "left_anti"))
     pl = cat["person_link"].join(adopted, ["source_person_id", "target_user_id"], "left")
     cat["person_link"] = pl.withColumn(
         "target_person_id", F.coalesce(F.col("survivor"), F.col("target_person_id"))).select(*cat["person_link"].columns)
@@ -300,15 +300,24 @@ def cycle_changes(result: dict) -> int:
     return int(total) + int(skips)
 
 
-def run_until_converged(spark: SparkSession, catalog: dict, now, max_cycles: int = 10) -> tuple[dict, int, bool]:
-    """Run cycles until one changes nothing; returns (catalog, cycles run, converged)."""
-    cat = settle(catalog)
-    for i in range(1, max_cycles + 1):
+def _fingerprint(cat: dict) -> tuple:
+    """Equal for catalogs with equal rows, whatever their order."""
+    scalars = {k: [F.col(f.name).cast("string") for f in v.schema] for k, v in cat.items()}
+    return tuple(tuple(v.agg(F.count("*"), F.sum(F.xxhash64(*scalars[k]).cast("decimal(38,0)"))).first()) for k, v in sorted(cat.items()))
+
+
+def run_until_converged(spark: SparkSession, catalog: dict, now) -> tuple[dict, int, bool]:
+    """Run cycles until one changes nothing, or an earlier state comes back; returns (catalog, cycles run, converged)."""
+    cat, seen = settle(catalog), set()
+    while True:
         result = sync_cycle(spark, cat, now)
         cat = settle(result["catalog"])
         if cycle_changes(result) == 0:
-            return cat, i, True
-    return cat, max_cycles, False
+            return cat, len(seen) + 1, True
+        state = _fingerprint(cat)
+        if state in seen:
+            return cat, len(seen) + 1, False
+        seen.add(state)
 
 
 TABLE_ORDER = tuple(SCHEMAS)

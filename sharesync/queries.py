@@ -547,7 +547,7 @@ def face_change_stream(spark: SparkSession, location: str) -> DataFrame:
 
     cat = _cat(spark, location)
     state = scratch_path(spark, "face-change-stream")
-    q = start_face_change_stream(spark, location, cat["asset_link"], state, file_name="media_face.parquet")
+    q = start_face_change_stream(spark, f"{location}/media_face.parquet", cat["asset_link"], state)
     q.awaitTermination()
     return face_change_result(spark, state)
 
@@ -560,7 +560,7 @@ def asset_arrival_stream(spark: SparkSession, location: str) -> DataFrame:
     cat = _cat(spark, location)
     jobs = J.runnable_jobs(cat["share_job"], cat["account"]).cache()
     state = scratch_path(spark, "asset-arrival-stream")
-    q = start_asset_arrival_stream(spark, location, cat, jobs, state, file_name="media_asset.parquet")
+    q = start_asset_arrival_stream(spark, f"{location}/media_asset.parquet", cat, jobs, state)
     q.awaitTermination()
     return asset_arrival_result(spark, state)
 
@@ -594,7 +594,7 @@ def sync_stream(spark: SparkSession, location: str) -> DataFrame:
     cat = _cat(spark, location)
     root = scratch_path(spark, "sync-stream")
     write_snapshot(cat, root, 0)
-    start_sync_stream(spark, location, root, file_name="media_asset.parquet").awaitTermination()
+    start_sync_stream(spark, f"{location}/media_asset.parquet", root).awaitTermination()
     return stream_stats(spark, root)
 
 
@@ -610,7 +610,7 @@ def sync_restart_replay(spark: SparkSession, location: str) -> DataFrame:
     cat = _cat(spark, location)
     root = scratch_path(spark, "sync-replay")
     write_snapshot(cat, root, 0)
-    start_sync_stream(spark, location, root, file_name="media_asset.parquet").awaitTermination()
+    start_sync_stream(spark, f"{location}/media_asset.parquet", root).awaitTermination()
     v = latest_version(spark, root)
     before = snapshot_counts(spark, root, v).withColumnRenamed("rows", "rows_before")
     replayed = run_batch(spark, cat["media_asset"], v - 1, root)

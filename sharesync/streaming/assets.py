@@ -13,19 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..contract import SCHEMAS
 from ..operators import selection as SEL
+from .source import table_stream
 
 BACKLOG_COLUMNS = ("job_order", "job_name", "asset_id", "target_user_id", "target_path")
 
 
 def start_asset_arrival_stream(spark: SparkSession, source: str, static_catalog: dict, jobs: DataFrame, state: str,
-                               file_name: str | None = None, available_now: bool = True):
+                               files_per_batch: int | None = None, available_now: bool = True):
     """Start the stream over parquet asset rows under ``source``; returns the StreamingQuery."""
-    reader = spark.readStream.schema(SCHEMAS["media_asset"]).option("maxFilesPerTrigger", 1)
-    if file_name is not None:
-        reader = reader.option("pathGlobFilter", file_name)
-    stream = reader.parquet(source)
+    stream = table_stream(spark, "media_asset", source, files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         assets = batch.dropDuplicates(["id"])

@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..contract import SCHEMAS
 from ..plans.cycle import sync_cycle
 from ..sources.snapshots import committed_versions, read_snapshot, version_path, write_snapshot
+from .source import table_stream
 
 
 def upsert_assets(catalog: dict, rows: DataFrame) -> dict:
@@ -44,13 +44,10 @@ def run_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -
     return True
 
 
-def start_sync_stream(spark: SparkSession, source: str, root: str, file_name: str | None = None,
+def start_sync_stream(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None,
                       available_now: bool = True):
     """Start the stream of asset change rows under ``source``; ``root`` must hold a committed version 0."""
-    reader = spark.readStream.schema(SCHEMAS["media_asset"]).option("maxFilesPerTrigger", 1)
-    if file_name is not None:
-        reader = reader.option("pathGlobFilter", file_name)
-    stream = reader.parquet(source)
+    stream = table_stream(spark, "media_asset", source, files_per_batch)
     writer = stream.writeStream.foreachBatch(lambda b, i: run_batch(spark, b, i, root)).option(
         "checkpointLocation", f"{root}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")

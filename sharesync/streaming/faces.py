@@ -10,10 +10,11 @@ table: it never expires and can be joined by later jobs.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from .source import table_stream
 
-from ..contract import SCHEMAS
 
 
 def _pairs(batch: DataFrame, links: DataFrame) -> DataFrame:
@@ -24,13 +25,10 @@ def _pairs(batch: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def start_face_change_stream(spark: SparkSession, source: str, asset_link: DataFrame, state: str,
-                             file_name: str | None = None, available_now: bool = True):
+                             files_per_batch: int | None = None, available_now: bool = True):
     """Start the stream over parquet face rows under ``source``; returns the StreamingQuery."""
     links = asset_link.select(F.col("id").alias("link_id"), "source_asset_id", "synced_at")
-    reader = spark.readStream.schema(SCHEMAS["media_face"]).option("maxFilesPerTrigger", 1)
-    if file_name is not None:
-        reader = reader.option("pathGlobFilter", file_name)
-    stream = reader.parquet(source)
+    stream = table_stream(spark, "media_face", source, files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         _pairs(batch, links).write.mode("overwrite").parquet(f"{state}/pairs/batch={batch_id}")
@@ -45,7 +43,9 @@ def face_change_result(spark: SparkSession, state: str) -> DataFrame:
     schema = "link_id string, face_id string, batch int"
     try:
         pairs = spark.read.schema(schema).parquet(f"{state}/pairs")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         pairs = spark.createDataFrame([], schema)
     return pairs.select("link_id", "face_id").distinct().groupBy("link_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("changed_faces"))
