@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.util import bounded_broadcast
@@ -107,9 +107,9 @@ def train_filter(findings: DataFrame, trees: int = 24, depth: int = 7) -> Pipeli
 def find_secrets(docs: DataFrame, model: PipelineModel | None = None, threshold: float = 0.5) -> DataFrame:
     """Every string of ``docs`` (doc_id, text, and optionally source as its path) that the wide pattern proposes.
 
-    Returns doc_id, text_hash, nth (the string's number in the text, from 0),
-    start (its first character, from 0), string, score (the forest's probability)
-    and is_secret. Null and empty texts have none; rows that repeat an id and its
+    Returns doc_id, text_hash, nth (the string's number in the text, from 0), gap
+    (characters between the string before and this one), string, score (the forest's
+    probability) and is_secret. Null and empty texts have none; rows that repeat an id and its
     text repeat its findings.
     """
     model = model or train_filter(example_findings(docs.sparkSession))
@@ -117,7 +117,6 @@ def find_secrets(docs: DataFrame, model: PipelineModel | None = None, threshold:
     pieces = F.split("text", CANDIDATE, -1)
     found = docs.select("doc_id", path.alias("path"), F.xxhash64("text").alias("text_hash"), "text").filter(F.col("text").rlike(CANDIDATE)).select(
         "doc_id", "path", "text_hash", pieces.alias("pieces"), F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("strings"))
-    # Where each string starts: a running sum over the lengths before it, kept as the last entry of what is built.
     around = F.transform("strings", lambda s, i: F.struct(
         s.alias("string"), F.right(F.element_at("pieces", i + 1), F.lit(BEFORE)).alias("before"),
         F.left(F.element_at("pieces", i + 2), F.lit(AFTER)).alias("after"), F.length(F.element_at("pieces", i + 1)).alias("gap")))
@@ -129,8 +128,6 @@ def find_secrets(docs: DataFrame, model: PipelineModel | None = None, threshold:
 
 def with_starts(findings: DataFrame) -> DataFrame:
     """Replace the gap before each string by the place where it starts in its text."""
-    from pyspark.sql import Window
-
     text = Window.partitionBy("doc_id", "text_hash").orderBy("nth").rangeBetween(Window.unboundedPreceding, 0)
     distinct = findings.dropDuplicates(["doc_id", "text_hash", "nth"])
     start = F.sum(F.col("gap") + F.length("string")).over(text) - F.length("string")
