@@ -7,17 +7,18 @@ is ordered by how rare its values are. Only those prefixes enter the inverted
 lists. Pairs from the lists are filtered by the similarity that the union of the
 two sketches estimates, and confirmed on the full sets.
 
-Equal sets are one class from the start. Within a list, each class is first
-compared with two pivots: the list's first class, the same in all lists of a group
-of copies, and one drawn anew for each list. Only classes that are still in different
-components are then compared with each other, so large groups of copies don't make
-all pairs.
+Equal sets are one class from the start. Lists with the same first class make one
+neighbourhood. Its classes are first compared with a few pivots, whose number grows
+with the logarithm of its size; then only those outside its largest component with
+the others. Sketches and sets travel once for a block of classes, not once for each
+pair, so that a large group of copies needs little room.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -31,6 +32,8 @@ from .tokens import rows_of, shingle_set, utf8
 SKETCH = 48
 #: Chance that a pair of exactly the wanted similarity is missed by its sketches.
 MISS = 1e-6
+#: Classes, and values of their sets, that one block of comparisons holds on each side.
+BLOCK_ROWS, BLOCK_VALUES = 1000, 500_000
 
 
 def least_overlap(k: int, percent: int, miss: float = MISS) -> int:
@@ -75,36 +78,112 @@ def _sets(width: int):
     return run
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int, k: int) -> DataFrame:
-    """The pairs (a, b) of classes whose full shingle sets are similar enough."""
-    # The upper half of each value keeps the order and is enough to compare two sketches.
-    sketch = classes.select("cid", "n", F.transform("sketch", lambda v: F.shiftright(v, 32).cast("int")).alias("sketch"))
-    low = least_overlap(k, percent)
-    near = (
-        pairs.join(sketch.toDF("a", "na", "sa"), "a").join(sketch.toDF("b", "nb", "sb"), "b")
-        .withColumn("lowest", F.slice(F.array_sort(F.array_union("sa", "sb")), 1, k))
-        .withColumn("shared", F.size(F.array_intersect(F.array_intersect("sa", "sb"), "lowest")))
-        # The union sketch: its shared part estimates the similarity. With both sets whole in it, it is exact.
-        .filter(F.when(F.size("lowest") < k, 100 * F.col("shared") >= percent * F.size("lowest")).otherwise(F.col("shared") >= low))
-        .select("a", "b", "na", "nb")
-    )
-    near = cut_lineage(near)
-    wanted = near.select(F.explode(F.array("a", "b")).alias("cid")).distinct().join(classes.select("cid", "set_key", "first_id"), "cid")
-    wanted = cut_lineage(wanted)
+def _overlaps(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """How many values each set on the left shares with each on the right; ``*_rows`` tell which set a value is of."""
+    common = np.intersect1d(left, right)
+    sides = []
+    for values, rows in ((left, left_rows), (right, right_rows)):
+        at = np.minimum(np.searchsorted(common, values), max(len(common) - 1, 0))
+        held = common[at] == values if len(common) else np.zeros(len(values), bool)
+        order = np.argsort(at[held], kind="stable")
+        sides.append((at[held][order], rows[held][order]))
+    counts = np.zeros(shape, np.int64)
+    for start in range(0, len(common), 2048):
+        width = min(2048, len(common) - start)
+        parts = []
+        for (at, rows), n in zip(sides, shape, strict=True):
+            lo, hi = np.searchsorted(at, (start, start + width))
+            part = np.zeros((n, width), np.float32)
+            part[rows[lo:hi], at[lo:hi] - start] = 1
+            parts.append(part)
+        counts += (parts[0] @ parts[1].T).astype(np.int64)
+    return counts
+
+
+def _close(percent: int, sketch: int | None):
+    """Compare the two sides of each block: of sketches, return the classes with a near partner, of whole sets the links.
+
+    A class gets one link to each component, which is enough to connect them.
+    """
+
+    def run(batches):
+        for batch in batches:
+            for i, key in enumerate(batch.column(0).to_pylist()):
+                block = batch.column(1).slice(i, 1).flatten()
+                on_left = np.array(block.field("on_left").to_pylist(), bool)
+                if on_left.all() or not on_left.any():
+                    continue
+                cid, n, root = (block.field(f).to_numpy(zero_copy_only=False) for f in ("cid", "n", "root"))
+                main = np.array(block.field("main").to_pylist(), bool)
+                values = block.field("values").flatten().to_numpy(zero_copy_only=False)
+                rows = np.repeat(np.arange(len(cid)), block.field("values").value_lengths().to_numpy(zero_copy_only=False))
+                a, b = np.nonzero(on_left)[0], np.nonzero(~on_left)[0]
+                place = np.empty(len(cid), np.int64)
+                place[a], place[b] = np.arange(len(a)), np.arange(len(b))
+                of_a = on_left[rows]
+                both = _overlaps(values[of_a], place[rows[of_a]], values[~of_a], place[rows[~of_a]], (len(a), len(b)))
+                na, nb = n[a][:, None], n[b][None, :]
+                hit = 100 * both >= percent * (na + nb - both)
+                if sketch is not None:
+                    # Sketches that hold their whole sets give the similarity itself. The others share at least what
+                    # the lowest values of their union show of it.
+                    whole = np.maximum(na, nb) <= sketch
+                    like = 100 * np.minimum(na, nb) >= percent * np.maximum(na, nb)
+                    hit = np.where(whole, hit, like & (both >= least_overlap(sketch, percent)))
+                hit &= (root[a][:, None] != root[b][None, :]) & (main[b][None, :] | (cid[a][:, None] < cid[b][None, :]))
+                if sketch is not None:
+                    x, y = cid[a[hit.any(1)]], cid[b[hit.any(0)]]
+                    out = [np.full(len(x) + len(y), key), np.concatenate([x, y]), np.arange(len(x) + len(y)) < len(x)]
+                    names = ["key", "cid", "on_left"]
+                else:
+                    x, y = np.nonzero(hit)
+                    component = np.unique(root[b], return_inverse=True)[1]
+                    pick = np.unique(x * len(b) + component[y], return_index=True)[1]
+                    x, y = cid[a[x[pick]]], cid[b[y[pick]]]
+                    out, names = [np.minimum(x, y), np.maximum(x, y)], ["a", "b"]
+                if len(out[0]):
+                    yield pa.RecordBatch.from_arrays([pa.array(o) for o in out], names)
+
+    return run
+
+
+def _blocks(left: DataFrame, right: DataFrame, values: DataFrame) -> DataFrame:
+    """Classes of ``left`` and ``right`` with the same key, dealt over a grid of blocks of bounded size where each pair meets once.
+
+    Both sides hold key, cid, n and root; ``right`` also main, which is false for
+    classes that stand on the left too.
+    """
+
+    def parts(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("key").agg(F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n") / BLOCK_VALUES)).cast("long").alias(name))
+
+    def dealt(side: DataFrame, on_left: bool) -> DataFrame:
+        own, other = ("row", "column") if on_left else ("column", "row")
+        one = F.struct(F.lit(on_left).alias("on_left"), "cid", "n", "root", "main", "values")
+        return side.join(grid, "key").join(values, "cid").select(
+            "key", F.pmod(F.xxhash64("cid"), F.col(f"{own}s")).alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)).alias(other), one.alias("one"))
+
+    grid = parts(left, "rows").join(parts(right, "columns"), "key")
+    both = dealt(left.withColumn("main", F.lit(False)), True).unionByName(dealt(right, False))
+    return both.groupBy("key", "row", "column").agg(F.collect_list("one").alias("block")).select("key", "block")
+
+
+def _links(left: DataFrame, right: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int, k: int) -> DataFrame:
+    """Links (a, b) between classes of both sides that share a key and whose full shingle sets are similar enough."""
+    sketches = classes.select("cid", F.col("sketch").alias("values"))
+    near = _blocks(left, right, sketches).mapInArrow(_close(percent, k), "key long, cid long, on_left boolean")
+    near = cut_lineage(near.distinct())
+    wanted = cut_lineage(near.select("cid").distinct().join(classes.select("cid", "set_key", "first_id"), "cid"))
     texts = docs.join(bounded_broadcast(wanted.select(F.col("first_id").alias("doc_id")).distinct(), 2_000_000), "doc_id", "left_semi")
-    sets = (
+    sets = cut_lineage(
         texts.mapInArrow(_sets(width), "set_key binary, shingles array<long>")
         .join(wanted.select("cid", "set_key"), "set_key")
-        .groupBy("cid").agg(F.first("shingles").alias("shingles"))  # an id can stand on several rows with one text
-    )
-    sets = cut_lineage(sets)
-    shared = F.size(F.array_intersect("xa", "xb"))
-    return (
-        near.join(sets.toDF("a", "xa"), "a").join(sets.toDF("b", "xb"), "b")
-        .withColumn("shared", shared)
-        .filter(100 * F.col("shared") >= percent * (F.col("na") + F.col("nb") - F.col("shared")))
-        .select("a", "b")
+        .groupBy("cid").agg(F.first("shingles").alias("values"))  # an id can stand on several rows with one text
     )
+    left = left.join(near.filter("on_left").select("key", "cid"), ["key", "cid"], "left_semi")
+    right = right.join(near.filter("not on_left").select("key", "cid"), ["key", "cid"], "left_semi")
+    return cut_lineage(_blocks(left, right, sets).mapInArrow(_close(percent, None), "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, k: int = SKETCH) -> DataFrame:
@@ -143,27 +222,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, k: int =
     )
     lists = cut_lineage(prefixes)
 
-    drawn = F.min(F.struct(F.xxhash64("value", "cid").alias("order"), "cid", "n"))
-    pivots = lists.groupBy("value").agg(F.min(F.struct("cid", "n")).alias("first"), drawn.alias("drawn"), F.count("*").alias("m")).filter("m > 1").select(
-        "value", F.explode(F.array(F.col("first"), F.struct("drawn.cid", "drawn.n"))).alias("pivot"))
-    like = 100 * F.least("n", "pivot.n") >= percent * F.greatest("n", "pivot.n")
-    stars = lists.join(pivots, "value").filter((F.col("cid") != F.col("pivot.cid")) & like).select(
-        F.least("cid", "pivot.cid").alias("a"), F.greatest("cid", "pivot.cid").alias("b")).distinct()
-    links = cut_lineage(_confirmed(stars, classes, docs, width, percent, k))
+    first = lists.groupBy("value").agg(F.min("cid").alias("key"), F.count("*").alias("m")).filter("m > 1").select("value", "key")
+    members = cut_lineage(lists.join(first, "value").select("key", "cid", "n").distinct())
+    many = members.groupBy("key").agg(F.count("*").alias("m")).filter(F.col("m") >= 16)
+    drawn = members.join(many, "key").filter(F.pmod(F.xxhash64("key", "cid"), F.col("m")) < F.log2("m")).select("key", "cid", "n")
+    pivots = cut_lineage(members.filter("key = cid").unionByName(drawn).distinct().withColumn("root", F.col("cid")))
+    links = _links(pivots, members.withColumn("root", F.col("cid")).withColumn("main", F.lit(True)), classes, docs, width, percent, k)
     found = connected_components(links)
 
-    # Lists that still hold several components: compare across them.
-    member = lists.join(found.withColumnRenamed("node", "cid"), "cid", "left").withColumn("root", F.coalesce("root", "cid"))
-    open_lists = member.groupBy("value").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo != hi").select("value")
-    member = cut_lineage(member.join(open_lists, "value"))
-    left = member.select("value", F.col("cid").alias("a"), F.col("n").alias("na"), F.col("root").alias("ra"))
-    right = member.select("value", F.col("cid").alias("b"), F.col("n").alias("nb"), F.col("root").alias("rb"))
-    across = (
-        left.join(right, "value")
-        .filter((F.col("ra") < F.col("rb")) & (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    )
-    found = connected_components(links.unionByName(_confirmed(across, classes, docs, width, percent, k)))
+    # Neighbourhoods that still hold several components: compare across them.
+    rest = members.join(pivots, ["key", "cid"], "left_anti").join(found.withColumnRenamed("node", "cid"), "cid", "left").withColumn(
+        "root", F.coalesce("root", "cid"))
+    rest = cut_lineage(rest)
+    largest = rest.groupBy("key", "root").agg(F.count("*").alias("m")).groupBy("key").agg(
+        F.max(F.struct("m", "root")).alias("top"), F.count("*").alias("components")).filter("components > 1").select("key", "top.root")
+    rest = cut_lineage(rest.join(largest.withColumnRenamed("root", "top"), "key").withColumn("main", F.col("root") == F.col("top")).drop("top"))
+    found = connected_components(links.unionByName(_links(rest.filter("not main").drop("main"), rest, classes, docs, width, percent, k)))
 
     ids = classes.select(F.col("cid").alias("node"), "set_key", "first_id").join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = ids.groupBy("root").agg(F.min("first_id").alias("component_id"))
