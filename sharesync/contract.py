@@ -156,6 +156,8 @@ OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
     "asset_video": _schema(
         ("assetId", S), ("codecName", S), ("formatName", S), ("formatLongName", S), ("pixelFormat", S),
         ("bitrate", I), ("frameCount", I), ("timeBase", I), ("index", I), ("profile", I), ("level", I),
+        ("colorPrimaries", I), ("colorTransfer", I), ("colorMatrix", I),
+        ("dvProfile", I), ("dvLevel", I), ("dvBlSignalCompatibilityId", I),
     ),
     "asset_audio": _schema(("assetId", S), ("codecName", S), ("bitrate", I), ("index", I), ("profile", I)),
     "asset_keyframe": _schema(
@@ -170,3 +172,6 @@ OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
 
 # Stream metadata tables copied for videos, keyed by asset.
 STREAM_TABLES = ("asset_video", "asset_audio", "asset_keyframe")
+
+# Host tables whose rows go with their asset, by ``assetId``.
+OPTIONAL_CHILDREN = ("album_asset", "asset_ocr", "ocr_search", "asset_edit", *STREAM_TABLES)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ..contract import REASON_DUPLICATE_FILENAME
 from ..functions.keys import capture_date, local_second, stem, with_zone_resolved
-from .cleanup import cascade_delete_assets
+from .changes import insert_if_absent
+from .cleanup import apply_cascade, cascade_delete_assets, unused_thumbnails
 from .jobs import norm_id
 from .util import union_all
 
@@ -117,10 +118,36 @@ def _remove(cat: dict, links: DataFrame, plinks: DataFrame, skips: DataFrame | N
         parts.append(skips.select(F.lit("skip_list").alias("kind"), "row_id"))
     report = union_all(parts)
     changes = cascade_delete_assets(cat, replicas.select(F.col("row_id").alias("id")))
-    thumbs = cat["face_person"].join(mirrors, F.col("id") == F.col("row_id"), "left_semi").filter(
-        F.col("thumbnailPath").isNotNull() & (F.col("thumbnailPath") != "")).select(
-        F.lit("file").alias("table_name"), F.col("thumbnailPath").alias("row_key"), F.lit("unlink").alias("action"))
-    return report, changes.unionByName(thumbs)
+    thumbs = unused_thumbnails(cat, mirrors.select(F.col("row_id").alias("person_id")), changes)
+    return report, changes.unionByName(thumbs).distinct()
+
+
+def apply_removal(cat: dict, report: DataFrame, changes: DataFrame) -> dict:
+    """The catalog after ``purge_tenant`` or ``reset_replicas``, from the two frames that they return.
+
+    Faces of deleted people stay, without a person.
+    """
+    out = apply_cascade(cat, changes)
+
+    def gone(kind: str) -> DataFrame:
+        return report.filter(F.col("kind") == kind).select(F.col("row_id").alias("__k"))
+
+    for table, kind in (("face_person", "person"), ("asset_link", "asset_link"), ("person_link", "person_link")):
+        out[table] = out[table].join(gone(kind), F.col("id") == F.col("__k"), "left_anti")
+    skip_key = F.concat_ws("|", "source_asset_id", "target_user_id")
+    out["skip_list"] = cat["skip_list"].join(gone("skip_list"), skip_key == F.col("__k"), "left_anti")
+    faces = out["media_face"].join(gone("person").withColumn("__gone", F.lit(True)), F.col("personId") == F.col("__k"), "left")
+    out["media_face"] = faces.withColumn("personId", F.when(F.col("__gone").isNull(), F.col("personId"))).select(
+        *cat["media_face"].columns)
+    return out
+
+
+def apply_duplicate_removal(cat: dict, removed: DataFrame, changes: DataFrame) -> dict:
+    """The catalog after ``remove_synced_duplicates``: replicas gone, and a skip row for each so that none comes back."""
+    out = apply_cascade(cat, changes)
+    rows = removed.select(*cat["skip_list"].columns)
+    out["skip_list"] = insert_if_absent(cat["skip_list"], rows, ["source_asset_id", "target_user_id"]).drop("inserted")
+    return out
 
 
 # Reference SQL (DuckDB) for audit_duplicates_by_date: replica/original pairs by stem and UTC capture date.

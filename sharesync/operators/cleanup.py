@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..contract import ASSET_CHILDREN_BY_ASSET, OPTIONAL_CHILDREN
 from .util import union_all
 
 
@@ -43,7 +44,7 @@ def cascade_delete_assets(cat: dict, asset_ids: DataFrame) -> DataFrame:
     ids = asset_ids.select(F.col("id").alias("__a")).distinct()
     a = cat["media_asset"].join(ids, F.col("id") == F.col("__a"), "left_semi").select(F.col("id").alias("row_key"))
     parts = [a.select(F.lit("media_asset").alias("table_name"), "row_key", F.lit("delete").alias("action"))]
-    for t in ("media_exif", "media_job_status", "smart_vector"):
+    for t in ASSET_CHILDREN_BY_ASSET:
         rows = cat[t].join(ids, F.col("assetId") == F.col("__a"), "left_semi").select(F.col("assetId").alias("row_key"))
         parts.append(rows.select(F.lit(t).alias("table_name"), "row_key", F.lit("delete").alias("action")))
     files = cat["media_file"].join(ids, F.col("assetId") == F.col("__a"), "left_semi")
@@ -74,7 +75,10 @@ def cascade_delete_assets(cat: dict, asset_ids: DataFrame) -> DataFrame:
 
 
 def apply_cascade(cat: dict, changes: DataFrame) -> dict:
-    """The catalog after the deletes and cover resets of a cascade change set."""
+    """The catalog after the deletes and cover resets of a cascade change set.
+
+    Rows of host tables that belong to a deleted asset or face go too.
+    """
     out = dict(cat)
 
     def keys(table):
@@ -82,8 +86,13 @@ def apply_cascade(cat: dict, changes: DataFrame) -> dict:
             F.col("row_key").alias("__k"))
 
     out["media_asset"] = cat["media_asset"].join(keys("media_asset"), F.col("id") == F.col("__k"), "left_anti")
-    for t in ("media_exif", "media_job_status", "smart_vector"):
+    for t in ASSET_CHILDREN_BY_ASSET:
         out[t] = cat[t].join(keys(t), F.col("assetId") == F.col("__k"), "left_anti")
+    for t in OPTIONAL_CHILDREN:
+        if t in cat:
+            out[t] = cat[t].join(keys("media_asset"), F.col("assetId") == F.col("__k"), "left_anti")
+    if "face_search" in cat:
+        out["face_search"] = cat["face_search"].join(keys("media_face"), F.col("faceId") == F.col("__k"), "left_anti")
     for t in ("media_file", "media_face", "asset_link"):
         out[t] = cat[t].join(keys(t), F.col("id") == F.col("__k"), "left_anti")
     cleared = changes.filter((F.col("table_name") == "face_person") & (F.col("action") == "set_null")).select(
@@ -95,6 +104,22 @@ def apply_cascade(cat: dict, changes: DataFrame) -> dict:
     return out
 
 
+def unused_thumbnails(cat: dict, persons: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+    """Thumbnails of ``persons`` (column person_id) that no other person and no file row outside ``removed`` names.
+
+    ``removed`` is a cascade change set. Rows are (table_name, row_key, action), as in one.
+    """
+    mine = persons.select(F.col("person_id").alias("id")).distinct()
+    files = cat["media_file"].select("id", "path")
+    if removed is not None:
+        files = files.join(removed.filter((F.col("table_name") == "media_file") & (F.col("action") == "delete"))
+                           .select(F.col("row_key").alias("id")), "id", "left_anti")
+    thumbs = cat["face_person"].select("id", F.col("thumbnailPath").alias("path")).filter(F.coalesce("path", F.lit("")) != "")
+    used = files.select("path").union(thumbs.join(mine, "id", "left_anti").select("path")).distinct()
+    return thumbs.join(mine, "id", "left_semi").select("path").distinct().join(used, "path", "left_anti").select(
+        F.lit("file").alias("table_name"), F.col("path").alias("row_key"), F.lit("unlink").alias("action"))
+
+
 def delete_orphan_persons(cat: dict) -> DataFrame:
     """Mirrors whose origin is gone and that have no live face, with the number of mappings to them."""
     persons = cat["face_person"].select(F.col("id").alias("person_id")).distinct()

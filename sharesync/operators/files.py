@@ -1,9 +1,10 @@
-"""Carrying out a manifest of hardlink and unlink operations on the shared media filesystem.
+"""Carrying out a manifest of file operations on the shared media filesystem.
 
 The manifest (op, source_path, target_path) is a DataFrame; each partition is
 handled by ``mapInPandas`` on the executors, which reach the same shared
-filesystem.  Every operation is idempotent, so a retried task repeats harmlessly:
-an existing link target counts as linked, a missing unlink target as removed.
+filesystem.  Links are made here.  Files are never deleted: an ``unlink`` row tells
+whether its file is still there, for the owner of the filesystem to remove.
+Every operation is idempotent, so a retried task repeats harmlessly.
 Paths that normalise outside the root, or whose real path (symlinks resolved)
 leaves it, are refused.  Errors are reported per file, never raised.
 """
@@ -50,13 +51,7 @@ def _one(op: str, src, tgt, root: str, dry_run: bool) -> tuple[str, str]:
         if op == "unlink":
             if not os.path.lexists(tgt):
                 return "absent", ""
-            if dry_run:
-                return "would_unlink", ""
-            try:
-                os.unlink(tgt)
-            except FileNotFoundError:
-                return "absent", ""
-            return "unlinked", ""
+            return "to_remove", ""
         return "refused", f"unknown op {op}"
     except OSError as exc:
         return "error", str(exc)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ids import mirror_person_id
+from ..functions.ids import derived_id, mirror_person_id
 from ..functions.paths import inside_root, person_thumbnail_path
 from ..session import cut_lineage
 from .graph import scc_min, walk
@@ -123,6 +123,39 @@ def adopt_surviving_persons(cat: dict, matches: DataFrame) -> DataFrame:
     )
 
 
+def apply_adoptions(person_link: DataFrame, adoptions: DataFrame) -> DataFrame:
+    """``person_link`` with the rows of ``adopt_surviving_persons`` repointed to their survivor, or dropped without one."""
+    rows = adoptions.select(F.col("link_id").alias("id"), F.col("new_target_person_id").alias("survivor"), "action")
+    j = person_link.join(rows, "id", "left").filter(F.coalesce("action", F.lit("")) != "delete")
+    return j.withColumn("target_person_id", F.coalesce("survivor", "target_person_id")).select(*person_link.columns)
+
+
+def map_mirrors(cat: dict, created: DataFrame) -> DataFrame:
+    """``person_link`` with one row for each mirror of ``created``.
+
+    It takes the place of a mapping of the same pair, whose person no longer exists.
+    """
+    pair = ["source_person_id", "target_user_id"]
+    owners = cat["face_person"].select(F.col("id").alias("source_person_id"), F.col("ownerId").alias("source_user_id"))
+    new = created.select("source_person_id", F.col("id").alias("target_person_id"), F.col("ownerId").alias("target_user_id")).distinct()
+    new = new.join(owners.dropDuplicates(["source_person_id"]), "source_person_id", "left").withColumn(
+        "id", derived_id(F.lit("person_link"), *pair))
+    links = cat["person_link"]
+    return links.join(new.select(*pair), pair, "left_anti").select(*links.columns).unionByName(new.select(*links.columns))
+
+
+def thumbnail_links(before: dict, after: dict) -> DataFrame:
+    """Hardlinks (op, source_path, target_path) for the thumbnails that mirrors have in ``after`` and not in ``before``."""
+    columns = ["id", "thumbnailPath"]
+    new = after["face_person"].select(*columns).join(before["face_person"].select(*columns), columns, "left_anti")
+    sources = after["face_person"].select(F.col("id").alias("source_person_id"), F.col("thumbnailPath").alias("source_path"))
+    mirrors = after["person_link"].select("source_person_id", F.col("target_person_id").alias("id"), "target_user_id")
+    j = new.join(mirrors, "id").join(sources, "source_person_id").filter(
+        inside_root("source_path") & (person_thumbnail_path("source_path", "target_user_id", "id") == F.col("thumbnailPath")))
+    return j.groupBy(F.col("thumbnailPath").alias("target_path")).agg(F.min("source_path").alias("source_path")).select(
+        F.lit("link").alias("op"), "source_path", "target_path")
+
+
 def needed_person_pairs(cat: dict, faces: DataFrame, links: DataFrame | None = None) -> DataFrame:
     """Distinct (source person, target tenant) over live, person-carrying source faces of live links.
 

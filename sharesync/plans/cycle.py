@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..contract import SCHEMAS
-from ..functions.ids import derived_id
 from ..operators import albums as AL
 from ..operators import changes as CH
 from ..operators import checks as CK
@@ -62,11 +60,6 @@ def apply_faces(cat: dict, new_faces: DataFrame, decisions: DataFrame, created:
         new_faces.select(F.col("personId").alias("id")).distinct(), "id", "left_semi"))
     covers = cut_lineage(FA.repair_cover_faces(cat, new_faces, created_needed))
     embeddings = FA.copy_face_embeddings(cat, new_faces)
-    owners = cat["face_person"].select(F.col("id").alias("source_person_id"), F.col("ownerId").alias("source_user_id"))
-    new_links = created_needed.select(
-        F.col("source_person_id"), F.col("id").alias("target_person_id"), F.col("ownerId").alias("target_user_id"),
-    ).join(owners.dropDuplicates(["source_person_id"]), "source_person_id", "left").withColumn(
-        "id", derived_id(F.lit("person_link"), F.col("source_person_id"), F.col("target_user_id")))
     adopted = decisions.filter(F.col("action") == "adopted").select(
         F.col("canonical_id").alias("source_person_id"), "target_user_id", F.col("target_person_id").alias("survivor")).distinct()
     _append(cat, "media_face", new_faces)
@@ -75,8 +68,7 @@ def apply_faces(cat: dict, new_faces: DataFrame, decisions: DataFrame, created:
     pl = cat["person_link"].join(adopted, ["source_person_id", "target_user_id"], "left")
     cat["person_link"] = pl.withColumn(
         "target_person_id", F.coalesce(F.col("survivor"), F.col("target_person_id"))).select(*cat["person_link"].columns)
-    _append(cat, "person_link", new_links.join(cat["person_link"].select("source_person_id", "target_user_id"),
-                                               ["source_person_id", "target_user_id"], "left_anti"))
+    cat["person_link"] = PE.map_mirrors(cat, created_needed)
     _update_column(cat, "face_person", "id", "faceAssetId",
                    covers.select(F.col("person_id").alias("id"), F.col("new_face_id").alias("value")))
     return {"faces": new_faces, "mirrors": created_needed, "covers": covers}
@@ -127,6 +119,7 @@ def share_wave(cat: dict, jobs: DataFrame, now) -> dict:
     }
 
 
+MANIFEST_SCHEMA = "op string, source_path string, target_path string"
 FACE_COPY_SCHEMA = (
     "id string, assetId string, personId string, imageWidth int, imageHeight int, boundingBoxX1 int, "
     "boundingBoxY1 int, boundingBoxX2 int, boundingBoxY2 int, sourceType string, isVisible boolean, "
@@ -218,15 +211,17 @@ def deletion_phase(cat: dict) -> dict:
     cascade = cut_lineage(CL.cascade_delete_assets(cat, gone.select(F.col("target_asset_id").alias("id"))))
     cat.update(CL.apply_cascade(cat, cascade))
     f = dedup_faces(cat)
-    decisions, created = PE.mirror_persons(cat, f)
-    reassigned = cut_lineage(FA.reassign_faces(cat, f, decisions))
-    needed = created.join(reassigned.select(F.col("new_person_id").alias("id")).distinct(), "id", "left_semi")
+    matches = cut_lineage(PE.face_box_matches(cat, f))
+    decisions, created = PE.mirror_persons(cat, f, matches)
+    reassigned = cut_lineage(FA.reassign_faces(cat, f, decisions, matches))
+    needed = cut_lineage(created.join(reassigned.select(F.col("new_person_id").alias("id")).distinct(), "id", "left_semi"))
+    adoptions = cut_lineage(PE.adopt_surviving_persons(cat, matches))
     cat.update(CL.apply_face_persons(cat, reassigned, needed))
+    cat["person_link"] = PE.apply_adoptions(cat["person_link"], adoptions)
+    cat["person_link"] = cut_lineage(PE.map_mirrors(cat, needed))
     orphans = cut_lineage(CL.delete_orphan_persons(cat))
     pruned = cut_lineage(CL.prune_person_mappings(cat, orphans))
-    thumbs = cat["face_person"].join(orphans.select(F.col("person_id").alias("id")), "id", "left_semi").filter(
-        F.col("thumbnailPath").isNotNull() & (F.col("thumbnailPath") != "")).select(
-        F.lit("file").alias("table_name"), F.col("thumbnailPath").alias("row_key"), F.lit("unlink").alias("action"))
+    thumbs = CL.unused_thumbnails(cat, orphans)
     cat.update(CL.apply_orphan_cleanup(cat, orphans, pruned))
     counters = union_all([
         _count(stale).select(F.lit("stale_mappings_pruned").alias("counter"), "value"),
@@ -238,18 +233,18 @@ def deletion_phase(cat: dict) -> dict:
     return {"counters": counters, "unlinks": unlinks}
 
 
-def sync_cycle(spark: SparkSession, catalog: dict, now, actual_columns: DataFrame | None = None,
-               tables_present: DataFrame | None = None) -> dict:
+def sync_cycle(spark: SparkSession, catalog: dict, now, drift: DataFrame | None = None) -> dict:
     """Run one full cycle on ``catalog``; returns the new catalog, counters and file manifest.
 
-    Refuses (raises ``CycleRefused``) when start-up validation says the cycle may not run.
+    The tables and jobs are validated first; ``drift`` is the ``schema_drift`` of the stored tables.
+    If the cycle may not run, ``ran`` is False, the catalog stays as it is, and the counters
+    are the violations that each check found.
     """
     cat = dict(catalog)
-    if actual_columns is not None and tables_present is not None:
-        verdict = CK.startup_validation(CK.schema_drift(spark, actual_columns, tables_present), CK.job_checks(cat),
-                                        CK.constraint_violations(cat))
-        if not verdict.select("may_run").first()["may_run"]:
-            raise CK.CycleRefused("start-up validation failed; no cycle written")
+    checks = cut_lineage(CK.startup_validation(CK.catalog_drift(spark, cat) if drift is None else drift, CK.job_checks(cat)))
+    if not checks.first()["may_run"]:
+        return {"catalog": cat, "ran": False, "skips": None, "manifest": spark.createDataFrame([], MANIFEST_SCHEMA),
+                "stats": checks.select(F.col("check_name").alias("counter"), F.col("violations").alias("value"))}
     jobs = cut_lineage(J.runnable_jobs(cat["share_job"], cat["account"]))
     before = dict(cat)
     p1 = share_phase(cat, jobs, now)
@@ -277,8 +272,8 @@ def sync_cycle(spark: SparkSession, catalog: dict, now, actual_columns: DataFram
     links = CLN.link_manifest(p1["files"])
     unlinks = p4["unlinks"].select(F.lit("unlink").alias("op"), F.lit(None).cast("string").alias("source_path"),
                                    F.col("row_key").alias("target_path"))
-    manifest = cut_lineage(links.unionByName(unlinks))
-    return {"catalog": cat, "stats": stats, "manifest": manifest, "skips": p1["skips"]}
+    manifest = cut_lineage(links.unionByName(PE.thumbnail_links(catalog, cat)).unionByName(unlinks).distinct())
+    return {"catalog": cat, "ran": True, "stats": stats, "manifest": manifest, "skips": p1["skips"]}
 
 
 def settle(cat: dict, before: dict | None = None) -> dict:
@@ -307,10 +302,15 @@ def _fingerprint(cat: dict) -> tuple:
 
 
 def run_until_converged(spark: SparkSession, catalog: dict, now) -> tuple[dict, int, bool]:
-    """Run cycles until one changes nothing, or an earlier state comes back; returns (catalog, cycles run, converged)."""
+    """Run cycles until one changes nothing, an earlier state comes back, or validation refuses one.
+
+    Returns (catalog, cycles run, converged).
+    """
     cat, seen = settle(catalog), set()
     while True:
         result = sync_cycle(spark, cat, now)
+        if not result["ran"]:
+            return cat, len(seen), False
         cat = settle(result["catalog"])
         if cycle_changes(result) == 0:
             return cat, len(seen) + 1, True
@@ -319,5 +319,3 @@ def run_until_converged(spark: SparkSession, catalog: dict, now) -> tuple[dict,
             return cat, len(seen) + 1, False
         seen.add(state)
 
-
-TABLE_ORDER = tuple(SCHEMAS)

@@ -25,7 +25,7 @@ from .sources.catalog import faces as _faces, present_tables, read_columns
 from .operators import jobs as J
 from .operators import keys as K
 from .operators import selection as SEL
-from .session import configure
+from .session import configure, cut_lineage
 from .sources.catalog import read_catalog, scan_report
 from .functions.paths import path_escapes, remap_asset_path
 
@@ -472,7 +472,7 @@ def pending_share_backlog(spark: SparkSession, location: str) -> DataFrame:
     """Per job: eligible, pending and per-outcome counts."""
     cat = _cat(spark, location)
     jobs = J.runnable_jobs(cat["share_job"], cat["account"])
-    e = SEL.eligible_assets(cat, jobs)
+    e = cut_lineage(SEL.eligible_assets(cat, jobs))
     u = SEL.unsynced_assets(cat, e)
     plan = SEL.share_plan(cat, SEL.share_plan_parts(cat, u))
     return RP.pending_share_backlog(jobs, e, plan)
@@ -494,19 +494,20 @@ def constraint_violations(spark: SparkSession, location: str) -> DataFrame:
 
 def startup_validation(spark: SparkSession, location: str) -> DataFrame:
     """Whether a cycle may run, from the schema, job and constraint checks."""
-    cat = _cat(spark, location)
+    configure(spark)
+    cat = read_catalog(spark, location, required=False)
     return CK.startup_validation(schema_drift(spark, location), CK.job_checks(cat), CK.constraint_violations(cat))
 
 
 # --- the cycle ---------------------------------------------------------------
 
 def sync_cycle(spark: SparkSession, location: str) -> DataFrame:
-    """One full sync cycle over the catalog; returns its nine counters."""
+    """One full sync cycle over the catalog: its nine counters, or the violations that keep it from running."""
     from .plans.cycle import sync_cycle as run
 
-    cat = _cat(spark, location)
-    present = spark.createDataFrame([(t,) for t in present_tables(spark, location)], "table_name string")
-    return run(spark, cat, REPORT_NOW, read_columns(spark, location), present)["stats"]
+    configure(spark)
+    cat = read_catalog(spark, location, required=False)
+    return run(spark, cat, REPORT_NOW, schema_drift(spark, location))["stats"]
 
 
 def cycle_stats(spark: SparkSession, location: str) -> DataFrame:
@@ -566,11 +567,7 @@ def asset_arrival_stream(spark: SparkSession, location: str) -> DataFrame:
 
 
 def apply_file_ops(spark: SparkSession, location: str, root: str = "/data") -> DataFrame:
-    """Dry run of the link manifest for this cycle's file copies and mirror thumbnails: per-file outcomes.
-
-    Nothing on disk changes in a dry run; with ``dry_run=False`` (see
-    ``sharesync.operators.files``) the same manifest is carried out.
-    """
+    """Link the files of new replicas and the missing thumbnails of mirrors under ``root``: per-file outcomes."""
     from .operators.files import apply_file_ops as run
 
     cat = _cat(spark, location)
@@ -578,7 +575,7 @@ def apply_file_ops(spark: SparkSession, location: str, root: str = "/data") -> D
     thumbs = PE.backfill_person_thumbnails(cat).select(
         F.lit("link").alias("op"), "source_path", F.col("new_path").alias("target_path"))
     manifest = CLN.link_manifest(files).unionByName(thumbs)
-    return run(manifest, root, dry_run=True)
+    return run(manifest, root)
 
 
 def sync_stream(spark: SparkSession, location: str) -> DataFrame:
@@ -599,17 +596,19 @@ def sync_stream(spark: SparkSession, location: str) -> DataFrame:
 
 
 def sync_restart_replay(spark: SparkSession, location: str) -> DataFrame:
-    """Run the stream, then replay its batch after a restart: the committed catalog must not change.
+    """Run the stream over the remains of an interrupted batch, then replay the batch: the committed catalog must not change.
 
     Returns (table_name, rows_before, rows_after, replayed) for the latest version.
     """
     from .session import scratch_path
-    from .sources.snapshots import latest_version, write_snapshot
+    from .sources.snapshots import latest_version, version_path, write_snapshot
     from .streaming.cycle import run_batch, snapshot_counts, start_sync_stream
 
     cat = _cat(spark, location)
     root = scratch_path(spark, "sync-replay")
     write_snapshot(cat, root, 0)
+    # What a batch leaves that stopped while writing its version: a table, and no marker.
+    cat["asset_link"].write.parquet(f"{version_path(root, 1)}/asset_link.parquet")
     start_sync_stream(spark, f"{location}/media_asset.parquet", root).awaitTermination()
     v = latest_version(spark, root)
     before = snapshot_counts(spark, root, v).withColumnRenamed("rows", "rows_before")

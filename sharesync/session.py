@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,9 @@ REQUIRED_CONF = {
 }
 
 
+_stages: ContextVar[list[str] | None] = ContextVar("stages", default=None)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the operators need to an existing session."""
     for key, value in REQUIRED_CONF.items():
@@ -71,5 +75,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
+    if _stages.get() is not None:
+        _stages.get().append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession):
+    """Remove the folders that ``cut_lineage`` wrote inside the block when it ends.
+
+    Results must be written elsewhere before that, as no frame of the block can be read afterwards.
+    """
+    paths: list[str] = []
+    token = _stages.set(paths)
+    try:
+        yield
+    finally:
+        _stages.reset(token)
+        for path in paths:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -31,12 +31,12 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """One table with its declared schema; an absent tracking or optional table reads as empty."""
+def read_table(spark: SparkSession, location: str, name: str, required: bool = True) -> DataFrame:
+    """One table with its declared schema; an absent tracking or optional table reads as empty, any table if not ``required``."""
     schema = SCHEMAS.get(name) or OPTIONAL_SCHEMAS[name]
     path = table_path(location, name)
     if not _fs_exists(spark, path):
-        if name in TRACKING_TABLES or name in OPTIONAL_SCHEMAS:
+        if not required or name in TRACKING_TABLES or name in OPTIONAL_SCHEMAS:
             return spark.createDataFrame([], schema)
         raise MissingTableError(f"catalog table {name} not found at {path}")
     try:
@@ -47,9 +47,10 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
         raise MissingTableError(f"catalog table {name} unreadable at {path}: {exc}") from exc
 
 
-def read_catalog(spark: SparkSession, location: str, tables=CATALOG_TABLES, optional: bool = True) -> Catalog:
+def read_catalog(spark: SparkSession, location: str, tables=CATALOG_TABLES, optional: bool = True,
+                 required: bool = True) -> Catalog:
     """The named tables of the catalog at ``location`` as DataFrames, plus the optional host tables."""
-    cat = {name: read_table(spark, location, name) for name in tables}
+    cat = {name: read_table(spark, location, name, required) for name in tables}
     if optional:
         for name in OPTIONAL_SCHEMAS:
             cat[name] = read_table(spark, location, name)

@@ -5,16 +5,23 @@ micro-batch ``n`` reads the latest committed version, upserts its asset rows,
 runs one cycle and commits version ``n + 1``.  The commit marker is written
 last, so a crash leaves the previous version in force; a replayed batch whose
 version is already committed is skipped, and an unfinished one is rewritten.
-"now" is taken from the batch's data (its latest row time), so a replay
-computes the same rows.  Per-batch counters are written next to the snapshots.
+"now" is the time at which the batch first arrived; it is stored, so a replay
+computes the same rows.  Counters and the list of file operations of each batch
+are written next to the snapshots.  New files are linked before the rows that name
+them are published.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.files import apply_file_ops
 from ..plans.cycle import sync_cycle
+from ..session import temporary_stages
 from ..sources.snapshots import committed_versions, read_snapshot, version_path, write_snapshot
 from .source import table_stream
 
@@ -28,27 +35,47 @@ def upsert_assets(catalog: dict, rows: DataFrame) -> dict:
     return out
 
 
-def run_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> bool:
-    """Process one micro-batch; returns False when its version was already committed (a replay)."""
+def arrival_time(spark: SparkSession, root: str, batch_id: int) -> datetime:
+    """When the batch was first seen; the first call stores it."""
+    path = f"{root}/_arrivals/batch={batch_id}"
+    try:
+        row = spark.read.schema("arrived timestamp").parquet(path).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        row = None
+    if row is None:
+        spark.range(1).select(F.current_timestamp().alias("arrived")).write.mode("overwrite").parquet(path)
+        row = spark.read.schema("arrived timestamp").parquet(path).first()
+    return row["arrived"]
+
+
+def run_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, media_root: str | None = None) -> bool:
+    """Process one micro-batch; returns False when its version was already committed (a replay).
+
+    Files are linked under ``media_root``, if it is given. A batch whose cycle validation
+    refuses still adds its asset rows.
+    """
     version = batch_id + 1
     if version in committed_versions(spark, root):
         return False
     base = read_snapshot(spark, root, max(v for v in committed_versions(spark, root) if v < version))
-    now = batch.agg(F.max(F.greatest("fileModifiedAt", "fileCreatedAt")).alias("t")).first()["t"]
-    if now is None:
-        now = base["asset_link"].agg(F.max("synced_at").alias("t")).first()["t"]
-    result = sync_cycle(spark, upsert_assets(base, batch), now)
-    result["stats"].withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-        f"{root}/_stats/batch={batch_id}")
-    write_snapshot(result["catalog"], root, version)
+    with temporary_stages(spark):
+        result = sync_cycle(spark, upsert_assets(base, batch), arrival_time(spark, root, batch_id))
+        result["manifest"].write.mode("overwrite").parquet(f"{root}/_files/batch={batch_id}")
+        if media_root is not None:
+            links = result["manifest"].filter(F.col("op") == "link")
+            apply_file_ops(links, media_root).write.mode("overwrite").parquet(f"{root}/_linked/batch={batch_id}")
+        result["stats"].write.mode("overwrite").parquet(f"{root}/_stats/batch={batch_id}")
+        write_snapshot(result["catalog"], root, version)
     return True
 
 
 def start_sync_stream(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None,
-                      available_now: bool = True):
+                      available_now: bool = True, media_root: str | None = None):
     """Start the stream of asset change rows under ``source``; ``root`` must hold a committed version 0."""
     stream = table_stream(spark, "media_asset", source, files_per_batch)
-    writer = stream.writeStream.foreachBatch(lambda b, i: run_batch(spark, b, i, root)).option(
+    writer = stream.writeStream.foreachBatch(lambda b, i: run_batch(spark, b, i, root, media_root)).option(
         "checkpointLocation", f"{root}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
     return writer.start()
