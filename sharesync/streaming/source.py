@@ -15,4 +15,6 @@ def table_stream(spark: SparkSession, table: str, source: str, files_per_batch:
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+    # A plain path must be a folder; a pattern that matches only ``source`` also finds a single file.
+    source = source.rstrip("/")
+    return reader.parquet(f"{source[:-1]}[{source[-1]}]")

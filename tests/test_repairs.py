@@ -28,6 +28,15 @@ def test_one_stream_reads_all_parts_over_several_batches(spark, data_dir):
     assert {tuple(r) for r in face_change_result(spark, state).collect()} == want
 
 
+def test_a_table_of_one_file_can_be_streamed(spark, data_dir):
+    location = os.path.join(data_dir, "sf0.001")
+    cat = read_catalog(spark, location)
+    want = {(r.link_id, r.changed_faces) for r in changed_face_pairs(cat, faces(cat)).collect()}
+    state = tempfile.mkdtemp(prefix="one-file-test-")
+    start_face_change_stream(spark, f"{location}/media_face.parquet", cat["asset_link"], state).awaitTermination()
+    assert {tuple(r) for r in face_change_result(spark, state).collect()} == want
+
+
 def test_offsets_beyond_eighteen_hours_are_unknown(spark):
     rows = spark.createDataFrame([("+18:00",), ("+18:30",), ("-05:30",), ("+19",)], "z string")
     assert [r[0] for r in rows.select(offset_zone("z")).collect()] == ["+18:00", None, "-05:30", None]
