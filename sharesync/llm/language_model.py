@@ -1,37 +1,37 @@
-"""Score texts with a weighted backoff automaton of smoothed n-grams.
+"""Score texts with smoothed n-grams of one to three words.
 
-Each kept n-gram of frequent words is an arc: from the state of its history, for its
-last word, with its log-probability. Where a state has no arc for a word, its failure
-arc leads to the shorter history and costs the backoff weight. One traversal from
-left to right carries the state and adds the weights.
+Every n-gram that the training texts hold twice counts, so the model grows with the
+corpus and has no room on any one machine. It stays a table, keyed by hashes of
+n-grams. A chunk of documents travels as the list of its distinct n-grams, fetches
+their counts in a join, and is scored as a whole from what comes back.
 
-The first state has an arc for every word of the corpus: too many for any one
-machine. So what a traversal takes from there is noted, not looked up. It travels as
-an inverted index, one row for each distinct word of a chunk of documents with the
-documents that use it, and meets the word's count in a join.
+The chance of a word is interpolated: what its history's counts give up by the
+discount is shared out by the next shorter history, down to single words.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-#: Longer n-grams are of words with at least this share of all tokens, so of 1 / FREQUENT words at most.
-FREQUENT = 5e-5
-#: N-grams below this share of all tokens back off, so no more than 1 / RARE of each order are ever kept.
-RARE = 4e-6
-#: Subtracted from the count of each n-gram, for its history's failure arc.
+from .tokens import mixed
+
+#: N-grams of two and three words count from this number of uses on.
+LEAST = 2
+#: Subtracted from the count of each longer n-gram, for shorter histories.
 DISCOUNT = 0.75
-INDEX = "chunk long, word binary, documents binary, uses binary, singles binary"
+#: Subtracted from the count of each word, for unknown ones.
+GIVEN = 0.5
+#: Bytes of text that make a chunk; a longer text is one by itself.
+CHUNK = 1 << 23
+INDEX = pa.schema([("chunk", pa.int64()), ("gram", pa.int64()), ("history", pa.int64()), ("n", pa.int64()),
+                   ("documents", pa.binary()), ("codes", pa.binary()), ("words", pa.binary())])
 
 
 def held_out() -> Column:
@@ -54,142 +54,62 @@ def tokenized(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return codes, bounds + np.arange(len(bounds)), words
 
 
-def _words(batches):
-    """(word, n) of each batch."""
-    for batch in batches:
-        codes, _, words = tokenized(batch.column("text"))
-        yield pa.RecordBatch.from_arrays([words, pa.array(np.bincount(codes, minlength=len(words)))], ["word", "n"])
-
-
-def _numbered(words: pa.Array, frequent: pa.Array) -> np.ndarray:
-    """The place of each word among the frequent ones, from 1; 0 for others."""
-    return np.asarray(pc.fill_null(pc.index_in(words, value_set=frequent), -1)).astype(np.int64) + 1
-
-
-def _longer(frequent: pa.Array):
-    """N-grams of two and three frequent words, as one number in the base of their number plus one."""
-    base = len(frequent) + 1
-    end = int(_numbered(pa.array([b""], pa.binary()), frequent)[0])
-
-    def run(batches):
-        for batch in batches:
-            codes, _, words = tokenized(batch.column("text"))
-            at = _numbered(words, frequent)[codes]
-            history = np.where(at == end, 0, at)  # nothing follows the end
-            two = np.where((history[:-1] > 0) & (at[1:] > 0), history[:-1] * base + at[1:], 0)
-            three = np.where((history[:-2] > 0) & (two[1:] > 0), history[:-2] * base**2 + two[1:], 0)
-            grams, n = np.unique(np.concatenate([two[two > 0], three[three > 0]]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams, pa.int64()), pa.array(n, pa.int64())], ["gram", "n"])
-
-    return run
-
-
-class State:
-    """A history: arcs to follow by word as (weight, state), and the failure arc."""
-
-    __slots__ = ("arcs", "cost", "shorter")
-
-    def __init__(self, arcs: dict, cost: float, shorter: State | None):
-        self.arcs, self.cost, self.shorter = arcs, cost, shorter
-
-
-class BackoffAutomaton:
-    """States of one and two frequent words, with interpolated absolute discounting. Words are numbers from 1."""
-
-    def __init__(self, words: list[int], grams: dict[tuple[int, ...], int], total: int):
-        """``words``: counts of the frequent words in order; ``grams``: of the kept n-grams; ``total``: of all tokens."""
-        count = {(w,): n for w, n in enumerate(words, 1)} | grams
-        chance, follow = {(w,): n / total for w, n in enumerate(words, 1)}, defaultdict(dict)
-        for gram, n in grams.items():
-            follow[gram[:-1]][gram[-1]] = n
-        # An n-gram implies its parts, which are at least as frequent, so shorter histories come first and exist.
-        self.first = State({}, 0.0, None)
-        states = {(): self.first}
-        for history in sorted(follow, key=len):
-            rest = 1 - sum(n - DISCOUNT for n in follow[history].values()) / count[history]
-            shorter = next(states[history[k:]] for k in range(1, len(history) + 1) if history[k:] in states)
-            for word, n in follow[history].items():
-                below = chance.get((*history[1:], word)) or 10**shorter.cost * chance[(word,)]
-                chance[(*history, word)] = (n - DISCOUNT) / count[history] + rest * below
-            states[history] = State({}, math.log10(rest), shorter)
-        for history in follow:
-            for word in follow[history]:
-                after = (*history, word)[-2:]
-                following = next(states[after[k:]] for k in range(len(after) + 1) if after[k:] in states)
-                states[history].arcs[word] = (math.log10(chance[(*history, word)]), following)
-        self.starts = [states.get((w,), self.first) for w in range(len(words) + 1)]
-
-    def traverse(self, words: list[int]) -> tuple[float, list[int]]:
-        """The weights added up on the way, and the places of words that an arc of a longer history took.
-
-        All other words (and all that are 0, for not frequent) are taken from the first state.
-        """
-        first, starts, state, total, taken = self.first, self.starts, self.first, 0.0, []
-        for place, word in enumerate(words):
-            while state is not first:
-                if word in state.arcs:
-                    weight, state = state.arcs[word]
-                    total += weight
-                    taken.append(place)
-                    break
-                total += state.cost
-                state = state.shorter
-            else:
-                state = starts[word]
-        return total, taken
-
-
-def train(texts: DataFrame, counts: DataFrame, total: int) -> tuple[BackoffAutomaton, pa.Array]:
-    """Build the automaton for ``texts`` (text) from ``counts`` (word, n) of their tokens; what it keeps is bounded.
-
-    Returns it with the frequent words in the order of their numbers.
+def _grams(words: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """Keys of the n-grams of one, two and three words that end at each token; 0 where the text has fewer.
+
+    ``words`` are hashes of the tokens, ``starts`` the places where texts begin.
+    """
+    keys = [mixed(words)]
+    for _ in range(2):
+        longer = np.zeros_like(words)
+        longer[1:] = np.where(keys[-1][:-1] == 0, 0, mixed(keys[-1][:-1] + words[1:]))
+        longer[starts] = 0
+        keys.append(longer)
+    return keys
+
+
+def _chunks(batch: pa.RecordBatch):
+    """Slices of a batch with about CHUNK bytes of text."""
+    ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column("text")), 0), np.int64))
+    cuts = [0, *(np.flatnonzero(np.diff(ends // CHUNK)) + 1).tolist(), len(ends)]
+    for start, stop in zip(cuts, cuts[1:], strict=False):
+        if stop > start:
+            yield batch.slice(start, stop - start)
+
+
+def _index(batches):
+    """For each chunk a row for each distinct n-gram with its uses in training, and one row with the documents."""
+    parts = (part for batch in batches for part in _chunks(batch))
+    for chunk, part in enumerate(parts, TaskContext.get().partitionId() << 32):
+        codes, bounds, words = tokenized(part.column("text"))
+        hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words.to_pylist())), "<u8")
+        keys, sizes = _grams(hashes[codes], bounds[:-1]), np.diff(bounds)
+        learned = np.repeat(~np.asarray(part.column("held_out").to_pylist(), bool), sizes)
+        for order, key in enumerate(keys):
+            at = np.flatnonzero(key)
+            grams, first, which = np.unique(key[at], return_index=True, return_inverse=True)
+            uses = np.bincount(which, learned[at], len(grams)).astype(np.int64)
+            history = pa.array(keys[order - 1][at[first] - 1].view(np.int64)) if order else pa.nulls(len(grams), pa.int64())
+            empty = pa.nulls(len(grams), pa.binary())
+            columns = [pa.array(np.full(len(grams), chunk)), pa.array(grams.view(np.int64)), history, pa.array(uses), empty, empty, empty]
+            yield from pa.Table.from_arrays(columns, schema=INDEX).to_batches(100_000)
+        about = pa.record_batch([part.column("doc_id"), part.column("held_out"), pa.array(sizes)], ["doc_id", "held_out", "n_tokens"])
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, about.schema) as stream:
+            stream.write_batch(about)
+        yield pa.RecordBatch.from_pylist([{
+            "chunk": chunk, "documents": sink.getvalue().to_pybytes(), "codes": codes.astype("<u4").tobytes(), "words": hashes.tobytes()}], INDEX)
+
+
+def train(index: DataFrame) -> DataFrame:
+    """The model as a table: each kept n-gram, its uses n, and the share of them that the kept n-grams after it hold.
+
+    Single words have no history and are all kept.
     """
-    words = sorted((bytes(r.word), r.n) for r in counts.filter(F.col("n") >= max(2, FREQUENT * total)).collect())
-    frequent, base = pa.array([w for w, _ in words], pa.binary()), len(words) + 1
-    found = texts.mapInArrow(_longer(frequent), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    kept = {}
-    for r in found.filter(F.col("n") >= max(2, RARE * total)).collect():
-        gram = (r.gram // base**2, r.gram // base % base, r.gram % base)
-        kept[gram if gram[0] else gram[1:]] = r.n
-    return BackoffAutomaton([n for _, n in words], kept, total), frequent
-
-
-def _slices(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Runs of 32-bit ``values`` as binary values, without a copy for each."""
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((4 * bounds).astype("<i4")), pa.py_buffer(values.astype("<u4"))])
-
-
-def _index(model):
-    """Each batch as one chunk: a row for each distinct word, and a row without a word that lists the documents."""
-    schema = pa.schema([(x.split()[0], pa.int64() if "long" in x else pa.binary()) for x in INDEX.split(", ")])
-
-    def run(batches):
-        automaton, frequent = model.value
-        for chunk, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
-            codes, bounds, words = tokenized(batch.column("text"))
-            at = _numbered(words, frequent)[codes]
-            single, scores = np.ones(len(codes), bool), []
-            for start, stop in zip(bounds, bounds[1:], strict=False):
-                score, taken = automaton.traverse(at[start:stop].tolist())
-                single[start + np.array(taken, np.int64)] = False
-                scores.append(score)
-            sizes = np.diff(bounds)
-            keys = codes.astype(np.int64) << 32 | np.repeat(np.arange(len(sizes)), sizes)
-            pairs, uses = np.unique(keys, return_counts=True)
-            alone, n = np.unique(keys[single], return_counts=True)
-            singles = np.zeros(len(pairs), np.int64)
-            singles[np.searchsorted(pairs, alone)] = n
-            each = np.searchsorted(pairs, np.arange(len(words) + 1) << 32)
-            columns = [pa.array(np.full(len(words), chunk)), words, *(_slices(v, each) for v in (pairs & 0xFFFFFFFF, uses, singles))]
-            yield from pa.Table.from_arrays(columns, schema=schema).to_batches(20_000)
-            about = pa.record_batch([batch.column("doc_id"), batch.column("held_out"), pa.array(sizes), pa.array(scores, pa.float64())],
-                                    ["doc_id", "held_out", "n_tokens", "score"])
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, about.schema) as stream:
-                stream.write_batch(about)
-            yield pa.RecordBatch.from_pylist([{"chunk": chunk, "documents": sink.getvalue().to_pybytes()}], schema)
-
-    return run
+    counts = index.filter("n > 0").groupBy("gram").agg(F.sum("n").alias("n"), F.first("history").alias("history"))
+    counts = cut_lineage(counts.filter(F.col("history").isNull() | (F.col("n") >= LEAST)))
+    after = counts.filter("history is not null").groupBy(F.col("history").alias("gram")).agg(F.sum(F.col("n") - DISCOUNT).alias("after"))
+    return counts.join(after, "gram", "left").select("gram", "history", "n", (F.coalesce("after", F.lit(0.0)) / F.col("n")).alias("after"))
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -202,32 +122,49 @@ def score_texts(docs: DataFrame) -> DataFrame:
     model) and score (log10 of the text's probability).
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "held_out", F.col("text").cast("string").alias("text"))
-    training = texts.filter(~F.col("held_out")).select("text")
-    counts = training.mapInArrow(_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = cut_lineage(counts)
-    total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = docs.sparkSession.sparkContext.broadcast(train(training, counts, max(total, 1)))
+    types = {pa.int64(): "long", pa.binary(): "binary"}
+    index = cut_lineage(texts.mapInArrow(_index, ", ".join(f"{f.name} {types[f.type]}" for f in INDEX)))
+    grams = index.filter("gram is not null")
+    model = cut_lineage(train(grams))
+    total, kinds = model.filter("history is null").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     below = total + 0.5 * (kinds + 1)
     # Every known word gives up a little; together that is the chance of an unknown one.
-    given = 0.5
-    unknown = math.log10(given * kinds / total) if total else 0.0
-
-    def scored(rows: pd.DataFrame) -> pd.DataFrame:
-        documents = rows[rows.word.isna()].documents.iloc[0]
-        out = pa.ipc.open_stream(documents).read_all().to_pandas()
-        words = rows[rows.word.notna()]
-        at, uses, singles = (np.frombuffer(b"".join(words[c]), "<u4") for c in ("documents", "uses", "singles"))
-        count = words.n.fillna(0).to_numpy(float)
-        each = words.documents.str.len().to_numpy() // 4
-        one = np.where(count > 0, np.log10(np.maximum(count - given, given) / max(total, 1)), unknown)
-        spread = lambda values, times: np.bincount(at, np.repeat(values, each) * times, len(out))
-        known, base = spread(count > 0, uses), spread(np.log10((count + 0.5) / below), uses)
-        score = out.score.to_numpy() + spread(one, singles)
-        return out.assign(n_known=known.astype("i8"), train_tokens=total, base_score=base, score=score)
+    unknown = GIVEN * kinds / total if total else 1.0
+
+    def scored(rows: pa.Table) -> pa.Table:
+        whole = pc.is_valid(rows["documents"])
+        (own,), found = rows.filter(whole).select(["documents", "codes", "words"]).to_pylist(), rows.filter(pc.invert(whole))
+        out = pa.ipc.open_stream(own["documents"]).read_all()
+        sizes = out["n_tokens"].to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        keys = _grams(np.frombuffer(own["words"], "<u8")[np.frombuffer(own["codes"], "<u4")], starts)
+        known = found["gram"].to_numpy().view(np.uint64)
+        order = np.argsort(known)
+        # One more entry stands for all n-grams that the model doesn't hold.
+        known, n, after = known[order], np.r_[found["n"].to_numpy()[order], 0], np.r_[found["after"].to_numpy()[order], 0.0]
+
+        def places(key):
+            at = np.searchsorted(known, key)
+            return np.where(np.append(known, np.uint64(0))[at] == key, at, len(known))
+
+        at = [places(key) for key in keys]
+        count = n[at[0]]
+        chance = np.where(count > 0, (count - GIVEN) / max(total, 1), unknown)
+        for shorter, longer in zip(at, at[1:], strict=False):
+            history = np.r_[len(known), shorter[:-1]]
+            history[starts] = len(known)
+            chance = np.maximum(n[longer] - DISCOUNT, 0) / np.maximum(n[history], 1) + (1 - after[history]) * chance
+        columns = {
+            "n_known": np.add.reduceat(count > 0, starts, dtype=np.int64), "train_tokens": np.full(len(sizes), total),
+            "base_score": np.add.reduceat(np.log10((count + 0.5) / below), starts), "score": np.add.reduceat(np.log10(chance), starts)}
+        for name, values in columns.items():
+            out = out.append_column(name, pa.array(values))
+        return out
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    index = cut_lineage(texts.mapInArrow(_index(model), INDEX))
-    return index.join(counts, "word", "left").groupBy("chunk").applyInPandas(scored, schema)
+    found = grams.select("chunk", "gram").join(model.select("gram", "n", "after"), "gram")
+    documents = index.filter("gram is null").select("chunk", "documents", "codes", "words")
+    return found.unionByName(documents, allowMissingColumns=True).groupBy("chunk").applyInArrow(scored, schema)
 
 
 def document_scores(spark, sf_dir: str) -> DataFrame:

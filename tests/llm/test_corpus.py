@@ -6,6 +6,7 @@ All texts, credentials and pages here are invented for the tests.
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -147,6 +148,29 @@ def test_language_model_prefers_what_it_has_seen(docs, texts):
     assert abs(rows[3].base_score - want) < 1e-6 and rows[3].score > want
 
 
+def test_language_model_keeps_rare_ngrams(spark):
+    texts = [prose(9, 120_000), "a grey heron waits", "a grey heron waits here", "so a grey heron waits", "waits heron grey a", "grey"]
+    docs = spark.createDataFrame([(i, t, i in (3, 4)) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    got = {r.doc_id: r.score for r in language_model.score_texts(docs).collect()}
+    count = Counter()
+    for i, text in enumerate(texts):
+        words = [*text.split(), ""]
+        count.update(tuple(words[k : k + n]) for n in (1, 2, 3) for k in range(len(words) + 1 - n) if i not in (3, 4))
+    total, kinds = sum(n for g, n in count.items() if len(g) == 1), sum(len(g) == 1 for g in count)
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (count[gram] - 0.5) / total if count[gram] else 0.5 * kinds / total
+        after = sum(n - 0.75 for g, n in count.items() if g[:-1] == gram[:-1] and n > 1)
+        uses = count[gram[:-1]] or 1
+        return (count[gram] - 0.75 if count[gram] > 1 else 0) / uses + (1 - after / uses) * chance(gram[1:])
+
+    for i in (3, 4):
+        words = [*texts[i].split(), ""]
+        assert abs(got[i] - sum(np.log10(chance(tuple(words[max(0, k - 2) : k + 1]))) for k in range(len(words)))) < 1e-6
+    assert got[3] > got[4] + 5  # the same words but one, in an order that was seen
+
+
 def test_blocks_of_broken_html():
     found = html.blocks("<article class=x><p>One &amp; <b>two<p>three<br>four</article><script>no()</script><p title='>'>five")
     assert [t for _, t, _ in found] == ["One & two", "three four", "five"]
