@@ -3,7 +3,8 @@
 Quantile sketches are counts of logarithmic buckets (as in DDSketch): they merge by
 addition, so the result doesn't depend on how rows are partitioned, and a quantile
 is off by one percent at most. A document fails where it lies far outside the
-middle half of its group.
+middle half of its group. Every group borrows a few typical values of its language
+and of all rows: they decide in small groups and hardly count in large ones.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ SYMBOLS = b"#*$%&|<>"
 _NOT_COUNTED = b" \t\n\r\x0b\x0c" + bytes(range(0x80, 0xC0))
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 GROWTH, LEAST = 1.02, 1e-3
+#: Values that each group borrows from its language, and from all rows.
+OF_LANGUAGE, OF_ALL = 20, 5
 
 #: Measure: how it is computed, and the least spread that its group counts as having.
 MEASURES = {
@@ -63,11 +66,29 @@ def _counted(batches):
         yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in rest), *(pa.array(c, pa.int64()) for c in columns)], [*rest, *COUNTS])
 
 
+def _typical(sketch: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """``rows`` values spread evenly over those of all groups with the same ``keys``, as a sketch."""
+    of = Window.partitionBy(*keys, "measure")
+    merged = sketch.groupBy(*keys, "measure", "least", "bucket").agg(F.sum("n").alias("n"))
+    upto = F.floor(rows * F.sum("n").over(of.orderBy("bucket")) / F.sum("n").over(of) + 0.5)
+    n = F.col("upto") - F.coalesce(F.lag("upto").over(of.orderBy("bucket")), F.lit(0))
+    return merged.withColumn("upto", upto).withColumn("n", n).filter("n > 0").drop("upto")
+
+
 def limits(counted: DataFrame, groups: list[str], far: float = 3.0) -> DataFrame:
-    """(groups, measure, low, high): the middle half of each group's values, widened on both sides by ``far`` times its spread."""
+    """(groups, measure, low, high): the middle half of each group's values, widened on both sides by ``far`` times its spread.
+
+    The first of ``groups`` is the language.
+    """
     values = F.array(*(F.struct(F.lit(k).alias("measure"), F.expr(v).alias("value"), F.lit(s).alias("least")) for k, (v, s) in MEASURES.items()))
     bucket = F.when(F.col("value") > LEAST, F.ceil(F.log(F.col("value") / LEAST) / np.log(GROWTH))).otherwise(0).cast("int")
     sketch = counted.filter("n_words > 0").select(*groups, F.inline(values)).groupBy(*groups, "measure", "least", bucket.alias("bucket")).agg(F.count("*").alias("n"))
+    sketch = cut_lineage(sketch)
+    names, language = sketch.select(*groups).distinct(), groups[0]
+    typical = _typical(sketch, [language], OF_LANGUAGE).withColumnRenamed(language, "__language")
+    columns = [*groups, "measure", "least", "bucket", "n"]
+    sketch = sketch.select(columns).unionByName(names.join(typical, names[language].eqNullSafe(typical["__language"])).select(columns)).unionByName(
+        names.crossJoin(_typical(sketch, [], OF_ALL)).select(columns)).groupBy(*columns[:-1]).agg(F.sum("n").alias("n"))
     of = Window.partitionBy(*groups, "measure")
     share = F.sum("n").over(of.orderBy("bucket")) / F.sum("n").over(of)
     value = F.when(F.col("bucket") == 0, 0.0).otherwise(LEAST * F.pow(F.lit(GROWTH), F.col("bucket") - 0.5))
