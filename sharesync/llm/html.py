@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,11 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr img br".split())
 _VOID = frozenset("area base col embed hr input link meta param source track".split())
-#: Elements that the next one of their kind ends.
-_ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+_SECTIONS = "ul ol menu dl table td th article section nav aside header footer main form"
+#: Open elements that a new one ends with all they hold, and the elements that shield those around them.
+_ENDS = {tag: (ended.split(), shields.split()) for tags, ended, shields in (
+    ("li", "li", _SECTIONS), ("dt dd", "dt dd", _SECTIONS), ("td th", "td th", "table tr"), ("tr", "tr td th", "table"),
+    ("thead tbody tfoot", "thead tbody tfoot tr td th", "table"), ("option", "option", "select")) for tag in tags.split()}
 
 #: Names of containers that hold the article, and of those that never belong to it.
 ARTICLE = ("article", "main", "content", "post", "entry", "story", "text")
@@ -55,6 +59,7 @@ _ANY_ARTICLE, _ANY_OTHER = _bit("article") | _bit("main"), sum(set(OTHER_BITS))
 def blocks(page: str | None) -> list[tuple[int, str, int]]:
     """The leaf blocks of a page in order: the names on the path as bits, the text, and how much of it is links."""
     found, stack, text, linked, in_link, at = [], [("", 0)], [], 0, False, 0
+    places = defaultdict(list)  # where the open elements of each tag are on the stack
 
     def flush():
         nonlocal linked
@@ -63,6 +68,10 @@ def blocks(page: str | None) -> list[tuple[int, str, int]]:
         text.clear()
         linked = 0
 
+    def close(place):
+        while len(stack) > place:
+            places[stack.pop()[0]].pop()
+
     page = page or ""
     for m in _MARKUP.finditer(page):
         if piece := page[at : m.start()]:
@@ -82,14 +91,18 @@ def blocks(page: str | None) -> list[tuple[int, str, int]]:
         if tag in _VOID:
             continue
         if m[2]:
-            for k in range(len(stack) - 1, max(0, len(stack) - 64), -1):
-                if stack[k][0] == tag:
-                    del stack[k:]
-                    break
+            if places[tag]:
+                close(places[tag][-1])
             continue
-        if stack[-1][0] in _ENDS.get(tag, ()) or stack[-1][0] == "p":
-            stack.pop()
+        if stack[-1][0] == "p":
+            close(len(stack) - 1)
+        ended, shields = _ENDS.get(tag, ((), ()))
+        shield = max((places[s][-1] for s in shields if s not in ended and places[s]), default=0)
+        for other in ended:
+            while places[other] and places[other][-1] > shield:
+                close(places[other][-1])
         names = {tag, *(w for value in _NAMES.findall(m[4]) for w in re.split(r"[^a-z]+", value.lower()) if w)}
+        places[tag].append(len(stack))
         stack.append((tag, stack[-1][1] | sum({_bit(n) for n in names})))
     if piece := page[at:]:
         text.append(piece)
