@@ -87,16 +87,21 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def train(docs: DataFrame, each: int = 150) -> KernelClassifier:
-    """Fit on about ``each`` labelled texts for every language, drawn by a hash of the text among those not held out."""
-    known = docs.filter(~held_out() & F.col("text").isNotNull() & F.col("lang").isNotNull())
-    counts = {r.lang: r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+def _drawn(docs: DataFrame, each: int) -> list:
+    """About ``each`` different labelled texts for every language, or all if there are fewer, drawn by a hash of the text."""
+    known = docs.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
+    counts = {r.lang: r.n for r in known.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("n")).collect()}
     if not counts:
-        return KernelClassifier([], [])
+        return []
     share = F.coalesce(*(F.when(F.col("lang") == lang, F.lit(each / n)) for lang, n in counts.items()))
     drawn = known.withColumn("order", F.pmod(F.xxhash64("text"), F.lit(1_000_003))).filter(F.col("order") < share * 1_000_003)
     rows = drawn.select("order", "lang", "text").dropDuplicates(["text"]).limit(2 * each * len(counts)).collect()
-    rows.sort(key=lambda r: (r.order, r.text))
+    return sorted(rows, key=lambda r: (r.order, r.text))
+
+
+def train(docs: DataFrame, each: int = 150) -> KernelClassifier:
+    """Fit on about ``each`` labelled texts for every language among those not held out."""
+    rows = _drawn(docs.filter(~held_out()), each)
     return KernelClassifier([r.text for r in rows], [r.lang for r in rows])
 
 
