@@ -52,13 +52,13 @@ def _sketches(width: int, k: int):
 
         def batch():
             return pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in found], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))],
-                ["doc_id", "n_shingles", "set_key", "sketch"])
+                [pa.array([r[i] for r in found], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))],
+                ["doc_id", "text_hash", "n_shingles", "set_key", "sketch"])
 
-        for doc_id, text in rows_of(batches, "doc_id", "text"):
+        for doc_id, text_hash, text in rows_of(batches, "doc_id", "text_hash", "text"):
             values = shingle_set(text, width)
             key = xxhash.xxh3_128_digest(values.tobytes()) if len(values) else None
-            found.append((doc_id, len(values), key, values[:k]))
+            found.append((doc_id, text_hash, len(values), key, values[:k]))
             if len(found) == 2000:
                 yield batch()
                 found.clear()
@@ -190,14 +190,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, k: int =
     """Group documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
 
     ``docs`` needs doc_id (long) and text; other columns are ignored. Returns one
-    row per input row: doc_id, n_shingles, set_key (hash of the set, null without
+    row per input row: doc_id, text_hash, n_shingles, set_key (hash of the set, null without
     words), component_id (smallest doc_id that links reach) and kept (this is that
     document). Documents without words are linked with nothing and kept. A row
     without doc_id is kept only if no document with one is linked with it. Rows
     that repeat an id and its text get the same result.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
-    sketched = cut_lineage(docs.mapInArrow(_sketches(width, k), "doc_id long, n_shingles long, set_key binary, sketch array<long>"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), utf8("text").alias("text"))
+    sketched = cut_lineage(docs.mapInArrow(_sketches(width, k), "doc_id long, text_hash long, n_shingles long, set_key binary, sketch array<long>"))
     classes = cut_lineage(
         sketched.filter("set_key is not null").groupBy("set_key")
         .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
@@ -241,13 +241,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, k: int =
 
     ids = classes.select(F.col("cid").alias("node"), "set_key", "first_id").join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = ids.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    result = sketched.select("doc_id", "n_shingles", "set_key").join(
+    result = sketched.select("doc_id", "text_hash", "n_shingles", "set_key").join(
         ids.join(smallest, "root").select("set_key", "component_id"), "set_key", "left")
     component = F.coalesce("component_id", "doc_id")
-    return result.select("doc_id", "n_shingles", "set_key", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return result.select("doc_id", "text_hash", "n_shingles", "set_key", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
 def document_components(spark, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole documents table, on pairs of words."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return near_duplicates(docs, width=2).drop("set_key")
+    return near_duplicates(docs, width=2).drop("set_key", "text_hash")
