@@ -18,8 +18,14 @@ from pyspark.sql import functions as F
 from ..operators.util import bounded_broadcast
 from ..session import cut_lineage
 
-#: Twelve or more characters that keys are written in, with a digit among them. Possessive, so linear in the text.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+={0,2}"
+_NAME = r"(?i:passw|pwd|passphrase|secret|token|api.?key|access.?key|private.?key|credential)[\w.-]{0,12}[\"']?"
+_ASSIGNS = r"[ \t]{0,2}[=:]{1,2}[ \t]{0,2}"
+#: Any value assigned to such a name: all between quotes, or up to white space, the next parameter of a URL or closing punctuation.
+ASSIGNED = (
+    rf"(?<=[=:][ \t]{{0,2}}[\"']?)(?<={_NAME}{_ASSIGNS}[\"']?)"
+    r"(?:(?<=\")[^\"\r\n]++(?=\")|(?<=')[^'\r\n]++(?=')|(?<![\"'])[^\s\"'&=:][^\s\"'&]*(?:&(?!\w{1,40}=)[^\s\"'&]*){0,8}(?<![,;.)\]}]))")
+#: Or twelve and more characters that keys are written in, with a digit among them. Possessive, so linear in the text.
+CANDIDATE = ASSIGNED + r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+={0,2}"
 BEFORE, AFTER = 48, 24
 
 #: Parts of ordinary identifiers, names and placeholders.
@@ -51,6 +57,11 @@ FINDINGS = (
     ("open ", "path", " ", "", 0), ("https:/", "path", " ", "", 0), ("call ", "name", "()", "src/app", 0), (" ", "name", " ", "", 0),
     ("password=", "placeholder", "\n", "docs/setup", 0), ('token = "', "placeholder", '"', "", 0), ("api_key: ", "placeholder", "", "", 0),
     ('password = "', "name", '"', "tests/login", 0), ("integrity sha512-", "base64", '"', "package-lock", 0), ("etag ", "mixed", "\n", "", 0),
+    ("password=", "short", " ", "", 1), ("password: ", "short", "\n", "conf/app.yml", 1), ('pwd = "', "short", '"', "", 1),
+    ("password=", "marked", "\n", "", 1), ("passwd: ", "marked", " ", "", 1), ('secret = "', "marked", '"', "", 1),
+    ("password=", "letters", " ", "", 1), ('"password": "', "letters", '"', "", 1), ("the password: ", "letters", " ", "", 0),
+    ("password: ", "word", " ", "", 0), ("token = ", "word", "\n", "", 0), ("password=", "word", " ", "", 0),
+    ("password=", "reference", "\n", "", 0), ('secret: "', "reference", '"', "", 0), ("password: ", "stars", "\n", "", 0), ("token=", "stars", " ", "", 0),
 )
 
 
@@ -61,6 +72,8 @@ def example_findings(spark: SparkSession, each: int = 60) -> DataFrame:
     letters = F.regexp_replace(base64, "[+/=]", "x")
     word = lambda k: F.element_at(F.array(*map(F.lit, COMMON_WORDS)), F.pmod(F.hash("n", F.lit(k), "before"), F.lit(len(COMMON_WORDS))).cast("int") + 1)
     length = F.element_at(F.array(*map(F.lit, (16, 18, 24, 32, 40, 64))), F.pmod("n", F.lit(6)).cast("int") + 1)
+    name = F.substring(F.translate(hexes, "0123456789", "ghiklmnoprs"), F.lit(1), 5 + F.pmod("n", F.lit(6)).cast("int"))
+    mark = F.element_at(F.array(*map(F.lit, "!?#$%@*")), F.pmod("n", F.lit(7)).cast("int") + 1)
     kinds = {
         "hex": F.substring(hexes, F.lit(1), length), "mixed": F.substring(letters, F.lit(1), F.least(length, F.lit(40))), "base64": base64,
         "aws": F.concat(F.lit("AKIA"), F.substring(F.upper(letters), 1, 16)), "github": F.concat(F.lit("ghp_"), F.substring(letters, 1, 36)),
@@ -69,6 +82,10 @@ def example_findings(spark: SparkSession, each: int = 60) -> DataFrame:
         "path": F.concat_ws("/", F.lit(""), word(1), word(2), F.concat(word(3), F.col("n").cast("string"))),
         "name": F.concat(word(1), F.initcap(word(2)), F.initcap(word(3)), F.col("n").cast("string")),
         "placeholder": F.concat_ws("_", F.lit("your"), word(1), word(2), F.lit("1234")),
+        "short": F.concat(F.initcap(name), (F.col("n") * 37 + 10).cast("string"), F.when(F.col("n") % 3 > 0, mark).otherwise("")),
+        "marked": F.concat(F.substring(letters, 1, 2), mark, F.substring(letters, 3, 3), F.lit("-"), F.substring(letters, 6, 3), mark, F.col("n").cast("string")),
+        "letters": name, "word": word(1), "reference": F.concat(F.lit("${"), F.upper(word(1)), F.lit("_"), F.upper(word(2)), F.lit("}")),
+        "stars": F.repeat(F.element_at(F.array(F.lit("*"), F.lit("x"), F.lit(".")), F.pmod("n", F.lit(3)).cast("int") + 1), 4 + F.pmod("n", F.lit(9)).cast("int")),
     }
     string = F.coalesce(*(F.when(F.col("kind") == k, v) for k, v in kinds.items()))
     templates = F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in zip(("before", "kind", "after", "path", "label"), row, strict=True))) for row in FINDINGS))
@@ -87,6 +104,7 @@ def _features() -> dict[str, Column]:
         "common_words": 1 - share(f"(?i){'|'.join(sorted(COMMON_WORDS, key=len, reverse=True))}"),
         "provider": s.rlike(PROVIDERS), "uuid": s.rlike("^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$"),
         "in_path": s.rlike("/.*/") | before.rlike(r"[/.]$"), "example_path": F.coalesce("path", F.lit("")).rlike(EXAMPLE_PATHS),
+        "spaced": before.rlike(r":\s+$"), "reference": s.rlike(r"^[$%<{]+.*[}>%]$"), "repeated": s.rlike(r"^(.)\1*$"),
         "assigned": before.rlike(r"[=:]\s*[\"']?$"), "quoted": before.rlike("[\"']$") & after.rlike("^[\"']"),
         "secret_word": before.rlike(SECRET_WORDS + r"[^\s]*\s*\S{0,2}\s*\S{0,2}$"), "other_word": before.rlike(OTHER_WORDS + r"\S*\s*\S{0,2}\s*\S?$"),
     }
