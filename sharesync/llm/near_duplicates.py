@@ -31,7 +31,7 @@ from .tokens import rows_of, shingle_set, utf8
 
 SKETCH = 48
 #: Chance that a pair of exactly the wanted similarity is missed by its sketches.
-MISS = 1e-6
+MISS = 1e-9
 #: Classes, and values of their sets, that one block of comparisons holds on each side.
 BLOCK_ROWS, BLOCK_VALUES = 1000, 500_000
 

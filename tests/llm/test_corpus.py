@@ -48,6 +48,7 @@ def test_near_duplicates(docs, texts):
 def test_sketches_share_enough():
     assert near_duplicates.least_overlap(48, 80) < 48 * 0.8
     assert near_duplicates.least_overlap(48, 100) == 48
+    assert near_duplicates.least_overlap(48, 80) == 19  # all but one in a billion pairs
 
 
 def test_contamination(spark, docs, texts):
