@@ -1,11 +1,10 @@
 """Iterative walks over link graphs (person mirror chains, asset share chains).
 
-Each node has at most one "next" node (its origin).  A walk from every start
-runs set-at-a-time: the frontier of unfinished walks is joined with the next
-table once per step, finished walks are set aside, and the frontier is
-checkpointed into the shared checkpoint folder so the plan stays short and a
-lost executor only costs the current step.  The loop runs until every walk has
-stopped, whatever the chain length.
+Each node has at most one "next" node (its origin).  All walks run at once by
+pointer doubling: every round joins the jumps found so far with themselves, so a
+chain of thousands of links takes about a dozen rounds.  Each round is stored in
+the shared checkpoint folder, so the plan stays short and a lost executor only
+costs the current round.
 """
 
 from __future__ import annotations
@@ -24,6 +23,57 @@ def first_next(edges: DataFrame, node: str, nxt: str, order: str) -> DataFrame:
     ).select("node", F.col("__m.n").alias("next"))
 
 
+def _jumps(nxt: DataFrame) -> DataFrame:
+    """(node, to, steps, done) for every node of ``nxt`` (node, to): where its chain ends, and how many links away.
+
+    Each round joins the jumps with themselves, which doubles their length, so the
+    number of rounds grows with the logarithm of the longest chain. Nodes whose
+    chain runs into a cycle are never done; rounds stop when none ends any more.
+    """
+    ends = nxt.select("to").distinct().join(nxt.select(F.col("node").alias("to")), "to", "left_anti").withColumn("done", F.lit(True))
+    jumps = nxt.join(ends, "to", "left").select("node", "to", F.lit(1).cast("long").alias("steps"), F.coalesce("done", F.lit(False)).alias("done"))
+    jumps, before = cut_lineage(jumps), None
+    while True:
+        left = jumps.filter("not done").count()
+        if left in (0, before):
+            return jumps
+        jumps, before = cut_lineage(jumps.filter("done").unionByName(_joined(jumps.filter("not done"), jumps))), left
+
+
+def _joined(first: DataFrame, then: DataFrame) -> DataFrame:
+    """Jumps of ``first``, each followed by the one of ``then`` from where it lands."""
+    then = then.select(F.col("node").alias("to"), F.col("to").alias("further"), F.col("steps").alias("more"), "done")
+    return first.drop("done").join(then, "to").select("node", F.col("further").alias("to"), (F.col("steps") + F.col("more")).alias("steps"), "done")
+
+
+def _cycles(nxt: DataFrame, jumps: DataFrame) -> DataFrame:
+    """(node, last, depth, repeat) for the nodes of ``jumps``, whose chains all run into cycles."""
+    # Where all nodes land shrinks with longer jumps until only the nodes on cycles are left.
+    landed = jumps.select("to").distinct().count()
+    while True:
+        jumps = cut_lineage(_joined(jumps, jumps))
+        now = jumps.select("to").distinct().count()
+        if now == landed:
+            break
+        landed = now
+    ring = cut_lineage(nxt.join(jumps.select(F.col("to").alias("node")).distinct(), "node", "left_semi"))
+    # The lowest node that a jump passes names its cycle once jumps go all the way round.
+    lows, changed = cut_lineage(ring.select("node", "to", F.col("node").alias("low"))), 1
+    while changed:
+        then = lows.select(F.col("node").alias("to"), F.col("to").alias("further"), F.col("low").alias("other"))
+        lows = cut_lineage(lows.join(then, "to").select(
+            "node", F.col("further").alias("to"), F.least("low", "other").alias("low"), (F.col("other") < F.col("low")).alias("lower")))
+        changed = lows.filter("lower").count()
+        lows = lows.drop("lower")
+    sizes = lows.groupBy("low").agg(F.count("*").alias("size"))
+    entries = lows.join(sizes, "low").select(F.col("node").alias("repeat"), "size").join(
+        ring.select(F.col("node").alias("last"), F.col("to").alias("repeat")), "repeat")
+    tails = nxt.join(jumps.select("node"), "node", "left_semi").join(ring.select("node"), "node", "left_anti")
+    arrivals = _jumps(cut_lineage(tails)).select("node", F.col("to").alias("repeat"), "steps").unionByName(
+        ring.select("node", F.col("node").alias("repeat"), F.lit(0).cast("long").alias("steps")))
+    return arrivals.join(entries, "repeat").select("node", "last", (F.col("steps") + F.col("size") - 1).alias("depth"), "repeat")
+
+
 def walk(starts: DataFrame, next_table: DataFrame) -> DataFrame:
     """Walk from every start along ``next`` until a node has no next or a node repeats.
 
@@ -33,32 +83,14 @@ def walk(starts: DataFrame, next_table: DataFrame) -> DataFrame:
     the walk would visit a second time (NULL when the walk ended at a node with
     no next).
     """
-    nxt = next_table.select(F.col("node").alias("__node"), F.col("next").alias("__next"))
-    frontier = starts.select(
-        "start", F.col("start").alias("cur"), F.array(F.col("start")).alias("seen"), F.lit(0).alias("depth")
-    )
-    frontier = cut_lineage(frontier)
-    done = []
-    while True:
-        if frontier.isEmpty():
-            break
-        step = frontier.join(nxt, F.col("cur") == F.col("__node"), "left")
-        stop_end = step.filter(F.col("__next").isNull()).select(
-            "start", F.col("cur").alias("last"), "depth", F.lit(None).cast("string").alias("repeat")
-        )
-        stop_cycle = step.filter(F.col("__next").isNotNull() & F.array_contains("seen", F.col("__next"))).select(
-            "start", F.col("cur").alias("last"), "depth", F.col("__next").alias("repeat")
-        )
-        done.append(cut_lineage(stop_end.unionByName(stop_cycle)))
-        frontier = cut_lineage(
-            step.filter(F.col("__next").isNotNull() & ~F.array_contains("seen", F.col("__next"))).select(
-                "start", F.col("__next").alias("cur"), F.concat("seen", F.array(F.col("__next"))).alias("seen"),
-                (F.col("depth") + 1).alias("depth"),
-            )
-        )
-    if not done:
-        return starts.sparkSession.createDataFrame([], "start string, last string, depth int, repeat string")
-    return union_all(done).select("start", "last", F.col("depth").cast("int").alias("depth"), "repeat")
+    nxt = cut_lineage(next_table.filter("node is not null and next is not null").select("node", F.col("next").alias("to")))
+    jumps = _jumps(nxt)
+    found = jumps.filter("done").select("node", F.col("to").alias("last"), F.col("steps").alias("depth"), F.lit(None).cast("string").alias("repeat"))
+    endless = jumps.filter("not done")
+    if not endless.isEmpty():
+        found = found.unionByName(_cycles(nxt, endless))
+    return starts.join(found.withColumnRenamed("node", "start"), "start", "left").select(
+        "start", F.coalesce("last", "start").alias("last"), F.coalesce("depth", F.lit(0)).cast("int").alias("depth"), "repeat")
 
 
 def scc_min(edges: DataFrame) -> DataFrame:

@@ -2,9 +2,13 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from sharesync.operators import graph
+from sharesync.operators.graph import walk
 from sharesync.operators.persons import mirror_chain_depths, resolve_canonical_persons, sync_person_field, person_value_convergence
 from sharesync.contract import SCHEMAS
+from sharesync.session import cut_lineage
 
 
 def _catalog(spark, persons, links):
@@ -63,3 +67,29 @@ def test_mutual_mirrors_converge_to_lowest(spark):
     assert changes == {"2": "low"}
     settled = {r["person_id"]: r["name"] for r in person_value_convergence(cat).collect()}
     assert settled == {"1": "low", "2": "low"}
+
+
+def _plain_walk(nxt, start):
+    seen = [start]
+    while seen[-1] in nxt and nxt[seen[-1]] not in seen:
+        seen.append(nxt[seen[-1]])
+    return (start, seen[-1], len(seen) - 1, nxt.get(seen[-1]))
+
+
+def test_walks_equal_link_by_link_ones(spark):
+    rnd = random.Random(4)
+    nxt = {f"r{i}": f"r{rnd.randrange(60)}" for i in range(50)}  # tails, cycles, loops and ends
+    nxt |= {f"c{i}": f"c{(i + 1) % 7}" for i in range(7)}
+    nxt |= {f"t{i}": f"t{i + 1}" for i in range(9)} | {"t9": "c3"}
+    starts = sorted({*nxt, *nxt.values(), "alone"})
+    got = walk(spark.createDataFrame([(s,) for s in starts], "start string"), spark.createDataFrame(list(nxt.items()), "node string, next string"))
+    assert sorted(tuple(r) for r in got.collect()) == [_plain_walk(nxt, s) for s in starts]
+
+
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: stored.append(1) or cut_lineage(df))
+    chain = spark.range(5000).select(F.format_string("n%05d", "id").alias("node"), F.format_string("n%05d", F.col("id") + 1).alias("next"))
+    got = {r.start: (r.last, r.depth) for r in walk(chain.select(F.col("node").alias("start")), chain).collect()}
+    assert got["n00000"] == ("n05000", 5000) and got["n04999"] == ("n05000", 1)
+    assert len(stored) <= 16
