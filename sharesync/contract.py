@@ -115,9 +115,6 @@ KEYS = (
     ("person_link", ("source_person_id", "target_user_id")),
 )
 
-# Asset child tables keyed by the asset they belong to.
-ASSET_CHILDREN_BY_ASSET = ("media_exif", "media_job_status", "smart_vector")
-
 # Columns of a clone that take fixed values instead of the source's.
 CLONE_FORCED = {
     "isFavorite": False,
@@ -168,10 +165,36 @@ OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
     "face_search": _schema(("faceId", S), ("embedding", T.ArrayType(T.FloatType(), True))),
     "album_asset": _schema(("albumId", S), ("assetId", S)),
     "album": _schema(("id", S), ("updatedAt", TS), ("deletedAt", TS)),
+    # Person mappings that point at a person of the tenant's own, not at a mirror made for it.
+    "adopted_link": _schema(("link_id", S)),
 }
 
 # Stream metadata tables copied for videos, keyed by asset.
 STREAM_TABLES = ("asset_video", "asset_audio", "asset_keyframe")
 
-# Host tables whose rows go with their asset, by ``assetId``.
-OPTIONAL_CHILDREN = ("album_asset", "asset_ocr", "ocr_search", "asset_edit", *STREAM_TABLES)
+# The key by which rows of each table are matched.
+ROW_KEYS: dict[str, tuple[str, ...]] = {
+    **{t: ("id",) for t in ("account", "media_asset", "media_file", "media_face", "face_person", "asset_link", "person_link", "asset_ocr", "album")},
+    **{t: ("assetId",) for t in ("media_exif", "media_job_status", "smart_vector", "ocr_search", *STREAM_TABLES)},
+    "share_job": ("name", "job_order"),
+    "skip_list": ("source_asset_id", "target_user_id"),
+    "face_search": ("faceId",),
+    "asset_edit": ("assetId", "sequence"),
+    "album_asset": ("albumId", "assetId"),
+    "adopted_link": ("link_id",),
+}
+
+# What happens to rows of a table when the row that a column of theirs names is deleted:
+# (table, column, table it refers to, action). A new child table needs a line here and nothing else.
+CASCADES = (
+    *[(t, "assetId", "media_asset", "delete") for t in (
+        "media_exif", "media_job_status", "smart_vector", "media_file", "media_face", "album_asset", "asset_ocr", "ocr_search",
+        "asset_edit", *STREAM_TABLES)],
+    ("asset_link", "source_asset_id", "media_asset", "delete"),
+    ("asset_link", "target_asset_id", "media_asset", "delete"),
+    ("face_search", "faceId", "media_face", "delete"),
+    ("face_person", "faceAssetId", "media_face", "set_null"),
+    ("media_face", "personId", "face_person", "set_null"),
+    ("person_link", "target_person_id", "face_person", "delete"),
+    ("adopted_link", "link_id", "person_link", "delete"),
+)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..contract import REASON_DUPLICATE_FILENAME
 from ..functions.keys import capture_date, local_second, stem, with_zone_resolved
 from .changes import insert_if_absent
-from .cleanup import apply_cascade, cascade_delete_assets, unused_thumbnails
+from .cleanup import adopted_persons, apply_cascade, cascade_delete_assets, unused_thumbnails
 from .jobs import norm_id
 from .util import union_all
 
@@ -103,7 +103,8 @@ def _remove(cat: dict, links: DataFrame, plinks: DataFrame, skips: DataFrame | N
     assets = cat["media_asset"].select(F.col("id").alias("row_id"))
     replicas = links.select(F.col("target_asset_id").alias("row_id")).distinct().join(assets, "row_id", "left_semi")
     persons = cat["face_person"].select(F.col("id").alias("row_id"))
-    mirrors = plinks.select(F.col("target_person_id").alias("row_id")).distinct().join(persons, "row_id", "left_semi")
+    own = adopted_persons(cat).select(F.col("person_id").alias("row_id"))
+    mirrors = plinks.select(F.col("target_person_id").alias("row_id")).distinct().join(persons, "row_id", "left_semi").join(own, "row_id", "left_anti")
     cleared = cat["media_face"].join(mirrors, F.col("personId") == F.col("row_id"), "left_semi").select(
         F.col("id").alias("row_id")).distinct()
     parts = [
@@ -117,7 +118,8 @@ def _remove(cat: dict, links: DataFrame, plinks: DataFrame, skips: DataFrame | N
     else:
         parts.append(skips.select(F.lit("skip_list").alias("kind"), "row_id"))
     report = union_all(parts)
-    changes = cascade_delete_assets(cat, replicas.select(F.col("row_id").alias("id")))
+    # Mappings from a removed replica to another tenant stay: the next cycle finds that tenant's copies by them.
+    changes = cascade_delete_assets(cat, replicas.select(F.col("row_id").alias("id"))).filter("table_name != 'asset_link'")
     thumbs = unused_thumbnails(cat, mirrors.select(F.col("row_id").alias("person_id")), changes)
     return report, changes.unionByName(thumbs).distinct()
 
@@ -134,6 +136,8 @@ def apply_removal(cat: dict, report: DataFrame, changes: DataFrame) -> dict:
 
     for table, kind in (("face_person", "person"), ("asset_link", "asset_link"), ("person_link", "person_link")):
         out[table] = out[table].join(gone(kind), F.col("id") == F.col("__k"), "left_anti")
+    if "adopted_link" in cat:
+        out["adopted_link"] = cat["adopted_link"].join(gone("person_link"), F.col("link_id") == F.col("__k"), "left_anti")
     skip_key = F.concat_ws("|", "source_asset_id", "target_user_id")
     out["skip_list"] = cat["skip_list"].join(gone("skip_list"), skip_key == F.col("__k"), "left_anti")
     faces = out["media_face"].join(gone("person").withColumn("__gone", F.lit(True)), F.col("personId") == F.col("__k"), "left")

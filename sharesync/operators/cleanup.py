@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..contract import ASSET_CHILDREN_BY_ASSET, OPTIONAL_CHILDREN
+from ..contract import CASCADES
 from .util import union_all
+from .versions import WorkingCatalog, row_key
 
 
 def prune_stale_mappings(cat: dict) -> DataFrame:
@@ -35,6 +36,42 @@ def deleted_source_replicas(cat: dict) -> DataFrame:
     )
 
 
+def cascade(cat: dict, table: str, ids: DataFrame) -> DataFrame:
+    """Every row that goes, or loses a reference, when the rows of ``table`` with the keys in ``ids`` (column ``id``) are deleted.
+
+    Follows the contract's ``CASCADES`` any number of levels down. Returns
+    (table_name, row_key, action) with action delete or set_null.
+    """
+    keys = ids.select(F.col("id").alias("__k")).distinct()
+    gone = {table: cat[table].join(keys, row_key(table) == F.col("__k"), "left_semi").select(row_key(table).alias("__k")).distinct()}
+    edges = [e for e in CASCADES if e[0] in cat]
+    below = {table}
+    while not below >= (more := {child for child, _, parent, action in edges if parent in below and action == "delete"}):
+        below |= more
+    while waiting := below - gone.keys():
+        # A table's turn comes when all tables whose deletes reach it are done.
+        ready = [t for t in sorted(waiting) if not any(c == t and p in waiting and a == "delete" for c, _, p, a in edges)]
+        if not ready:
+            raise ValueError(f"cascades lead back to where they start: {sorted(waiting)}")
+        for child in ready:
+            parts = [_referring(cat, child, column, gone[parent]) for c, column, parent, action in edges
+                     if c == child and parent in gone and action == "delete"]
+            gone[child] = union_all(parts).distinct()
+    parts = [keys.select(F.lit(name).alias("table_name"), F.col("__k").alias("row_key"), F.lit("delete").alias("action")) for name, keys in gone.items()]
+    for child, column, parent, action in edges:
+        if action == "set_null" and parent in gone:
+            left = _referring(cat, child, column, gone[parent]).distinct()
+            left = left.join(gone[child], "__k", "left_anti") if child in gone else left
+            parts.append(left.select(F.lit(child).alias("table_name"), F.col("__k").alias("row_key"), F.lit("set_null").alias("action")))
+    return union_all(parts)
+
+
+def _referring(cat: dict, table: str, column: str, keys: DataFrame) -> DataFrame:
+    """Keys of the rows of ``table`` whose ``column`` names one of ``keys``."""
+    named = keys.select(F.col("__k").alias("__named"))
+    return cat[table].join(named, F.col(column) == F.col("__named"), "left_semi").select(row_key(table).alias("__k"))
+
+
 def cascade_delete_assets(cat: dict, asset_ids: DataFrame) -> DataFrame:
     """Every row removed or changed by hard-deleting ``asset_ids`` (column ``id``), plus file unlinks.
 
@@ -42,68 +79,47 @@ def cascade_delete_assets(cat: dict, asset_ids: DataFrame) -> DataFrame:
     surviving file row or person thumbnail names it.
     """
     ids = asset_ids.select(F.col("id").alias("__a")).distinct()
-    a = cat["media_asset"].join(ids, F.col("id") == F.col("__a"), "left_semi").select(F.col("id").alias("row_key"))
-    parts = [a.select(F.lit("media_asset").alias("table_name"), "row_key", F.lit("delete").alias("action"))]
-    for t in ASSET_CHILDREN_BY_ASSET:
-        rows = cat[t].join(ids, F.col("assetId") == F.col("__a"), "left_semi").select(F.col("assetId").alias("row_key"))
-        parts.append(rows.select(F.lit(t).alias("table_name"), "row_key", F.lit("delete").alias("action")))
-    files = cat["media_file"].join(ids, F.col("assetId") == F.col("__a"), "left_semi")
-    parts.append(files.select(F.lit("media_file").alias("table_name"), F.col("id").alias("row_key"),
-                              F.lit("delete").alias("action")))
-    gone_faces = cat["media_face"].join(ids, F.col("assetId") == F.col("__a"), "left_semi").select("id").distinct()
-    parts.append(gone_faces.select(F.lit("media_face").alias("table_name"), F.col("id").alias("row_key"),
-                                   F.lit("delete").alias("action")))
-    links = cat["asset_link"]
-    by_target = links.join(ids, F.col("target_asset_id") == F.col("__a"), "left_semi").select("id")
-    by_source = links.join(ids, F.col("source_asset_id") == F.col("__a"), "left_semi").select("id")
-    parts.append(by_target.union(by_source).distinct().select(
-        F.lit("asset_link").alias("table_name"), F.col("id").alias("row_key"), F.lit("delete").alias("action")))
-    covers = cat["face_person"].join(gone_faces, F.col("faceAssetId") == gone_faces["id"], "left_semi").select(
-        cat["face_person"]["id"]).distinct()
-    parts.append(covers.select(F.lit("face_person").alias("table_name"), F.col("id").alias("row_key"),
-                               F.lit("set_null").alias("action")))
     surviving = (
         cat["media_file"].join(ids, F.col("assetId") == F.col("__a"), "left_anti").select("path")
         .union(cat["face_person"].select(F.col("thumbnailPath").alias("path")))
         .filter(F.col("path").isNotNull())
         .distinct()
     )
+    files = cat["media_file"].join(ids, F.col("assetId") == F.col("__a"), "left_semi")
     unlink = files.select("path").distinct().join(surviving, "path", "left_anti")
-    parts.append(unlink.select(F.lit("file").alias("table_name"), F.col("path").alias("row_key"),
-                               F.lit("unlink").alias("action")))
-    return union_all(parts)
+    return cascade(cat, "media_asset", asset_ids).unionByName(
+        unlink.select(F.lit("file").alias("table_name"), F.col("path").alias("row_key"), F.lit("unlink").alias("action")))
 
 
-def apply_cascade(cat: dict, changes: DataFrame) -> dict:
-    """The catalog after the deletes and cover resets of a cascade change set.
+def _deleted(changes: DataFrame, table: str) -> DataFrame:
+    return changes.filter((F.col("table_name") == table) & (F.col("action") == "delete")).select(F.col("row_key").alias("__k"))
 
-    Rows of host tables that belong to a deleted asset or face go too.
-    """
-    out = dict(cat)
 
-    def keys(table):
-        return changes.filter((F.col("table_name") == table) & (F.col("action") == "delete")).select(
-            F.col("row_key").alias("__k"))
-
-    out["media_asset"] = cat["media_asset"].join(keys("media_asset"), F.col("id") == F.col("__k"), "left_anti")
-    for t in ASSET_CHILDREN_BY_ASSET:
-        out[t] = cat[t].join(keys(t), F.col("assetId") == F.col("__k"), "left_anti")
-    for t in OPTIONAL_CHILDREN:
-        if t in cat:
-            out[t] = cat[t].join(keys("media_asset"), F.col("assetId") == F.col("__k"), "left_anti")
-    if "face_search" in cat:
-        out["face_search"] = cat["face_search"].join(keys("media_face"), F.col("faceId") == F.col("__k"), "left_anti")
-    for t in ("media_file", "media_face", "asset_link"):
-        out[t] = cat[t].join(keys(t), F.col("id") == F.col("__k"), "left_anti")
-    cleared = changes.filter((F.col("table_name") == "face_person") & (F.col("action") == "set_null")).select(
-        F.col("row_key").alias("__k"), F.lit(True).alias("__clear"))
-    fp = cat["face_person"].join(cleared, F.col("id") == F.col("__k"), "left")
-    out["face_person"] = fp.withColumn(
-        "faceAssetId", F.when(F.col("__clear").isNotNull(), F.lit(None).cast("string")).otherwise(F.col("faceAssetId"))
-    ).select(*cat["face_person"].columns)
+def apply_cascade(cat: dict, changes: DataFrame) -> dict:
+    """The catalog after the deletes and lost references of a cascade change set."""
+    out = dict(cat)
+    for table in {"media_asset", "face_person", *[c for c, *_ in CASCADES]} & cat.keys():
+        out[table] = cat[table].join(_deleted(changes, table), row_key(table) == F.col("__k"), "left_anti")
+    for child, column, parent, action in CASCADES:
+        if action == "set_null" and child in cat:
+            rows = out[child].join(_deleted(changes, parent).withColumn("__gone", F.lit(True)), F.col(column) == F.col("__k"), "left")
+            out[child] = rows.withColumn(column, F.when(F.col("__gone").isNull(), F.col(column))).select(*cat[child].columns)
     return out
 
 
+def carry_out(cat: WorkingCatalog, changes: DataFrame) -> dict[str, int]:
+    """Apply a stored cascade change set to a working catalog; returns the number of rows deleted from each table."""
+    found = {(r.table_name, r.action): r["count"] for r in changes.groupBy("table_name", "action").count().collect()}
+    for child, column, parent, action in CASCADES:
+        if action == "set_null" and (child, action) in found:
+            rows = cat[child].join(_deleted(changes, parent), F.col(column) == F.col("__k"), "left_semi")
+            cat.write(child, rows.withColumn(column, F.lit(None)))
+    for table, action in found:
+        if action == "delete":
+            cat.remove(table, _deleted(changes, table))
+    return {table: n for (table, action), n in found.items() if action == "delete"}
+
+
 def unused_thumbnails(cat: dict, persons: DataFrame, removed: DataFrame | None = None) -> DataFrame:
     """Thumbnails of ``persons`` (column person_id) that no other person and no file row outside ``removed`` names.
 
@@ -120,15 +136,26 @@ def unused_thumbnails(cat: dict, persons: DataFrame, removed: DataFrame | None =
         F.lit("file").alias("table_name"), F.col("path").alias("row_key"), F.lit("unlink").alias("action"))
 
 
+def adopted_persons(cat: dict) -> DataFrame:
+    """(person_id) of people that a tenant had itself and that stand in for a mirror."""
+    links = cat["person_link"].select(F.col("id").alias("link_id"), F.col("target_person_id").alias("person_id"))
+    if "adopted_link" not in cat:
+        return links.select("person_id").limit(0)
+    return links.join(cat["adopted_link"], "link_id", "left_semi").select("person_id").distinct()
+
+
 def delete_orphan_persons(cat: dict) -> DataFrame:
-    """Mirrors whose origin is gone and that have no live face, with the number of mappings to them."""
+    """Mirrors whose origin is gone and that have no live face, with the number of mappings to them.
+
+    People that the tenant had itself, and that a mapping adopted, are no mirrors and stay.
+    """
     persons = cat["face_person"].select(F.col("id").alias("person_id")).distinct()
     pl = cat["person_link"]
     orphan_links = pl.join(persons.withColumnRenamed("person_id", "source_person_id"), "source_person_id", "left_anti")
     cand = orphan_links.select(F.col("target_person_id").alias("person_id")).distinct().join(persons, "person_id", "left_semi")
     live_faces = cat["media_face"].filter(F.col("deletedAt").isNull() & F.col("personId").isNotNull()).select(
         F.col("personId").alias("person_id")).distinct()
-    gone = cand.join(live_faces, "person_id", "left_anti")
+    gone = cand.join(live_faces, "person_id", "left_anti").join(adopted_persons(cat), "person_id", "left_anti")
     counts = pl.groupBy(F.col("target_person_id").alias("person_id")).agg(F.count(F.lit(1)).alias("mappings_removed"))
     return gone.join(counts, "person_id", "left").select(
         "person_id", F.coalesce(F.col("mappings_removed"), F.lit(0)).cast("bigint").alias("mappings_removed"))
@@ -143,41 +170,6 @@ def prune_person_mappings(cat: dict, orphans: DataFrame | None = None) -> DataFr
     return pl.select(F.col("id").alias("link_id"), "source_person_id", "target_person_id")
 
 
-def apply_orphan_cleanup(cat: dict, orphans: DataFrame, pruned: DataFrame) -> dict:
-    """Catalog after deleting orphan mirrors (with their mappings and soft-deleted faces' person) and pruned mappings."""
-    out = dict(cat)
-    gone = orphans.select(F.col("person_id").alias("__p"))
-    out["face_person"] = cat["face_person"].join(gone, F.col("id") == F.col("__p"), "left_anti")
-    pl = cat["person_link"].join(gone, F.col("target_person_id") == F.col("__p"), "left_anti")
-    out["person_link"] = pl.join(pruned.select(F.col("link_id").alias("__l")), F.col("id") == F.col("__l"), "left_anti")
-    mf = cat["media_face"].join(gone.withColumn("__hit", F.lit(True)), F.col("personId") == F.col("__p"), "left")
-    out["media_face"] = mf.withColumn(
-        "personId", F.when(F.col("__hit").isNotNull(), F.lit(None).cast("string")).otherwise(F.col("personId"))
-    ).select(*cat["media_face"].columns)
-    return out
-
-
-def remove_links(cat: dict, link_ids: DataFrame) -> dict:
-    out = dict(cat)
-    out["asset_link"] = cat["asset_link"].join(link_ids.select(F.col("link_id").alias("__l")),
-                                               F.col("id") == F.col("__l"), "left_anti")
-    return out
-
-
-def apply_face_persons(cat: dict, reassigned: DataFrame, created: DataFrame | None = None) -> dict:
-    """Catalog with replica faces pointed at new persons (and any mirror persons they need)."""
-    out = dict(cat)
-    r = reassigned.select(F.col("target_face_id").alias("__f"), F.col("new_person_id").alias("__p"), F.lit(True).alias("__hit"))
-    mf = cat["media_face"].join(r, F.col("id") == F.col("__f"), "left")
-    out["media_face"] = mf.withColumn(
-        "personId", F.when(F.col("__hit").isNotNull(), F.col("__p")).otherwise(F.col("personId"))
-    ).select(*cat["media_face"].columns)
-    if created is not None:
-        new = created.select(*cat["face_person"].columns).join(cat["face_person"].select("id"), "id", "left_anti")
-        out["face_person"] = cat["face_person"].unionByName(new)
-    return out
-
-
 # Reference SQL (DuckDB) for prune_stale_mappings: mappings whose replica row is gone.
 PRUNE_STALE_MAPPINGS_SQL = r"""
 SELECT l.id AS link_id, l.source_asset_id, l.target_asset_id, l.target_user_id

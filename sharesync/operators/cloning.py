@@ -49,9 +49,10 @@ def clone_assets(cat: dict, plan: DataFrame) -> DataFrame:
     return j.select(*cols)
 
 
-def missing_copy_columns(exif: DataFrame) -> list[str]:
-    """Allowlisted metadata columns the metadata table does not have."""
-    return [c for c in EXIF_COPY_COLUMNS if c not in exif.columns]
+def clones_with_sources(cat: dict, plan: DataFrame) -> DataFrame:
+    """The replica asset rows with the source asset and its owner, for copying what belongs to it."""
+    pairs = clone_pairs(plan).select("source_asset_id", F.col("replica_id").alias("id"), "source_user_id")
+    return clone_assets(cat, plan).join(pairs, "id")
 
 
 def copy_exif(cat: dict, clones: DataFrame) -> DataFrame:
@@ -71,21 +72,19 @@ def copy_exif(cat: dict, clones: DataFrame) -> DataFrame:
 def copy_asset_files(cat: dict, clones: DataFrame, root: str = UPLOAD_ROOT) -> tuple[DataFrame, DataFrame]:
     """Re-keyed derived-file rows of each replica, and the files dropped with a reason.
 
-    A file is dropped when its path names neither the source owner nor the
-    source asset, or when the source or new path lies outside ``root``.
+    A file is dropped when its path lies outside ``root`` (outside_root), names neither the
+    source owner nor the source asset (no_id), or would lead outside (target_outside_root).
     """
     files = cat["media_file"].withColumnRenamed("assetId", "source_asset_id")
     j = clones.select(
-        F.col("id").alias("replica_id"), "source_asset_id", F.col("ownerId").alias("target_user_id")
+        F.col("id").alias("replica_id"), "source_asset_id", F.col("ownerId").alias("target_user_id"), F.col("source_user_id").alias("source_owner")
     ).join(files, "source_asset_id")
-    owners = cat["media_asset"].select(F.col("id").alias("source_asset_id"), F.col("ownerId").alias("source_owner"))
-    j = j.join(owners, "source_asset_id", "left")
     changed = F.coalesce(components_changed("path", "source_owner", "source_asset_id"), F.lit(False))
     new_path = remap_components("path", "source_owner", "target_user_id", "source_asset_id", "replica_id")
     j = j.withColumn("changed", changed).withColumn("new_path", new_path)
     reason = (
-        F.when(~F.col("changed"), F.lit("no_id_in_path"))
-        .when(~inside_root("path", root), F.lit("source_outside_root"))
+        F.when(~inside_root("path", root), F.lit("outside_root"))
+        .when(~F.col("changed"), F.lit("no_id"))
         .when(~inside_root("new_path", root), F.lit("target_outside_root"))
     )
     j = j.withColumn("drop_reason", reason)

@@ -76,10 +76,14 @@ def _live_link_faces(cat: dict, faces: DataFrame) -> tuple[DataFrame, DataFrame]
     return links, live
 
 
-def face_box_matches(cat: dict, faces: DataFrame) -> DataFrame:
-    """(link, source face, target face) pairs of live faces with identical boxes, with both persons."""
+def face_box_matches(cat: dict, faces: DataFrame, people: DataFrame | None = None) -> DataFrame:
+    """(link, source face, target face) pairs of live faces with identical boxes, with both persons.
+
+    ``people`` restricts the source faces to those of some people (column source_person_id).
+    """
     links, live = _live_link_faces(cat, faces)
-    src = live.select(
+    shown = live if people is None else live.join(people, F.col("personId") == people["source_person_id"], "left_semi")
+    src = shown.select(
         F.col("assetId").alias("source_asset_id"), F.col("id").alias("source_face_id"),
         F.col("personId").alias("source_person_id"), *[F.col(b) for b in ("boundingBoxX1", "boundingBoxY1", "boundingBoxX2", "boundingBoxY2")],
     )
@@ -96,6 +100,12 @@ def face_box_matches(cat: dict, faces: DataFrame) -> DataFrame:
     ))
 
 
+def broken_links(cat: dict) -> DataFrame:
+    """(link_id, source_person_id, target_user_id) of person links whose mirror is gone."""
+    people = cat["face_person"].select(F.col("id").alias("target_person_id"))
+    return cat["person_link"].join(people, "target_person_id", "left_anti").select(F.col("id").alias("link_id"), "source_person_id", "target_user_id")
+
+
 def adopt_surviving_persons(cat: dict, matches: DataFrame) -> DataFrame:
     """Person links whose mirror is gone: repoint to the target tenant's survivor, or drop.
 
@@ -105,9 +115,7 @@ def adopt_surviving_persons(cat: dict, matches: DataFrame) -> DataFrame:
     person on a large share of all faces does not skew the join.
     """
     persons = cat["face_person"].select(F.col("id").alias("cand"), F.col("ownerId").alias("cand_owner")).dropDuplicates(["cand"])
-    broken = cat["person_link"].join(
-        cat["face_person"].select(F.col("id").alias("target_person_id")), "target_person_id", "left_anti"
-    ).select(F.col("id").alias("link_id"), "source_person_id", "target_user_id")
+    broken = broken_links(cat)
     cands = (
         matches.filter(F.col("source_person_id").isNotNull() & F.col("target_person_id").isNotNull())
         .select("source_person_id", "target_user_id", F.col("target_person_id").alias("cand"))
@@ -130,30 +138,21 @@ def apply_adoptions(person_link: DataFrame, adoptions: DataFrame) -> DataFrame:
     return j.withColumn("target_person_id", F.coalesce("survivor", "target_person_id")).select(*person_link.columns)
 
 
+def mirror_links(cat: dict, created: DataFrame) -> DataFrame:
+    """The ``person_link`` row of each mirror in ``created``."""
+    owners = cat["face_person"].select(F.col("id").alias("source_person_id"), F.col("ownerId").alias("source_user_id"))
+    new = created.select("source_person_id", F.col("id").alias("target_person_id"), F.col("ownerId").alias("target_user_id")).distinct()
+    new = new.join(owners.dropDuplicates(["source_person_id"]), "source_person_id", "left")
+    return new.withColumn("id", derived_id(F.lit("person_link"), "source_person_id", "target_user_id")).select(*cat["person_link"].columns)
+
+
 def map_mirrors(cat: dict, created: DataFrame) -> DataFrame:
     """``person_link`` with one row for each mirror of ``created``.
 
     It takes the place of a mapping of the same pair, whose person no longer exists.
     """
-    pair = ["source_person_id", "target_user_id"]
-    owners = cat["face_person"].select(F.col("id").alias("source_person_id"), F.col("ownerId").alias("source_user_id"))
-    new = created.select("source_person_id", F.col("id").alias("target_person_id"), F.col("ownerId").alias("target_user_id")).distinct()
-    new = new.join(owners.dropDuplicates(["source_person_id"]), "source_person_id", "left").withColumn(
-        "id", derived_id(F.lit("person_link"), *pair))
-    links = cat["person_link"]
-    return links.join(new.select(*pair), pair, "left_anti").select(*links.columns).unionByName(new.select(*links.columns))
-
-
-def thumbnail_links(before: dict, after: dict) -> DataFrame:
-    """Hardlinks (op, source_path, target_path) for the thumbnails that mirrors have in ``after`` and not in ``before``."""
-    columns = ["id", "thumbnailPath"]
-    new = after["face_person"].select(*columns).join(before["face_person"].select(*columns), columns, "left_anti")
-    sources = after["face_person"].select(F.col("id").alias("source_person_id"), F.col("thumbnailPath").alias("source_path"))
-    mirrors = after["person_link"].select("source_person_id", F.col("target_person_id").alias("id"), "target_user_id")
-    j = new.join(mirrors, "id").join(sources, "source_person_id").filter(
-        inside_root("source_path") & (person_thumbnail_path("source_path", "target_user_id", "id") == F.col("thumbnailPath")))
-    return j.groupBy(F.col("thumbnailPath").alias("target_path")).agg(F.min("source_path").alias("source_path")).select(
-        F.lit("link").alias("op"), "source_path", "target_path")
+    pair, new = ["source_person_id", "target_user_id"], mirror_links(cat, created)
+    return cat["person_link"].join(new.select(*pair), pair, "left_anti").unionByName(new)
 
 
 def needed_person_pairs(cat: dict, faces: DataFrame, links: DataFrame | None = None) -> DataFrame:
@@ -180,7 +179,8 @@ def mirror_persons(cat: dict, faces: DataFrame, matches: DataFrame | None = None
     unresolved); created holds new person rows, one per (canonical, tenant).
     """
     pairs = needed_person_pairs(cat, faces) if pairs is None else pairs
-    matches = face_box_matches(cat, faces) if matches is None else matches
+    if matches is None:  # survivors are only looked for where a mirror is gone
+        matches = face_box_matches(cat, faces, cut_lineage(broken_links(cat).select("source_person_id").distinct()))
     canon = resolve_canonical_persons(cat, pairs.select(F.col("source_person_id").alias("start")).distinct())
     d = pairs.join(canon.withColumnRenamed("person_id", "source_person_id"), "source_person_id", "left")
     existing = cat["face_person"].select(F.col("id").alias("pl_target")).withColumn("pl_exists", F.lit(True)).dropDuplicates(["pl_target"])

@@ -1,16 +1,18 @@
 """The sync cycle: validate, share new assets with their faces and people, albums,
 refresh faces, propagate person metadata, clean up, and report counters.
 
-Each phase sees the previous phase's writes.  The catalog is a dict of lazily
-composed DataFrames (base rows plus inserts, minus deletes, with update joins);
-the change sets of each phase are small and are checkpointed into the shared
-checkpoint folder, which keeps plans short and makes a lost executor cost only
-the current step.  Phase one runs job waves in order so that later jobs see the
-replicas of earlier ones, as sequential execution would.
+Each phase sees the previous phase's writes.  These are kept beside the stored
+tables in a ``WorkingCatalog``: only rows that were written or removed are stored
+on the way, in the shared checkpoint folder, and counted while they are written.
+The caller writes the new catalog once, and gets the changes that lead to it.
+Phase one runs job waves in order so that later jobs see the replicas of earlier
+ones, as sequential execution would.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,11 @@ from ..operators import cleanup as CL
 from ..operators import cloning as CLN
 from ..operators import faces as FA
 from ..operators import jobs as J
+from ..operators import manifest as MF
 from ..operators import persons as PE
 from ..operators import selection as SEL
 from ..operators.util import union_all
+from ..operators.versions import WorkingCatalog, stored
 from ..session import cut_lineage
 from ..sources.catalog import faces as dedup_faces
 
@@ -31,268 +35,214 @@ COUNTERS = (
     "assets_synced", "assets_skipped_duplicate", "faces_synced", "persons_updated", "assets_cleaned",
     "faces_reassigned", "persons_cleaned", "album_assets_added", "stale_mappings_pruned",
 )
+PATHS = "source_path string, path string"
+MANIFEST_SCHEMA = "op string, source_path string, target_path string"
+QUARANTINE_SCHEMA = "asset_id string, target_user_id string, job_order int, job_name string, reason string"
+DROPPED_SCHEMA = "file_id string, replica_id string, path string, reason string"
 
 
-def _append(cat: dict, table: str, rows: DataFrame) -> None:
-    cols = []
-    for f in cat[table].schema.fields:
-        cols.append((F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name))
-    cat[table] = cat[table].unionByName(rows.select(*cols))
-
-
-def _update_column(cat: dict, table: str, key: str, col: str, updates: DataFrame) -> None:
-    """Set ``col`` from ``updates`` (key, value) on matching rows."""
-    dtype = cat[table].schema[col].dataType
-    u = updates.select(F.col(key).alias("__k"), F.col("value").alias("__v"), F.lit(True).alias("__hit")).dropDuplicates(["__k"])
-    j = cat[table].join(u, F.col(key) == F.col("__k"), "left")
-    cat[table] = j.withColumn(col, F.when(F.col("__hit").isNotNull(), F.col("__v").cast(dtype)).otherwise(F.col(col))) \
-        .select(*cat[table].columns)
-
-
-def _count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias("value"))
-
+def _use_mirrors(cat: WorkingCatalog, decisions: DataFrame, created: DataFrame, used: DataFrame) -> DataFrame:
+    """Write the mirrors of ``created`` that ``used`` (column id) names and the mappings they need, and repoint adopted mappings.
 
-def apply_faces(cat: dict, new_faces: DataFrame, decisions: DataFrame, created: DataFrame, now) -> dict:
-    """Write copied faces, their vectors, created mirrors with their mappings, adoptions and cover repairs."""
-    new_faces = cut_lineage(new_faces.withColumn("updatedAt", F.lit(now).cast("timestamp")))
-    created_needed = cut_lineage(created.join(
-        new_faces.select(F.col("personId").alias("id")).distinct(), "id", "left_semi"))
-    covers = cut_lineage(FA.repair_cover_faces(cat, new_faces, created_needed))
-    embeddings = FA.copy_face_embeddings(cat, new_faces)
-    adopted = decisions.filter(F.col("action") == "adopted").select(
+    Returns (source_path, path) of the thumbnails that the new mirrors take over.
+    """
+    needed, n = stored(created.join(used.distinct(), "id", "left_semi"))
+    links = cat["person_link"]
+    adopted = decisions.filter("action = 'adopted'").select(
         F.col("canonical_id").alias("source_person_id"), "target_user_id", F.col("target_person_id").alias("survivor")).distinct()
-    _append(cat, "media_face", new_faces)
-    _append(cat, "face_search", embeddings)
-    _append(cat, "face_person", created_needed.join(cat["face_person"].select("id"), "id", "left_anti"))
-    pl = cat["person_link"].join(adopted, ["source_person_id", "target_user_id"], "left")
-    cat["person_link"] = pl.withColumn(
-        "target_person_id", F.coalesce(F.col("survivor"), F.col("target_person_id"))).select(*cat["person_link"].columns)
-    cat["person_link"] = PE.map_mirrors(cat, created_needed)
-    _update_column(cat, "face_person", "id", "faceAssetId",
-                   covers.select(F.col("person_id").alias("id"), F.col("new_face_id").alias("value")))
-    return {"faces": new_faces, "mirrors": created_needed, "covers": covers}
-
-
-def share_wave(cat: dict, jobs: DataFrame, now) -> dict:
+    repointed, m = stored(links.join(adopted, ["source_person_id", "target_user_id"]).withColumn("target_person_id", F.col("survivor")).select(*links.columns))
+    if m:
+        cat.write("person_link", repointed)
+        cat.write("adopted_link", repointed.select(F.col("id").alias("link_id")))
+    if n == 0:
+        return needed.sparkSession.createDataFrame([], PATHS)
+    new = cut_lineage(PE.mirror_links(cat, needed))
+    replaced = cat["person_link"].join(new.select("source_person_id", "target_user_id"), ["source_person_id", "target_user_id"], "left_semi")
+    cat.remove("person_link", replaced.select("id"))
+    cat.write("person_link", new)
+    thumbnails = MF.mirror_thumbnails(cat, needed)
+    cat.write("face_person", needed.join(cat["face_person"].select("id"), "id", "left_anti"))
+    return thumbnails
+
+
+def copy_faces(cat: WorkingCatalog, links: DataFrame, now) -> tuple[DataFrame, int, DataFrame]:
+    """Copy the faces that the replicas of ``links`` lack, with their people, vectors and covers.
+
+    Returns the copies, their number and the thumbnails to link.
+    """
+    faces = dedup_faces(cat)
+    decisions, created = PE.mirror_persons(cat, faces, pairs=PE.needed_person_pairs(cat, faces, links.select("source_asset_id", "target_user_id")))
+    new, n = stored(FA.copy_faces(cat, faces, links, decisions).withColumn("updatedAt", F.lit(now).cast("timestamp")))
+    if n == 0:
+        return new, 0, new.sparkSession.createDataFrame([], PATHS)
+    thumbnails = _use_mirrors(cat, decisions, created, new.select(F.col("personId").alias("id")))
+    covers = FA.repair_cover_faces(cat, new, created.limit(0))
+    cat.write("media_face", new)
+    cat.write("face_search", FA.copy_face_embeddings(cat, new))
+    people = cat["face_person"].join(covers.select(F.col("person_id").alias("id"), "new_face_id"), "id")
+    cat.write("face_person", people.withColumn("faceAssetId", F.col("new_face_id")))
+    return new, n, thumbnails
+
+
+def share_wave(cat: WorkingCatalog, jobs: DataFrame, now) -> dict:
     """Phase one for one wave of jobs: plan, clone with children, map, skip, then copy faces."""
-    start = dict(cat)
-    e = SEL.eligible_assets(cat, jobs)
-    plan = SEL.share_plan(cat, SEL.share_plan_parts(cat, SEL.unsynced_assets(cat, e)))
-    if plan.filter(F.col("outcome").isin("clone", "recovered", "duplicate", "checksum_conflict")).isEmpty():
-        return _nothing_to_write(cat, plan, now)
-    pairs = CLN.clone_pairs(plan).select("source_asset_id", F.col("replica_id").alias("id"))
-    clones = cut_lineage(CLN.clone_assets(cat, plan).join(pairs, "id"))
-    files, dropped = CLN.copy_asset_files(cat, clones)
-    files = cut_lineage(files)
-    exif = CLN.copy_exif(cat, clones)
-    status = CLN.stamp_job_status(cat, clones, now)
-    emb = CLN.copy_embeddings(cat, clones)
-    boxes, search = CLN.copy_ocr(cat, clones)
-    streams = CLN.copy_stream_metadata(cat, clones)
-    edits, flags = CLN.copy_edits(cat, clones)
-    mappings = cut_lineage(CLN.record_mappings(plan, now))
-    skips = CLN.skip_rows(plan, now)
-    merged_skips = CH.insert_if_absent(cat["skip_list"], skips, ["source_asset_id", "target_user_id"])
-    new_skips = cut_lineage(merged_skips.filter(F.col("inserted")).drop("inserted"))
-
-    for table, rows in (("media_exif", exif), ("media_job_status", status), ("smart_vector", emb),
-                        ("asset_ocr", boxes), ("ocr_search", search), ("asset_edit", edits),
-                        ("media_file", files.drop("source_path")), ("asset_link", mappings),
-                        ("skip_list", new_skips)):
-        _append(cat, table, rows)
-    for table, rows in streams.items():
-        _append(cat, table, rows)
-    flagged = clones.drop("source_asset_id").drop("isEdited").join(flags, "id")
-    _append(cat, "media_asset", flagged)
-    _settle_in_place(cat, start)
-
-    f = dedup_faces(cat)
-    links = mappings.select(F.col("id").alias("link_id"), "source_asset_id", "target_asset_id", "target_user_id")
-    need = PE.needed_person_pairs(cat, f, links.select("source_asset_id", "target_user_id"))
-    decisions, created = PE.mirror_persons(cat, f, pairs=need)
-    new_faces = FA.copy_faces(cat, f, links, decisions)
-    face_out = apply_faces(cat, new_faces, decisions, created, now)
-    return {
-        "plan": plan, "mappings": mappings, "files": files, "dropped_files": dropped, "skips": new_skips,
-        "faces": face_out["faces"], "mirrors": face_out["mirrors"],
-    }
-
-
-MANIFEST_SCHEMA = "op string, source_path string, target_path string"
-FACE_COPY_SCHEMA = (
-    "id string, assetId string, personId string, imageWidth int, imageHeight int, boundingBoxX1 int, "
-    "boundingBoxY1 int, boundingBoxX2 int, boundingBoxY2 int, sourceType string, isVisible boolean, "
-    "source_face_id string, link_id string"
-)
-MIRROR_SCHEMA = (
-    "id string, ownerId string, name string, thumbnailPath string, faceAssetId string, color string, "
-    "birthDate date, isHidden boolean, isFavorite boolean, source_person_id string"
-)
-
-
-def _nothing_to_write(cat: dict, plan: DataFrame, now) -> dict:
-    """Phase-one result of a wave whose plan writes nothing (only quarantined candidates, or none)."""
-    spark = plan.sparkSession
-    files = spark.createDataFrame([], "id string, assetId string, type string, path string, isEdited boolean, "
-                                      "isProgressive boolean, source_path string")
-    return {
-        "plan": plan, "mappings": CLN.record_mappings(plan, now).limit(0), "files": files, "dropped_files": None,
-        "skips": cat["skip_list"].limit(0), "faces": spark.createDataFrame([], FACE_COPY_SCHEMA),
-        "mirrors": spark.createDataFrame([], MIRROR_SCHEMA),
-    }
+    unsynced = SEL.unsynced_assets(cat, SEL.eligible_assets(cat, jobs))
+    plan = SEL.share_plan(cat, SEL.share_plan_parts(cat, unsynced))
+    outcomes = Counter({r.outcome: r["count"] for r in plan.groupBy("outcome").count().collect()})
+    out = {"plan": plan, "outcomes": outcomes, "faces": 0, "skips": 0, "links": [], "dropped": []}
+    if outcomes["duplicate"] + outcomes["checksum_conflict"]:
+        merged = CH.insert_if_absent(cat["skip_list"], CLN.skip_rows(plan, now), ["source_asset_id", "target_user_id"])
+        out["skips"] = cat.write("skip_list", merged.filter("inserted").drop("inserted"))
+    if outcomes["clone"]:
+        clones = cut_lineage(CLN.clones_with_sources(cat, plan))
+        files, dropped = CLN.copy_asset_files(cat, clones)
+        files = cut_lineage(files)
+        boxes, search = CLN.copy_ocr(cat, clones)
+        edits, flags = CLN.copy_edits(cat, clones)
+        children = {
+            "media_exif": CLN.copy_exif(cat, clones), "media_job_status": CLN.stamp_job_status(cat, clones, now),
+            "smart_vector": CLN.copy_embeddings(cat, clones), "asset_ocr": boxes, "ocr_search": search, "asset_edit": edits,
+            "media_file": files, "media_asset": clones.drop("isEdited").join(flags, "id"), **CLN.copy_stream_metadata(cat, clones),
+        }
+        for table, rows in children.items():
+            cat.write(table, rows)
+        out["links"].append(files.select("source_path", "path"))
+        out["dropped"].append(cut_lineage(dropped))
+    if outcomes["clone"] + outcomes["recovered"]:
+        mappings = cut_lineage(CLN.record_mappings(plan, now))
+        cat.write("asset_link", mappings)
+        links = mappings.select(F.col("id").alias("link_id"), "source_asset_id", "target_asset_id", "target_user_id")
+        _, out["faces"], thumbnails = copy_faces(cat, links, now)
+        out["links"].append(thumbnails)
+    return out
 
 
-def share_phase(cat: dict, jobs: DataFrame, now) -> dict:
+def share_phase(cat: WorkingCatalog, jobs: DataFrame, now) -> list[dict]:
     """Phase one over all waves, in order."""
     waves = J.job_waves(jobs).select(F.col("job_name").alias("name"), "job_order", "wave")
-    wave_ids = [r["wave"] for r in waves.select("wave").distinct().orderBy("wave").collect()]
-    jw = cut_lineage(jobs.join(waves, ["name", "job_order"]))
-    parts = []
-    for w in wave_ids:
-        before = dict(cat)
-        parts.append(share_wave(cat, jw.filter(F.col("wave") == w).drop("wave"), now))
-        _settle_in_place(cat, before)
-    out = {}
-    for k in ("plan", "mappings", "files", "skips", "faces", "mirrors"):
-        frames = [p[k] for p in parts]
-        out[k] = cut_lineage(union_all(frames)) if frames else None
-    return out
-
-
-def album_phase(cat: dict, jobs: DataFrame, plan: DataFrame | None, now) -> DataFrame:
-    added = AL.album_backfill(cat, jobs, cat["album_asset"])
-    if plan is not None:
-        added = AL.album_add_new(plan, cat["album_asset"]).unionByName(added).distinct()
-    added = cut_lineage(added)
-    _append(cat, "album_asset", added)
-    touched = AL.touch_albums(added, now)
-    _update_column(cat, "album", "id", "updatedAt", touched.select(F.col("albumId").alias("id"), F.col("updatedAt").alias("value")))
-    return added
-
-
-def face_phase(cat: dict, now) -> DataFrame:
-    """Phase two: copy faces edited since each mapping's watermark, then advance watermarks."""
-    f = dedup_faces(cat)
-    changed = cut_lineage(FA.changed_face_pairs(cat, f))
-    need = PE.needed_person_pairs(cat, f, changed.select("source_asset_id", "target_user_id"))
-    decisions, created = PE.mirror_persons(cat, f, pairs=need)
-    result, added = FA.face_refresh(cat, f, now, decisions, changed)
-    result = cut_lineage(result)
-    face_out = apply_faces(cat, added, decisions, created, now)
-    advanced = result.filter(F.col("faces_added") > 0).select(F.col("link_id").alias("id"), F.col("synced_at").alias("value"))
-    _update_column(cat, "asset_link", "id", "synced_at", advanced)
-    return face_out["faces"]
-
-
-def person_phase(cat: dict) -> DataFrame:
+    jobs = cut_lineage(jobs.join(waves, ["name", "job_order"]))
+    numbers = sorted(r.wave for r in jobs.select("wave").distinct().collect())
+    return [share_wave(cat, jobs.filter(F.col("wave") == n).drop("wave"), now) for n in numbers]
+
+
+def album_phase(cat: WorkingCatalog, jobs: DataFrame, plans: list[DataFrame], now) -> int:
+    """Add new and missing replicas to their jobs' albums; returns how many."""
+    parts = [AL.album_backfill(cat, jobs, cat["album_asset"]), *[AL.album_add_new(p, cat["album_asset"]) for p in plans]]
+    added, n = stored(union_all(parts).distinct())
+    if n:
+        cat.write("album_asset", added)
+        touched = AL.touch_albums(added, now).select(F.col("albumId").alias("id"), "updatedAt")
+        cat.write("album", cat["album"].drop("updatedAt").join(touched, "id"))
+    return n
+
+
+def face_phase(cat: WorkingCatalog, now) -> tuple[int, DataFrame]:
+    """Phase two: copy faces edited since each mapping's watermark, then advance the watermarks of those that gained one."""
+    changed, n = stored(FA.changed_face_pairs(cat, dedup_faces(cat)).select("link_id", "source_asset_id", "target_asset_id", "target_user_id"))
+    if n == 0:
+        return 0, changed.sparkSession.createDataFrame([], PATHS)
+    faces, n, thumbnails = copy_faces(cat, changed, now)
+    if n:
+        rows = cat["asset_link"].join(faces.select(F.col("link_id").alias("id")).distinct(), "id", "left_semi")
+        cat.write("asset_link", rows.withColumn("synced_at", F.lit(now).cast("timestamp")))
+    return n, thumbnails
+
+
+def person_phase(cat: WorkingCatalog) -> tuple[int, DataFrame]:
     """Phase three: names, hidden flags and missing thumbnails, one hop."""
-    ch = cut_lineage(PE.person_metadata_changes(cat))
-    updates = {
-        "name": ch.filter(F.col("field") == "name").select(F.col("person_id").alias("id"), F.col("new_value").alias("value")),
-        "isHidden": ch.filter(F.col("field") == "isHidden").select(
-            F.col("person_id").alias("id"), F.col("new_value").cast("boolean").alias("value")),
-        "thumbnailPath": ch.filter(F.col("field") == "thumbnailPath").select(
-            F.col("person_id").alias("id"), F.col("new_value").alias("value")),
-    }
-    cat["face_person"] = CH.update_if_changed(cat["face_person"], updates, "id").drop("updated")
-    return ch
-
-
-def deletion_phase(cat: dict) -> dict:
+    changes, n = stored(PE.person_metadata_changes(cat))
+    thumbnails = cut_lineage(PE.backfill_person_thumbnails(cat).select("source_path", F.col("new_path").alias("path")))
+    if n:
+        new = changes.groupBy(F.col("person_id").alias("id")).agg(*[
+            F.max(F.when(F.col("field") == c, F.struct("new_value"))).alias(f"new_{c}") for c in ("name", "isHidden", "thumbnailPath")])
+        rows = cat["face_person"].join(new, "id")
+        for c in ("name", "isHidden", "thumbnailPath"):
+            rows = rows.withColumn(c, F.when(F.col(f"new_{c}").isNull(), F.col(c)).otherwise(F.col(f"new_{c}.new_value").cast(rows.schema[c].dataType)))
+        cat.write("face_person", rows)
+    return n, thumbnails
+
+
+def deletion_phase(cat: WorkingCatalog) -> tuple[dict[str, int], DataFrame, DataFrame]:
     """Phase four: stale mappings, deleted sources with their cascade, face reassignment, orphan mirrors.
 
-    Each step runs on the previous step's result.  Returns the counters and the
-    unlink manifest; ``cat`` is updated in place.
+    Each step runs on the previous step's result.  Returns the counters, the paths
+    of files that lost their row, and the thumbnails to link.
     """
-    stale = cut_lineage(CL.prune_stale_mappings(cat))
-    cat.update(CL.remove_links(cat, stale))
-    gone = cut_lineage(CL.deleted_source_replicas(cat))
-    cascade = cut_lineage(CL.cascade_delete_assets(cat, gone.select(F.col("target_asset_id").alias("id"))))
-    cat.update(CL.apply_cascade(cat, cascade))
-    f = dedup_faces(cat)
-    matches = cut_lineage(PE.face_box_matches(cat, f))
-    decisions, created = PE.mirror_persons(cat, f, matches)
-    reassigned = cut_lineage(FA.reassign_faces(cat, f, decisions, matches))
-    needed = cut_lineage(created.join(reassigned.select(F.col("new_person_id").alias("id")).distinct(), "id", "left_semi"))
-    adoptions = cut_lineage(PE.adopt_surviving_persons(cat, matches))
-    cat.update(CL.apply_face_persons(cat, reassigned, needed))
-    cat["person_link"] = PE.apply_adoptions(cat["person_link"], adoptions)
-    cat["person_link"] = cut_lineage(PE.map_mirrors(cat, needed))
-    orphans = cut_lineage(CL.delete_orphan_persons(cat))
-    pruned = cut_lineage(CL.prune_person_mappings(cat, orphans))
-    thumbs = CL.unused_thumbnails(cat, orphans)
-    cat.update(CL.apply_orphan_cleanup(cat, orphans, pruned))
-    counters = union_all([
-        _count(stale).select(F.lit("stale_mappings_pruned").alias("counter"), "value"),
-        _count(cascade.filter(F.col("table_name") == "media_asset")).select(F.lit("assets_cleaned").alias("counter"), "value"),
-        _count(reassigned).select(F.lit("faces_reassigned").alias("counter"), "value"),
-        _count(orphans).select(F.lit("persons_cleaned").alias("counter"), "value"),
-    ])
-    unlinks = cascade.filter(F.col("action") == "unlink").unionByName(thumbs)
-    return {"counters": counters, "unlinks": unlinks}
+    stale = cat.remove("asset_link", CL.prune_stale_mappings(cat).select("link_id"))
+    before = dict(cat)
+    gone, n = stored(CL.deleted_source_replicas(cat).select(F.col("target_asset_id").alias("id")))
+    if n:
+        n = CL.carry_out(cat, cut_lineage(CL.cascade(cat, "media_asset", gone)))["media_asset"]
+    faces = dedup_faces(cat)
+    matches = PE.face_box_matches(cat, faces)
+    decisions, created = PE.mirror_persons(cat, faces, matches)
+    reassigned, moved = stored(FA.reassign_faces(cat, faces, decisions, matches))
+    thumbnails = gone.sparkSession.createDataFrame([], PATHS)
+    if moved:
+        thumbnails = _use_mirrors(cat, decisions, created, reassigned.select(F.col("new_person_id").alias("id")))
+        rows = faces.join(reassigned.select(F.col("target_face_id").alias("id"), "new_person_id"), "id")
+        cat.write("media_face", rows.withColumn("personId", F.col("new_person_id")))
+    orphans, cleaned = stored(CL.delete_orphan_persons(cat).select(F.col("person_id").alias("id")))
+    if cleaned:
+        CL.carry_out(cat, cut_lineage(CL.cascade(cat, "face_person", orphans)))
+    pruned = cut_lineage(CL.prune_person_mappings(cat, orphans.withColumnRenamed("id", "person_id")).select("link_id"))
+    if cat.remove("person_link", pruned):
+        cat.remove("adopted_link", cat["adopted_link"].join(pruned, "link_id", "left_semi"))
+    counters = {"stale_mappings_pruned": stale, "assets_cleaned": n, "faces_reassigned": moved, "persons_cleaned": cleaned}
+    return counters, MF.paths_of(before, gone, orphans), thumbnails
+
+
+def _frame(spark: SparkSession, values: dict[str, int]) -> DataFrame:
+    return spark.createDataFrame(list(values.items()), "counter string, value bigint")
 
 
 def sync_cycle(spark: SparkSession, catalog: dict, now, drift: DataFrame | None = None) -> dict:
-    """Run one full cycle on ``catalog``; returns the new catalog, counters and file manifest.
+    """Run one full cycle on ``catalog``.
+
+    Returns catalog (the new tables), changes (for each changed table, what turns the old one into the
+    new one), stats (the nine counters), skips (new skip rows), manifest (files to link and unlink), quarantine (assets
+    that could not be shared) and dropped_files (derived files left out), both with a reason.
 
     The tables and jobs are validated first; ``drift`` is the ``schema_drift`` of the stored tables.
     If the cycle may not run, ``ran`` is False, the catalog stays as it is, and the counters
     are the violations that each check found.
     """
-    cat = dict(catalog)
+    cat = WorkingCatalog(catalog)
     checks = cut_lineage(CK.startup_validation(CK.catalog_drift(spark, cat) if drift is None else drift, CK.job_checks(cat)))
+    out = {"quarantine": spark.createDataFrame([], QUARANTINE_SCHEMA), "dropped_files": spark.createDataFrame([], DROPPED_SCHEMA)}
     if not checks.first()["may_run"]:
-        return {"catalog": cat, "ran": False, "skips": None, "manifest": spark.createDataFrame([], MANIFEST_SCHEMA),
-                "stats": checks.select(F.col("check_name").alias("counter"), F.col("violations").alias("value"))}
+        return out | {"catalog": dict(catalog), "changes": {}, "ran": False, "skips": 0, "manifest": spark.createDataFrame([], MANIFEST_SCHEMA),
+                      "stats": checks.select(F.col("check_name").alias("counter"), F.col("violations").alias("value"))}
     jobs = cut_lineage(J.runnable_jobs(cat["share_job"], cat["account"]))
-    before = dict(cat)
-    p1 = share_phase(cat, jobs, now)
-    _settle_in_place(cat, before)
-    before = dict(cat)
-    added = album_phase(cat, jobs, p1["plan"], now)
-    faces2 = face_phase(cat, now)
-    _settle_in_place(cat, before)
-    before = dict(cat)
-    persons = person_phase(cat)
-    _settle_in_place(cat, before)
-    before = dict(cat)
-    p4 = deletion_phase(cat)
-    _settle_in_place(cat, before)
-    plan = p1["plan"]
-    parts = [
-        _count(plan.filter(F.col("outcome").isin("clone", "recovered"))).select(F.lit("assets_synced").alias("counter"), "value"),
-        _count(plan.filter(F.col("outcome") == "duplicate")).select(F.lit("assets_skipped_duplicate").alias("counter"), "value"),
-        _count(p1["faces"].unionByName(faces2)).select(F.lit("faces_synced").alias("counter"), "value"),
-        _count(persons).select(F.lit("persons_updated").alias("counter"), "value"),
-        _count(added).select(F.lit("album_assets_added").alias("counter"), "value"),
-        p4["counters"],
-    ]
-    stats = cut_lineage(union_all(parts))
-    links = CLN.link_manifest(p1["files"])
-    unlinks = p4["unlinks"].select(F.lit("unlink").alias("op"), F.lit(None).cast("string").alias("source_path"),
-                                   F.col("row_key").alias("target_path"))
-    manifest = cut_lineage(links.unionByName(PE.thumbnail_links(catalog, cat)).unionByName(unlinks).distinct())
-    return {"catalog": cat, "ran": True, "stats": stats, "manifest": manifest, "skips": p1["skips"]}
+    waves = share_phase(cat, jobs, now)
+    outcomes = sum((w["outcomes"] for w in waves), Counter())
+    added = album_phase(cat, jobs, [w["plan"] for w in waves], now)
+    refreshed, new_thumbnails = face_phase(cat, now)
+    persons, backfilled = person_phase(cat)
+    cleanup, unlinked, late_thumbnails = deletion_phase(cat)
+    counters = dict.fromkeys(COUNTERS, 0) | cleanup | {
+        "assets_synced": outcomes["clone"] + outcomes["recovered"], "assets_skipped_duplicate": outcomes["duplicate"],
+        "faces_synced": refreshed + sum(w["faces"] for w in waves), "persons_updated": persons, "album_assets_added": added}
+    links = union_all([new_thumbnails, backfilled, late_thumbnails, *[f for w in waves for f in w["links"]]])
+    manifest = MF.settle_file_ops(links, unlinked, MF.paths_in_use(cat)).withColumnRenamed("path", "target_path")
+    held = ("path_escape", "target_already_mapped")
+    for w in waves:
+        out["quarantine"] = out["quarantine"].unionByName(w["plan"].filter(F.col("outcome").isin(*held)).select(
+            "asset_id", "target_user_id", "job_order", "job_name", F.col("outcome").alias("reason")))
+        for dropped in w["dropped"]:
+            out["dropped_files"] = out["dropped_files"].unionByName(dropped.select("file_id", "replica_id", "path", "reason"))
+    return out | {"catalog": dict(cat), "changes": cat.changes(), "ran": True, "skips": sum(w["skips"] for w in waves),
+                  "manifest": cut_lineage(manifest), "stats": _frame(spark, counters)}
 
 
 def settle(cat: dict, before: dict | None = None) -> dict:
-    """Materialise the tables of a catalog that changed since ``before`` (all when not given).
-
-    Tables a phase did not touch keep their frame, so only changed tables are rewritten.
-    """
+    """Materialise the tables of a catalog that changed since ``before`` (all when not given)."""
     return {k: (v if before is not None and before.get(k) is v else cut_lineage(v)) for k, v in cat.items()}
 
 
-def _settle_in_place(cat: dict, before: dict) -> None:
-    cat.update(settle(cat, before))
-
-
 def cycle_changes(result: dict) -> int:
     """Total of the counters plus new skip rows: zero means the cycle changed nothing."""
-    total = result["stats"].agg(F.sum("value").alias("t")).first()["t"] or 0
-    skips = result["skips"].count() if result["skips"] is not None else 0
-    return int(total) + int(skips)
+    return int(result["stats"].agg(F.sum("value")).first()[0] or 0) + result["skips"]
 
 
 def _fingerprint(cat: dict) -> tuple:
@@ -311,7 +261,7 @@ def run_until_converged(spark: SparkSession, catalog: dict, now) -> tuple[dict,
         result = sync_cycle(spark, cat, now)
         if not result["ran"]:
             return cat, len(seen), False
-        cat = settle(result["catalog"])
+        cat = settle(result["catalog"], cat)
         if cycle_changes(result) == 0:
             return cat, len(seen) + 1, True
         state = _fingerprint(cat)

@@ -18,6 +18,7 @@ from .operators import changes as CH
 from .operators import checks as CK
 from .operators import cleanup as CL
 from .operators import cloning as CLN
+from .operators import coverage as CO
 from .operators import faces as FA
 from .operators import persons as PE
 from .operators import reports as RP
@@ -133,14 +134,8 @@ def _plan(cat: dict) -> DataFrame:
     return SEL.share_plan(cat)
 
 
-def _clones(cat: dict, plan: DataFrame | None = None) -> DataFrame:
-    return _clones_with_source(cat, _plan(cat) if plan is None else plan)
-
-
-def _clones_with_source(cat: dict, plan: DataFrame) -> DataFrame:
-    """Clone rows plus the source asset id, for joining children."""
-    pairs = CLN.clone_pairs(plan).select("source_asset_id", F.col("replica_id").alias("id"))
-    return CLN.clone_assets(cat, plan).join(pairs, "id")
+def _clones(cat: dict) -> DataFrame:
+    return CLN.clones_with_sources(cat, _plan(cat))
 
 
 def derive_replica_ids(spark: SparkSession, location: str) -> DataFrame:
@@ -519,12 +514,54 @@ def cycle_stats(spark: SparkSession, location: str) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNTERS])
 
 
+def cycle_change_set(spark: SparkSession, location: str) -> DataFrame:
+    """Every row that one cycle inserts, updates or deletes, with the names of the columns it changes."""
+    from .operators.util import union_all
+    from .plans.cycle import sync_cycle as run
+
+    changes = run(spark, _cat(spark, location), REPORT_NOW)["changes"]
+    parts = [df.select(F.lit(table).alias("table_name"), "row_key", "operation", "changed") for table, df in sorted(changes.items())]
+    return union_all(parts) if parts else spark.createDataFrame([], "table_name string, row_key string, operation string, changed array<string>")
+
+
+def cycle_file_manifest(spark: SparkSession, location: str) -> DataFrame:
+    """Every file that a cycle on the catalog as it stands would link or remove."""
+    from .operators import manifest as MF
+
+    cat = _cat(spark, location)
+    files, _ = CLN.copy_asset_files(cat, _clones(cat))
+    thumbs = PE.backfill_person_thumbnails(cat).select("source_path", F.col("new_path").alias("path"))
+    mirrors = MF.mirror_thumbnails(cat, PE.mirror_persons(cat, _faces(cat))[1])
+    assets = cut_lineage(CL.deleted_source_replicas(cat).select(F.col("target_asset_id").alias("id")).distinct())
+    persons = cut_lineage(CL.delete_orphan_persons(cat).select(F.col("person_id").alias("id")))
+    return MF.settle_file_ops(files.select("source_path", "path").union(thumbs).union(mirrors), MF.paths_of(cat, assets, persons),
+                              MF.paths_in_use(cat, assets, persons))
+
+
+def uncovered_replicas(spark: SparkSession, location: str) -> DataFrame:
+    """Replicas that no current share job explains."""
+    return CO.uncovered_replicas(_cat(spark, location))
+
+
+def share_problem_report(spark: SparkSession, location: str) -> DataFrame:
+    """Assets and derived files that a cycle can't share, with the reason."""
+    cat = _cat(spark, location)
+    return CO.share_problems(cat, _plan(cat))
+
+
+def purge_resync_preview(spark: SparkSession, location: str, email_prefix: str = PURGE_EMAIL_PREFIX) -> DataFrame:
+    """Which of a tenant's replicas the next cycle would bring back after a purge."""
+    cat = _cat(spark, location)
+    return CO.purge_preview(cat, AU.tenant_ids(cat["account"], email_prefix))
+
+
 def deletion_cleanup(spark: SparkSession, location: str) -> DataFrame:
     """Phase four alone: one count per cleanup step."""
+    from .operators.versions import WorkingCatalog
     from .plans.cycle import deletion_phase
 
-    cat = _cat(spark, location)
-    return deletion_phase(cat)["counters"]
+    counters, _, _ = deletion_phase(WorkingCatalog(_cat(spark, location)))
+    return spark.createDataFrame(list(counters.items()), "counter string, value bigint")
 
 
 def cycle_convergence(spark: SparkSession, location: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sharesync.contract import OPTIONAL_SCHEMAS, SCHEMAS
 from sharesync.operators.audit import apply_duplicate_removal, apply_removal, purge_tenant, remove_synced_duplicates, reset_replicas
 from sharesync.operators.persons import apply_adoptions, map_mirrors
-from sharesync.plans.cycle import settle, sync_cycle
+from sharesync.operators.versions import WorkingCatalog, apply_changes
+from sharesync.plans.cycle import COUNTERS, cycle_changes, deletion_phase, settle, sync_cycle
 
 OWNER, FRIEND, LIBRARY = (f"00000000-0000-4000-8000-00000000000{i}" for i in range(1, 4))
 VIDEO, PERSON = "aaaaaaaa-0000-4000-8000-000000000001", "bbbbbbbb-0000-4000-8000-000000000001"
@@ -82,6 +83,38 @@ def test_a_replica_gets_every_dependent_row(shared):
     }
 
 
+def test_changes_lead_from_the_old_catalog_to_the_new_one(shared):
+    before, result = shared
+    for table, changes in result["changes"].items():
+        assert {r.operation for r in changes.collect()} == {"insert"}, table
+        got = apply_changes(table, before[table], changes)
+        assert sorted(map(str, got.collect())) == sorted(map(str, result["catalog"][table].select(*got.columns).collect())), table
+
+
+def test_a_second_cycle_changes_nothing(spark, shared):
+    result = sync_cycle(spark, shared[1]["catalog"], NOW)
+    assert {r.counter: r.value for r in result["stats"].collect()} == dict.fromkeys(COUNTERS, 0)
+    assert result["changes"] == {} and result["manifest"].count() == 0 and cycle_changes(result) == 0
+
+
+def test_a_person_of_the_tenants_own_survives_the_one_it_stands_in_for(spark, shared):
+    cat = dict(shared[1]["catalog"])
+    mirror = cat["face_person"].filter(F.col("ownerId") == FRIEND).first().id
+    # The tenant merges the mirror into a person of its own, and the source gains a face.
+    cat["face_person"] = cat["face_person"].withColumn("id", F.when(F.col("id") == mirror, "own-person").otherwise(F.col("id")))
+    cat["media_face"] = cat["media_face"].withColumn("personId", F.when(F.col("personId") == mirror, "own-person").otherwise(F.col("personId")))
+    extra = cat["media_face"].filter(F.col("id") == "face-1").withColumn("id", F.lit("face-2")).withColumn("boundingBoxX1", F.lit(5))
+    cat["media_face"] = cat["media_face"].unionByName(extra.withColumn("updatedAt", F.lit(datetime(2027, 1, 2))))
+    cat = settle(sync_cycle(spark, cat, datetime(2027, 1, 3))["catalog"])
+    assert [r.target_person_id for r in cat["person_link"].collect()] == ["own-person"] and cat["adopted_link"].count() == 1
+    # Then the source's person goes, and all faces.
+    cat["face_person"] = cat["face_person"].filter(F.col("id") != PERSON)
+    cat["media_face"] = cat["media_face"].filter(F.col("assetId") != VIDEO).withColumn("deletedAt", F.lit(NOW))
+    counters, _, _ = deletion_phase(after := WorkingCatalog(cat))
+    assert counters["persons_cleaned"] == 0 and [r.id for r in after["face_person"].collect()] == ["own-person"]
+    assert after["person_link"].count() == after["adopted_link"].count() == 0
+
+
 def test_a_purged_tenant_gets_the_same_replicas_again(spark, shared):
     before, result = shared
     cat = result["catalog"]
