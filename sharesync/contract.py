@@ -167,6 +167,8 @@ OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
     "album": _schema(("id", S), ("updatedAt", TS), ("deletedAt", TS)),
     # Person mappings that point at a person of the tenant's own, not at a mirror made for it.
     "adopted_link": _schema(("link_id", S)),
+    # The last event of a change feed that was applied to a row, so that older ones arriving later are known as such.
+    "feed_position": _schema(("table_name", S), ("row_key", S), ("sequence", L)),
 }
 
 # Stream metadata tables copied for videos, keyed by asset.
@@ -182,6 +184,7 @@ ROW_KEYS: dict[str, tuple[str, ...]] = {
     "asset_edit": ("assetId", "sequence"),
     "album_asset": ("albumId", "assetId"),
     "adopted_link": ("link_id",),
+    "feed_position": ("table_name", "row_key"),
 }
 
 # What happens to rows of a table when the row that a column of theirs names is deleted:

@@ -7,6 +7,9 @@ leaves the stored tables alone; the next version is written once, when it ends.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -66,11 +69,20 @@ class WorkingCatalog(dict):
 
         Columns that ``rows`` lacks are null.
         """
-        columns = [(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in self[table].schema]
-        rows, n = stored(rows.select(*columns).dropDuplicates(list(ROW_KEYS[table])))
-        if n:
-            self._touch(table, rows.select(row_key(table).alias("__key")), rows)
-        return n
+        return self.write_all({table: rows})[table]
+
+    def write_all(self, tables: dict[str, DataFrame]) -> dict[str, int]:
+        """``write`` for several tables, whose jobs run side by side."""
+        jobs = {}
+        with ThreadPoolExecutor(len(tables)) as pool:
+            for table, rows in tables.items():
+                columns = [(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in self[table].schema]
+                jobs[table] = pool.submit(copy_context().run, stored, rows.select(*columns))
+        for table, job in jobs.items():
+            rows, n = job.result()
+            if n:
+                self._touch(table, rows.select(row_key(table).alias("__key")), rows)
+        return {table: job.result()[1] for table, job in jobs.items()}
 
     def remove(self, table: str, keys: DataFrame) -> int:
         """Delete the rows whose key is in the only column of ``keys``; returns how many keys there are."""

@@ -77,10 +77,9 @@ def copy_faces(cat: WorkingCatalog, links: DataFrame, now) -> tuple[DataFrame, i
         return new, 0, new.sparkSession.createDataFrame([], PATHS)
     thumbnails = _use_mirrors(cat, decisions, created, new.select(F.col("personId").alias("id")))
     covers = FA.repair_cover_faces(cat, new, created.limit(0))
-    cat.write("media_face", new)
-    cat.write("face_search", FA.copy_face_embeddings(cat, new))
     people = cat["face_person"].join(covers.select(F.col("person_id").alias("id"), "new_face_id"), "id")
-    cat.write("face_person", people.withColumn("faceAssetId", F.col("new_face_id")))
+    cat.write_all({"media_face": new, "face_search": FA.copy_face_embeddings(cat, new),
+                   "face_person": people.withColumn("faceAssetId", F.col("new_face_id"))})
     return new, n, thumbnails
 
 
@@ -104,8 +103,7 @@ def share_wave(cat: WorkingCatalog, jobs: DataFrame, now) -> dict:
             "smart_vector": CLN.copy_embeddings(cat, clones), "asset_ocr": boxes, "ocr_search": search, "asset_edit": edits,
             "media_file": files, "media_asset": clones.drop("isEdited").join(flags, "id"), **CLN.copy_stream_metadata(cat, clones),
         }
-        for table, rows in children.items():
-            cat.write(table, rows)
+        cat.write_all(children)
         out["links"].append(files.select("source_path", "path"))
         out["dropped"].append(cut_lineage(dropped))
     if outcomes["clone"] + outcomes["recovered"]:

@@ -8,6 +8,8 @@ batch overwrites its own unfinished version.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
 from .catalog import Catalog, read_catalog
@@ -49,8 +51,8 @@ def write_snapshot(catalog: Catalog, root: str, version: int) -> str:
     """Write all tables of ``catalog`` as version ``version`` and commit it last."""
     spark = next(iter(catalog.values())).sparkSession
     path = version_path(root, version)
-    for name, df in catalog.items():
-        df.write.mode("overwrite").parquet(f"{path}/{name}.parquet")
+    with ThreadPoolExecutor(8) as pool:  # many tables are small
+        list(pool.map(lambda table: table[1].write.mode("overwrite").parquet(f"{path}/{table[0]}.parquet"), catalog.items()))
     spark.createDataFrame([(version,)], "version int").write.mode("overwrite").json(f"{path}/{MARKER}")
     return path
 

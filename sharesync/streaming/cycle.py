@@ -13,6 +13,7 @@ them are published.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -50,18 +51,21 @@ def arrival_time(spark: SparkSession, root: str, batch_id: int) -> datetime:
     return row["arrived"]
 
 
-def run_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, media_root: str | None = None) -> bool:
+def run_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, media_root: str | None = None,
+              merge: Callable[[dict, DataFrame], dict] = upsert_assets) -> bool:
     """Process one micro-batch; returns False when its version was already committed (a replay).
 
-    Files are linked under ``media_root``, if it is given. A batch whose cycle validation
-    refuses still adds its asset rows.
+    ``merge`` adds the batch to the catalog. Files are linked under ``media_root``, if it is given. A batch whose cycle
+    validation refuses still adds its rows.
     """
     version = batch_id + 1
     if version in committed_versions(spark, root):
         return False
     base = read_snapshot(spark, root, max(v for v in committed_versions(spark, root) if v < version))
     with temporary_stages(spark):
-        result = sync_cycle(spark, upsert_assets(base, batch), arrival_time(spark, root, batch_id))
+        result = sync_cycle(spark, merge(base, batch), arrival_time(spark, root, batch_id))
+        for name in ("quarantine", "dropped_files"):
+            result[name].write.mode("overwrite").parquet(f"{root}/_{name}/batch={batch_id}")
         result["manifest"].write.mode("overwrite").parquet(f"{root}/_files/batch={batch_id}")
         if media_root is not None:
             links = result["manifest"].filter(F.col("op") == "link")
