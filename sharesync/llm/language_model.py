@@ -1,9 +1,12 @@
-"""Score texts with smoothed n-grams of one to three words.
+"""Score texts with a weighted backoff automaton of smoothed n-grams of one to three words.
 
 Every n-gram that the training texts hold twice counts, so the model grows with the
 corpus and has no room on any one machine. It stays a table, keyed by hashes of
 n-grams. A chunk of documents travels as the list of its distinct n-grams, fetches
-their counts in a join, and is scored as a whole from what comes back.
+their counts in a join, and makes of what comes back the part of the automaton that
+its texts can reach. States are histories of up to two words. Each has an arc for
+every word that was seen after it and a failure arc to the next shorter history.
+One traversal from left to right carries the state and adds up the weights.
 
 The chance of a word is interpolated: what its history's counts give up by the
 discount is shared out by the next shorter history, down to single words.
@@ -112,6 +115,47 @@ def train(index: DataFrame) -> DataFrame:
     return counts.join(after, "gram", "left").select("gram", "history", "n", (F.coalesce("after", F.lit(0.0)) / F.col("n")).alias("after"))
 
 
+class BackoffAutomaton:
+    """The states and arcs that some texts can reach.
+
+    ``codes`` are their tokens and ``at`` the kept n-gram of one, two and three words that ends at each token, or
+    ``len(after)`` if none does. ``chance`` holds the probability of the token by each of them, ``after`` the share of an
+    n-gram's uses that kept ones after it hold. State 0 is the empty history; n-gram i is state i + 1.
+    """
+
+    def __init__(self, codes: np.ndarray, at: list[np.ndarray], chance: list[np.ndarray], after: np.ndarray):
+        none, self.width = len(after), int(codes.max(initial=0)) + 1
+        self.failing = np.r_[0.0, np.log10(1 - after)].tolist()
+        shorter = np.zeros(none + 1, np.int64)
+        pairs = np.flatnonzero(at[1] < none)
+        shorter[at[1][pairs] + 1] = at[0][pairs] + 1
+        self.shorter, keys, weights, targets = shorter.tolist(), [], [], []
+        for order in range(3):
+            # Words that training texts don't hold have an arc, too: from the empty history back to it.
+            seen = np.flatnonzero(at[order] < none) if order else np.arange(len(codes))
+            source = at[order - 1][seen - 1] + 1 if order else np.zeros(len(seen), np.int64)
+            key, first = np.unique(source * self.width + codes[seen], return_index=True)
+            place = seen[first]
+            end = at[min(order, 1)][place]
+            keys.append(key)
+            weights.append(np.log10(chance[order][place]))
+            targets.append(np.where(end < none, end + 1, 0))
+        self.arcs = dict(zip(np.concatenate(keys).tolist(), range(sum(map(len, keys))), strict=True))
+        self.weights, self.targets = np.concatenate(weights).tolist(), np.concatenate(targets).tolist()
+
+    def traverse(self, tokens: np.ndarray) -> float:
+        """The log10 probability of a text."""
+        arcs, width, weights, targets, failing, shorter = self.arcs, self.width, self.weights, self.targets, self.failing, self.shorter
+        state, total = 0, 0.0
+        for token in tokens.tolist():
+            while (arc := arcs.get(state * width + token)) is None:
+                total += failing[state]
+                state = shorter[state]
+            total += weights[arc]
+            state = targets[arc]
+        return total
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Learn from the ``docs`` (doc_id, text, held_out) that are not held out, and score all of them.
 
@@ -137,7 +181,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
         out = pa.ipc.open_stream(own["documents"]).read_all()
         sizes = out["n_tokens"].to_numpy()
         starts = np.cumsum(sizes) - sizes
-        keys = _grams(np.frombuffer(own["words"], "<u8")[np.frombuffer(own["codes"], "<u4")], starts)
+        codes = np.frombuffer(own["codes"], "<u4").astype(np.int64)
+        keys = _grams(np.frombuffer(own["words"], "<u8")[codes], starts)
         known = found["gram"].to_numpy().view(np.uint64)
         order = np.argsort(known)
         # One more entry stands for all n-grams that the model doesn't hold.
@@ -149,14 +194,15 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
         at = [places(key) for key in keys]
         count = n[at[0]]
-        chance = np.where(count > 0, (count - GIVEN) / max(total, 1), unknown)
+        chances = [np.where(count > 0, (count - GIVEN) / max(total, 1), unknown)]
         for shorter, longer in zip(at, at[1:], strict=False):
             history = np.r_[len(known), shorter[:-1]]
             history[starts] = len(known)
-            chance = np.maximum(n[longer] - DISCOUNT, 0) / np.maximum(n[history], 1) + (1 - after[history]) * chance
+            chances.append(np.maximum(n[longer] - DISCOUNT, 0) / np.maximum(n[history], 1) + (1 - after[history]) * chances[-1])
+        automaton = BackoffAutomaton(codes, at, chances, after[:-1])
         columns = {
             "n_known": np.add.reduceat(count > 0, starts, dtype=np.int64), "train_tokens": np.full(len(sizes), total),
-            "base_score": np.add.reduceat(np.log10((count + 0.5) / below), starts), "score": np.add.reduceat(np.log10(chance), starts)}
+            "base_score": np.add.reduceat(np.log10((count + 0.5) / below), starts), "score": np.array([automaton.traverse(codes[a : a + k]) for a, k in zip(starts, sizes, strict=True)])}
         for name, values in columns.items():
             out = out.append_column(name, pa.array(values))
         return out
