@@ -71,7 +71,7 @@ def _grams(words: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     return keys
 
 
-def _chunks(batch: pa.RecordBatch):
+def text_chunks(batch: pa.RecordBatch):
     """Slices of a batch with about CHUNK bytes of text."""
     ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column("text")), 0), np.int64))
     cuts = [0, *(np.flatnonzero(np.diff(ends // CHUNK)) + 1).tolist(), len(ends)]
@@ -82,7 +82,7 @@ def _chunks(batch: pa.RecordBatch):
 
 def _index(batches):
     """For each chunk a row for each distinct n-gram with its uses in training, and one row with the documents."""
-    parts = (part for batch in batches for part in _chunks(batch))
+    parts = (part for batch in batches for part in text_chunks(batch))
     for chunk, part in enumerate(parts, TaskContext.get().partitionId() << 32):
         codes, bounds, words = tokenized(part.column("text"))
         hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words.to_pylist())), "<u8")

@@ -9,50 +9,63 @@ What is left in underfull sequences of all tasks is packed once more together.
 from __future__ import annotations
 
 import os
-import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .tokens import rows_of, utf8
+from .language_model import text_chunks, tokenized
+from .tokens import rows_of
 
 #: Tokens that one call packs; bounds a task's memory.
-GROUP_TOKENS = 8_000_000
+GROUP_TOKENS = 4_000_000
 #: The share of a sequence below which its pieces are packed again with those of other tasks.
 FULL = 0.98
 PIECES = "doc_id long, row long, piece int, start long, length long, ids array<int>, sequence_id long, offset long, fill long"
 
 
-#: A full stop or comma that ends a word. It is a token of its own, so it can stand apart.
-_LAST_MARK = re.compile(rb"(?<=[a-z0-9])(?=[.,](?:\s|\Z))")
-
-
 class WordTokenizer:
-    """Encodes a text word by word and remembers the words.
+    """Encodes texts by their distinct words and remembers those.
 
     For vocabularies of lower-case words, where white space ends each token and is dropped.
     """
 
-    def __init__(self, path: str, remember: int = 800_000):
+    def __init__(self, path: str, remember: int = 300_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.model, self.known, self.remember = Tokenizer.from_file(path), {}, remember
+        self.plain, self.model, self.known, self.remember = Tokenizer.from_file(path), Tokenizer.from_file(path), {}, remember
+        # Words are in lower case already, so none of them may pass for a special token.
         self.model.encode_special_tokens = True
-
-    def encode(self, text: bytes) -> np.ndarray:
-        words = _LAST_MARK.sub(b" ", text.lower()).split()
-        new = [w for w in set(words) if w not in self.known]
-        if new:
-            if len(self.known) + len(new) > self.remember:
-                self.known, new = {}, list(set(words))
-            encoded = self.model.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+        self.special = [t.content for t in self.plain.get_added_tokens_decoder().values()]
+
+    def _word_ids(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word. A full stop or comma after a letter or digit is a token of its own."""
+        cut = [(w[:-1], w[-1:]) if w[-1:] in (b".", b",") and w[:-1].isascii() and w[-2:-1].isalnum() else (w, b"") for w in words]
+        new = list({part for both in cut for part in both} - self.known.keys())
+        if len(self.known) + len(new) > self.remember:
+            self.known, new = {}, list({part for both in cut for part in both})
+        encoded = self.model.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
+        return [self.known[w] + self.known[mark] for w, mark in cut]
+
+    def encode(self, texts: pa.Array, end: int) -> list[np.ndarray]:
+        """The ids of each text, followed by ``end``; as ``Tokenizer.encode`` gives them without adding special tokens."""
+        codes, bounds, words = tokenized(texts)
+        ids = [*self._word_ids(words.to_pylist()[:-1]), np.array([end], "<u4").tobytes()]
+        sizes = np.array([len(i) // 4 for i in ids])
+        starts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), "<u4")
+        ends = np.cumsum(sizes[codes])
+        places = np.repeat(starts[codes] - ends + sizes[codes], sizes[codes]) + np.arange(ends[-1] if len(ends) else 0)
+        found = np.split(flat[places], np.r_[0, ends][bounds[1:-1]]) if len(texts) else []
+        named = [np.asarray(pc.fill_null(pc.match_substring(texts, token), False)) for token in self.special]
+        for i in np.flatnonzero(np.any(named, axis=0)) if named else ():
+            found[i] = np.array([*self.plain.encode(texts[i].as_py(), add_special_tokens=False).ids, end], "<u4")
+        return found
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -150,8 +163,9 @@ def _tokenized(path: str, end: int, capacity: int):
     def run(batches):
         part = TaskContext.get().partitionId() << 32
         encode, pieces, tokens, sequence = tokenizer(path).encode, [], 0, part
-        for row, (doc_id, text) in enumerate(rows_of(batches, "doc_id", "text")):
-            ids = np.r_[encode(text or b""), np.uint32(end)].astype("<u4")
+        found = ((doc_id, ids) for batch in batches for some in text_chunks(batch)
+                 for doc_id, ids in zip(some.column("doc_id").to_pylist(), encode(some.column("text"), end), strict=True))
+        for row, (doc_id, ids) in enumerate(found):
             pieces += ((doc_id, part + row, k, k * capacity, ids[k * capacity : (k + 1) * capacity]) for k in range(-(-len(ids) // capacity)))
             tokens += len(ids)
             if tokens >= GROUP_TOKENS:
@@ -188,7 +202,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end: int = 1, capacity:
     document's row, as ids may repeat), piece (from 0), start, length, ids,
     sequence_id, offset (place in the sequence) and fill (tokens in the sequence).
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     packed = cut_lineage(texts.mapInArrow(_tokenized(tokenizer_path, end, capacity), PIECES))
     open_ = F.col("fill") < FULL * capacity
     tokens = packed.filter(open_).agg(F.sum("length")).first()[0] or 0
