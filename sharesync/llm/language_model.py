@@ -71,10 +71,10 @@ def _grams(words: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     return keys
 
 
-def text_chunks(batch: pa.RecordBatch):
-    """Slices of a batch with about CHUNK bytes of text."""
+def text_chunks(batch: pa.RecordBatch, size: int = CHUNK):
+    """Slices of a batch with about ``size`` bytes of text."""
     ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column("text")), 0), np.int64))
-    cuts = [0, *(np.flatnonzero(np.diff(ends // CHUNK)) + 1).tolist(), len(ends)]
+    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(ends)]
     for start, stop in zip(cuts, cuts[1:], strict=False):
         if stop > start:
             yield batch.slice(start, stop - start)

@@ -23,11 +23,17 @@ from .tokens import rows_of
 
 #: Tokens that one call packs; bounds a task's memory.
 GROUP_TOKENS = 4_000_000
+#: Bytes of text that are tokenised at once, and pieces that leave a task at once.
+TEXT_BYTES, BATCH = 1 << 21, 512
 #: The share of a sequence below which its pieces are packed again with those of other tasks.
 FULL = 0.98
 PIECES = "doc_id long, row long, piece int, start long, length long, ids array<int>, sequence_id long, offset long, fill long"
 
 
+#: Stands between words that are encoded together: a control character that makes one token.
+PART = "\x01"
+
+
 class WordTokenizer:
     """Encodes texts by their distinct words and remembers those.
 
@@ -38,33 +44,46 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.plain, self.model, self.known, self.remember = Tokenizer.from_file(path), Tokenizer.from_file(path), {}, remember
+        self.model, self.known, self.remember = Tokenizer.from_file(path), {b"": b""}, remember
+        self.special = [t.content for t in self.model.get_added_tokens_decoder().values()]
         # Words are in lower case already, so none of them may pass for a special token.
         self.model.encode_special_tokens = True
-        self.special = [t.content for t in self.plain.get_added_tokens_decoder().values()]
 
     def _word_ids(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word. A full stop or comma after a letter or digit is a token of its own."""
         cut = [(w[:-1], w[-1:]) if w[-1:] in (b".", b",") and w[:-1].isascii() and w[-2:-1].isalnum() else (w, b"") for w in words]
         new = list({part for both in cut for part in both} - self.known.keys())
         if len(self.known) + len(new) > self.remember:
-            self.known, new = {}, list({part for both in cut for part in both})
-        encoded = self.model.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
+            self.known, new = {b"": b""}, list({part for both in cut for part in both} - {b""})
+        for start in range(0, len(new), 1000):
+            some = new[start : start + 1000]
+            texts = [w.decode("utf-8", "replace") for w in some]
+            (found,) = self.model.encode_batch_fast([f" {PART} ".join([*texts, ""])], add_special_tokens=False)
+            (part,) = self.model.encode(PART, add_special_tokens=False).ids
+            ids = np.array(found.ids, "<u4")
+            ends = np.flatnonzero(ids == part).tolist()
+            if len(ends) == len(some):
+                self.known.update((w, ids[a + 1 : b].tobytes()) for w, a, b in zip(some, [-1, *ends], ends, strict=False))
+            else:  # a word holds the mark itself
+                one_by_one = self.model.encode_batch_fast(texts, add_special_tokens=False)
+                self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, one_by_one, strict=True))
         return [self.known[w] + self.known[mark] for w, mark in cut]
 
     def encode(self, texts: pa.Array, end: int) -> list[np.ndarray]:
         """The ids of each text, followed by ``end``; as ``Tokenizer.encode`` gives them without adding special tokens."""
-        codes, bounds, words = tokenized(texts)
+        named = [pc.fill_null(pc.match_substring(texts, token), False).to_numpy(zero_copy_only=False) for token in self.special]
+        whole = np.any(named, axis=0) if named else np.zeros(len(texts), bool)
+        codes, bounds, words = tokenized(pc.if_else(pa.array(whole), "", texts))
         ids = [*self._word_ids(words.to_pylist()[:-1]), np.array([end], "<u4").tobytes()]
         sizes = np.array([len(i) // 4 for i in ids])
         starts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), "<u4")
         ends = np.cumsum(sizes[codes])
         places = np.repeat(starts[codes] - ends + sizes[codes], sizes[codes]) + np.arange(ends[-1] if len(ends) else 0)
         found = np.split(flat[places], np.r_[0, ends][bounds[1:-1]]) if len(texts) else []
-        named = [np.asarray(pc.fill_null(pc.match_substring(texts, token), False)) for token in self.special]
-        for i in np.flatnonzero(np.any(named, axis=0)) if named else ():
-            found[i] = np.array([*self.plain.encode(texts[i].as_py(), add_special_tokens=False).ids, end], "<u4")
+        for i in np.flatnonzero(whole):
+            self.model.encode_special_tokens = False
+            found[i] = np.array([*self.model.encode(texts[i].as_py(), add_special_tokens=False).ids, end], "<u4")
+            self.model.encode_special_tokens = True
         return found
 
 
@@ -159,20 +178,24 @@ def _packed(pieces: list[tuple], capacity: int, first: int) -> tuple[pa.RecordBa
     return pa.RecordBatch.from_arrays(columns, names), first + len(fill)
 
 
+def _slices(batch: pa.RecordBatch):
+    return (batch.slice(start, BATCH) for start in range(0, batch.num_rows, BATCH))
+
+
 def _tokenized(path: str, end: int, capacity: int):
     def run(batches):
         part = TaskContext.get().partitionId() << 32
         encode, pieces, tokens, sequence = tokenizer(path).encode, [], 0, part
-        found = ((doc_id, ids) for batch in batches for some in text_chunks(batch)
+        found = ((doc_id, ids) for batch in batches for some in text_chunks(batch, TEXT_BYTES)
                  for doc_id, ids in zip(some.column("doc_id").to_pylist(), encode(some.column("text"), end), strict=True))
         for row, (doc_id, ids) in enumerate(found):
             pieces += ((doc_id, part + row, k, k * capacity, ids[k * capacity : (k + 1) * capacity]) for k in range(-(-len(ids) // capacity)))
             tokens += len(ids)
             if tokens >= GROUP_TOKENS:
                 batch, sequence = _packed(pieces, capacity, sequence)
-                yield batch
+                yield from _slices(batch)
                 pieces, tokens = [], 0
-        yield _packed(pieces, capacity, sequence)[0]
+        yield from _slices(_packed(pieces, capacity, sequence)[0])
 
     return run
 
@@ -186,9 +209,9 @@ def _repacked(capacity: int):
             tokens += len(ids)
             if tokens >= GROUP_TOKENS:
                 batch, sequence = _packed(pieces, capacity, sequence)
-                yield batch
+                yield from _slices(batch)
                 pieces, tokens = [], 0
-        yield _packed(pieces, capacity, sequence)[0]
+        yield from _slices(_packed(pieces, capacity, sequence)[0])
 
     return run
 

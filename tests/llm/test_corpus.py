@@ -93,7 +93,7 @@ def test_special_tokens_and_marks_are_encoded_like_whole_texts():
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = ["a<|endoftext|>b", "A <|ENDOFTEXT|> b", "it's 3.5, é. x., .. ,", None, "", "  ", "e\u0301. caf\u00c9, \u0130x. ab\x1ccd", "<|startoftext|>", "x"]
+    texts = ["a<|endoftext|>b", "A <|ENDOFTEXT|> b", "it's 3.5, é. x., .. ,", None, "", "  ", "e\u0301. caf\u00c9, \u0130x. ab\x1ccd", "<|startoftext|>", "x", "a\x01b \x01"]
     model = Tokenizer.from_file(path)
     got = packing.WordTokenizer(path, remember=3).encode(pa.array(texts), 1)
     assert [i.tolist() for i in got] == [[*model.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
