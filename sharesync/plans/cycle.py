@@ -160,6 +160,20 @@ def person_phase(cat: WorkingCatalog) -> tuple[int, DataFrame]:
     return n, thumbnails
 
 
+def repair_mappings(cat: WorkingCatalog) -> None:
+    """Point mappings whose mirror is gone at the tenant's own person that took its place, or drop them if there is none."""
+    people, n = stored(PE.broken_links(cat).select("source_person_id").distinct())
+    if n == 0:
+        return
+    found = cut_lineage(PE.adopt_surviving_persons(cat, PE.face_box_matches(cat, dedup_faces(cat), people)))
+    adopted = found.filter("action = 'adopt'").select(F.col("link_id").alias("id"), "new_target_person_id")
+    rows = cat["person_link"].join(adopted, "id").withColumn("target_person_id", F.col("new_target_person_id"))
+    cat.write_all({"person_link": rows, "adopted_link": adopted.select(F.col("id").alias("link_id"))})
+    dropped = found.filter("action = 'delete'").select("link_id")
+    cat.remove("person_link", dropped)
+    cat.remove("adopted_link", dropped)
+
+
 def deletion_phase(cat: WorkingCatalog) -> tuple[dict[str, int], DataFrame, DataFrame]:
     """Phase four: stale mappings, deleted sources with their cascade, face reassignment, orphan mirrors.
 
@@ -217,6 +231,7 @@ def sync_cycle(spark: SparkSession, catalog: dict, now, drift: DataFrame | None
     added = album_phase(cat, jobs, [w["plan"] for w in waves], now)
     refreshed, new_thumbnails = face_phase(cat, now)
     persons, backfilled = person_phase(cat)
+    repair_mappings(cat)
     cleanup, unlinked, late_thumbnails = deletion_phase(cat)
     counters = dict.fromkeys(COUNTERS, 0) | cleanup | {
         "assets_synced": outcomes["clone"] + outcomes["recovered"], "assets_skipped_duplicate": outcomes["duplicate"],
