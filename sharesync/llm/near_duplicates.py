@@ -1,11 +1,11 @@
 """Near-duplicate documents by bottom-k sketches, inverted lists and exact Jaccard similarity.
 
 One hash function orders all shingles; a document's sketch holds its k lowest
-values. Two sets of the wanted similarity share many of the lowest values of
-their union, so their sketches must meet within a short prefix once each sketch
-is ordered by how rare its values are. Only those prefixes enter the inverted
-lists. Pairs from the lists are filtered by the similarity that the union of the
-two sketches estimates, and confirmed on the full sets.
+values. Where two sets of the wanted similarity share two values that are
+neighbours in their union, these are neighbours in both sketches. The inverted
+lists hold such pairs of neighbours: single values are common to far too many
+texts that are otherwise different. Pairs of sets from the lists are filtered by
+the similarity that the sketch of their union estimates, and confirmed on the full sets.
 
 Equal sets are one class from the start. Lists with the same first class make one
 neighbourhood. Its classes are first compared with a few pivots, whose number grows
@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from ..operators.util import bounded_broadcast
 from ..session import cut_lineage
 from .graph import connected_components
-from .tokens import rows_of, shingle_set, utf8
+from .tokens import mixed, rows_of, shingle_set, utf8
 
 SKETCH = 48
-#: Chance that a pair of exactly the wanted similarity is missed by its sketches.
+#: Chance that a pair of exactly the wanted similarity is missed by the lists, and again by the estimate.
 MISS = 1e-9
 #: Classes, and values of their sets, that one block of comparisons holds on each side.
 BLOCK_ROWS, BLOCK_VALUES = 1000, 500_000
@@ -46,6 +46,57 @@ def least_overlap(k: int, percent: int, miss: float = MISS) -> int:
     return k
 
 
+def retained_runs(k: int, percent: int, miss: float = MISS) -> tuple[int, int]:
+    """(length, size): sets that share percent of their union share a run of ``length`` neighbours among the ``size`` lowest values.
+
+    Sets that lie wholly among these share one for certain, others but for the chance ``miss``.
+    """
+    p = percent / 100
+    for size in range(2, k + 1):
+        unions = ((u, u * (100 - percent) // 100) for u in range(2, size + 1))
+        if any(u - unshared <= unshared + 1 for u, unshared in unions if unshared):
+            break  # the values that are not shared can keep all others apart
+        none, one = 1.0, 0.0  # chances of no run so far, by whether the last value is shared
+        for _ in range(size):
+            none, one = (none + one) * (1 - p), none * p
+        if none + one <= miss:
+            return 2, size
+    return 1, k
+
+
+def _runs(length: int, size: int):
+    """One row (value, cid, n) for each run of neighbours among the lowest values of a sketch."""
+
+    def run(batches):
+        for batch in batches:
+            sketches = batch.column("sketch")
+            values = sketches.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+            lengths = sketches.value_lengths().to_numpy(zero_copy_only=False)
+            rows = np.repeat(np.arange(len(lengths)), lengths)
+            place = np.arange(len(values)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            count = max(0, len(values) - length + 1)
+            hashes = values[:count]
+            for k in range(1, length):
+                hashes = mixed(hashes + values[k : count + k])
+            good = (place[:count] + length <= size) & (rows[:count] == rows[length - 1 :])
+            at = pa.array(rows[:count][good])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes[good].view(np.int64)), batch.column("cid").take(at), batch.column("n").take(at)], ["value", "cid", "n"])
+
+    return run
+
+
+def shared_in_union(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many of the k lowest values of each union both sets hold; ``left`` and ``right`` are sketches of k, one pair a row."""
+    k, counts = left.shape[1], np.empty(len(left), np.int64)
+    for start in range(0, len(left), 16384):
+        part = slice(start, start + 16384)
+        values = np.sort(np.concatenate([left[part], right[part]], 1), 1)
+        again = values[:, 1:] == values[:, :-1]
+        counts[part] = (again & (1 + np.cumsum(~again, 1) <= k)).sum(1)
+    return counts
+
+
 def _sketches(width: int, k: int):
     def run(batches):
         found = []
@@ -125,12 +176,17 @@ def _close(percent: int, sketch: int | None):
                 na, nb = n[a][:, None], n[b][None, :]
                 hit = 100 * both >= percent * (na + nb - both)
                 if sketch is not None:
-                    # Sketches that hold their whole sets give the similarity itself. The others share at least what
-                    # the lowest values of their union show of it.
-                    whole = np.maximum(na, nb) <= sketch
+                    # Sketches that hold their whole sets give the similarity itself, the others an estimate.
+                    whole, least = np.maximum(na, nb) <= sketch, least_overlap(sketch, percent)
                     like = 100 * np.minimum(na, nb) >= percent * np.maximum(na, nb)
-                    hit = np.where(whole, hit, like & (both >= least_overlap(sketch, percent)))
+                    hit = np.where(whole, hit, like & (both >= least))
                 hit &= (root[a][:, None] != root[b][None, :]) & (main[b][None, :] | (cid[a][:, None] < cid[b][None, :]))
+                if sketch is not None:
+                    # Of the values that two sketches share, at most sketch - both lie beyond the lowest of the union.
+                    x, y = np.nonzero(hit & ~whole & (2 * both - sketch < least))
+                    lowest = np.full((len(cid), sketch), np.iinfo(np.int64).max)
+                    lowest[rows, np.arange(len(rows)) - np.searchsorted(rows, rows)] = values
+                    hit[x, y] = shared_in_union(lowest[a[x]], lowest[b[y]]) >= least
                 if sketch is not None:
                     x, y = cid[a[hit.any(1)]], cid[b[hit.any(0)]]
                     out = [np.full(len(x) + len(y), key), np.concatenate([x, y]), np.arange(len(x) + len(y)) < len(x)]
@@ -174,8 +230,9 @@ def _links(left: DataFrame, right: DataFrame, classes: DataFrame, docs: DataFram
     sketches = classes.select("cid", F.col("sketch").alias("values"))
     near = _blocks(left, right, sketches).mapInArrow(_close(percent, k), "key long, cid long, on_left boolean")
     near = cut_lineage(near.distinct())
-    wanted = cut_lineage(near.select("cid").distinct().join(classes.select("cid", "set_key", "first_id"), "cid"))
-    texts = docs.join(bounded_broadcast(wanted.select(F.col("first_id").alias("doc_id")).distinct(), 2_000_000), "doc_id", "left_semi")
+    wanted = cut_lineage(near.select("cid").distinct().join(classes.select("cid", "set_key", "first"), "cid"))
+    first = bounded_broadcast(wanted.select(F.col("first.doc_id").alias("id"), F.col("first.text_hash").alias("hash")), 2_000_000)
+    texts = docs.join(first, (docs["text_hash"] == first["hash"]) & docs["doc_id"].eqNullSafe(first["id"]), "left_semi")
     sets = cut_lineage(
         texts.mapInArrow(_sets(width), "set_key binary, shingles array<long>")
         .join(wanted.select("cid", "set_key"), "set_key")
@@ -200,27 +257,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, k: int =
     sketched = cut_lineage(docs.mapInArrow(_sketches(width, k), "doc_id long, text_hash long, n_shingles long, set_key binary, sketch array<long>"))
     classes = cut_lineage(
         sketched.filter("set_key is not null").groupBy("set_key")
-        .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
         .withColumn("cid", F.monotonically_increasing_id())
     )
 
     # Only a set of this size or more can be similar to another one without being equal.
-    linkable = classes.filter((F.col("n") >= math.ceil(percent / (100 - percent))) & F.col("first_id").isNotNull()) if percent < 100 else classes.limit(0)
-    values = linkable.select("cid", "n", F.explode("sketch").alias("value"))
-    shared_by = values.groupBy("value").agg(F.count("*").alias("lists")).filter("lists > 1")
-    length = F.least(F.col("n"), F.lit(k))
-    # If the union fits into a sketch, the overlap is certain; else it is that of k values.
-    overlap = F.when(F.col("n") * 100 <= k * percent, F.ceil(F.col("n") * percent / 100)).otherwise(F.lit(least_overlap(k, percent)))
-    by_rarity = F.sort_array(F.collect_list(F.struct("lists", "value")))
-    prefixes = (
-        values.join(shared_by, "value").groupBy("cid", "n").agg(by_rarity.alias("common"))
-        # Values of this document alone come first in the order; they use up the prefix.
-        .withColumn("keep", F.greatest(F.lit(0), length - overlap + 1 - (length - F.size("common"))).cast("int"))
-        .filter("keep > 0")
-        .select("cid", "n", F.explode(F.slice("common", F.lit(1), F.col("keep"))).alias("entry"))
-        .select("cid", "n", F.col("entry.value").alias("value"))
-    )
-    lists = cut_lineage(prefixes)
+    linkable = classes.filter(F.col("n") >= math.ceil(percent / (100 - percent))) if percent < 100 else classes.limit(0)
+    lists = cut_lineage(linkable.select("cid", "n", "sketch").mapInArrow(_runs(*retained_runs(k, percent)), "value long, cid long, n long"))
 
     first = lists.groupBy("value").agg(F.min("cid").alias("key"), F.count("*").alias("m")).filter("m > 1").select("value", "key")
     members = cut_lineage(lists.join(first, "value").select("key", "cid", "n").distinct())
@@ -239,7 +282,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, k: int =
     rest = cut_lineage(rest.join(largest.withColumnRenamed("root", "top"), "key").withColumn("main", F.col("root") == F.col("top")).drop("top"))
     found = connected_components(links.unionByName(_links(rest.filter("not main").drop("main"), rest, classes, docs, width, percent, k)))
 
-    ids = classes.select(F.col("cid").alias("node"), "set_key", "first_id").join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    ids = classes.select(F.col("cid").alias("node"), "set_key", F.col("first.doc_id").alias("first_id")).join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = ids.groupBy("root").agg(F.min("first_id").alias("component_id"))
     result = sketched.select("doc_id", "text_hash", "n_shingles", "set_key").join(
         ids.join(smallest, "root").select("set_key", "component_id"), "set_key", "left")
