@@ -8,10 +8,9 @@ language tells it from the rest. Whole batches are scored by matrix products.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,26 +19,25 @@ from .tokens import rows_of, utf8
 #: Places for hashed n-grams; a text's presence vector.
 SLOTS = 1 << 18
 ORDERS = 3
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS = regex.compile(r"\P{L}+")
 _SPREAD = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
-#: Characters that are looked at together, which bounds the memory of very long texts.
+#: Characters that are hashed together, which bounds the memory of very long texts.
 STEP = 1 << 20
 
 
 def presence(text: str) -> np.ndarray | None:
     """Which n-grams of lower-case letters and word borders occur in the whole text; None without any letter."""
-    seen, letters = np.zeros(SLOTS, bool), False
-    for start in range(0, len(text), STEP):
-        part = _NOT_LETTERS.sub(" ", text[start : start + STEP + ORDERS].lower()).strip()
-        if not part:
-            continue
-        letters = True
-        codes = np.frombuffer(f" {part} ".encode("utf-32-le", "replace"), np.uint32)
+    words = _NOT_LETTERS.sub(" ", text.lower()).strip()
+    if not words:
+        return None
+    seen, words = np.zeros(SLOTS, bool), f" {words} "
+    for start in range(0, len(words), STEP):
+        codes = np.frombuffer(words[start : start + STEP + ORDERS - 1].encode("utf-32-le", "replace"), np.uint32)
         value = np.zeros(len(codes), np.uint32)
         for n in range(min(ORDERS, len(codes))):
             value = (value[: len(codes) - n] + codes[n:]) * _SPREAD[n]
             seen[(value ^ (value >> np.uint32(15))) % np.uint32(SLOTS)] = True
-    return seen if letters else None
+    return seen
 
 
 class KernelClassifier:
