@@ -18,6 +18,9 @@ from ..session import cut_lineage
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
+#: Labels that, before a country's two letters, make a suffix under which others register (as in co.uk).
+SECOND_LEVEL = "ac co com edu go gob gov gv ltd me mil ne net nom or org plc sch".split()
+
 #: (verdict, host, path): a host stands for its subdomains too.
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 
@@ -30,6 +33,12 @@ def path_of(url: str) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, 2), F.lit(""))
 
 
+def _last_labels(host: str, more: int) -> Column:
+    """The suffix of a host with ``more`` labels before it."""
+    double = F.col(host).rlike(rf"(^|\.)({'|'.join(SECOND_LEVEL)})\.[a-z]{{2}}$")
+    return F.when(double, F.substring_index(host, ".", -2 - more)).otherwise(F.substring_index(host, ".", -1 - more))
+
+
 def _shrunk(rows: DataFrame) -> DataFrame:
     """Add to rows (n outcomes, k of them bad, mean of the level above) their Beta parameters, bad and good."""
     # Method of moments: how much more the rates differ than chance alone would make them.
@@ -45,12 +54,12 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The rate of bad pages of every host of ``pages`` (url), learned from ``outcomes`` (url, bad as 0 or 1).
 
     Returns host, n (labelled pages), k (bad ones), and the parameters bad and good of
-    the rate's Beta distribution. The registered domain is taken to be the last two
-    labels of a host, the suffix the last one. Without any outcome the rate is even.
+    the rate's Beta distribution. The suffix is the last label of a host, or the last two
+    if SECOND_LEVEL says so; the registered domain has one more. Without any outcome the rate is even.
     """
     known = outcomes.filter("bad is not null").groupBy(host_of("url").alias("host")).agg(F.sum("bad").alias("k"), F.count("*").alias("n"))
     hosts = pages.select(host_of("url").alias("host")).distinct().join(known, "host", "full").na.fill(0, ["k", "n"])
-    hosts = cut_lineage(hosts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1)))
+    hosts = cut_lineage(hosts.withColumn("domain", _last_labels("host", 1)).withColumn("suffix", _last_labels("host", 0)))
     total = hosts.agg(F.sum("k"), F.sum("n")).first()
     above = hosts.select("suffix").distinct().withColumn("mean", F.lit(((total[0] or 0) + 0.5) / ((total[1] or 0) + 1)))
     mean = F.col("bad") / (F.col("bad") + F.col("good"))
