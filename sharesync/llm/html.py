@@ -22,13 +22,18 @@ from .tokens import rows_of
 
 PATH_SLOTS, WORD_SLOTS, EXTRA = 512, 64, 5
 HIDDEN = 20
+#: Blocks, padding included, that the network reads at once; a longer page is read alone.
+AT_ONCE = 8192
 
 #: Comments, elements whose content is no text, tags with their attributes, and declarations.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|title|iframe)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>?|<[!?/][^>]*+>?", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-_INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr img br".split())
+_INLINE = frozenset(
+    "a abbr acronym b bdi bdo big blink br cite code data del dfn em font i img ins kbd label mark meter nobr output picture progress q "
+    "rb rp rt rtc ruby s samp slot small span strike strong sub sup time tt u var wbr"
+.split())
 _VOID = frozenset("area base col embed hr input link meta param source track".split())
 _SECTIONS = "ul ol menu dl table td th article section nav aside header footer main form"
 #: Open elements that a new one ends with all they hold, and the elements that shield those around them.
@@ -224,11 +229,42 @@ def _varied(page, draw):
     return _vectors([b for b, _ in out]), np.float32([y for _, y in out])
 
 
+def example_pages(count: int = 80) -> list[str]:
+    """Made-up pages that mark their article, to learn from where no given page does."""
+    draw, words = np.random.default_rng(1), [a + b for a in ("ba", "ke", "li", "mo", "tu") for b in ("n", "ra", "sel", "to", "ving")]
+
+    def some(tag, least, most, size, end=""):
+        return "".join(f"<{tag}>{' '.join(draw.choice(words, draw.integers(*size)))}{end}</{tag}>" for _ in range(draw.integers(least, most)))
+
+    return [
+        f"<header>{some('h1', 1, 2, (1, 4))}</header><nav>{some('li', 3, 12, (1, 4))}</nav>"
+        f"<article>{some('h2', 1, 2, (2, 8))}{some('p', 2, 12, (8, 80), '.')}</article>"
+        f"<aside>{some('p', 1, 5, (3, 25), '.')}</aside><footer>{some('p', 1, 3, (3, 12))}</footer>" for _ in range(count)]
+
+
 def train(pages: DataFrame, most: int = 300) -> BlockLabeller:
-    """Fit on at most ``most`` pages (html) that name their article, the first by a hash of their content."""
-    marked = pages.select("html").filter(F.col("html").rlike("(?i)<(article|main)[ >]")).orderBy(F.xxhash64("html")).limit(most)
-    found = [b for b in (blocks(r.html) for r in marked.collect()) if b and any(is_article(p) for p, _, _ in b)]
-    return BlockLabeller().fit(found) if found else BlockLabeller()
+    """Fit on at most ``most`` different pages (html) that name their article, the first by a hash of their content.
+
+    Without any such page it learns from made-up ones.
+    """
+    key = F.xxhash64("html")
+    marked = pages.filter(F.col("html").rlike("(?i)<(article|main)[ >]")).select(key.alias("key")).distinct().orderBy("key").limit(most)
+    keys = [r.key for r in marked.collect()]
+    drawn = pages.filter(key.isin(keys)).groupBy(key.alias("key")).agg(F.first("html").alias("html")).orderBy("key").collect() if keys else []
+    found = [b for b in (blocks(r.html) for r in drawn) if any(is_article(p) for p, _, _ in b)]
+    return BlockLabeller().fit(found or [blocks(page) for page in example_pages()])
+
+
+def _read_together(lengths: list[int]):
+    """Groups of pages with blocks, by like length, that stay within AT_ONCE blocks when padded to their longest."""
+    group = []
+    for k in sorted((k for k, n in enumerate(lengths) if n), key=lambda k: lengths[k]):
+        if group and (len(group) + 1) * lengths[k] > AT_ONCE:
+            yield group
+            group = []
+        group.append(k)
+    if group:
+        yield group
 
 
 def extract_text(pages: DataFrame, model: BlockLabeller) -> DataFrame:
@@ -243,9 +279,7 @@ def extract_text(pages: DataFrame, model: BlockLabeller) -> DataFrame:
                 part = batch.slice(start, 64)
                 found = [blocks(page) for (page,) in rows_of([part], "html")]
                 texts = [""] * len(found)
-                # Pages of like length run together.
-                order = sorted((k for k, b in enumerate(found) if b), key=lambda k: len(found[k]))
-                for some in (order[k : k + 16] for k in range(0, len(order), 16)):
+                for some in _read_together([len(b) for b in found]):
                     x, mask, _ = _padded([_vectors(found[k]) for k in some])
                     for k, chance in zip(some, model.predict(x, mask).T, strict=True):
                         texts[k] = "\n".join(text for (_, text, _), c in zip(found[k], chance, strict=False) if c > 0.5)
