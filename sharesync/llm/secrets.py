@@ -18,14 +18,19 @@ from pyspark.sql import functions as F
 from ..operators.util import bounded_broadcast
 from ..session import cut_lineage
 
-_NAME = r"(?i:passw|pwd|passphrase|secret|token|api.?key|access.?key|private.?key|credential)[\w.-]{0,12}[\"']?"
-_ASSIGNS = r"[ \t]{0,2}[=:]{1,2}[ \t]{0,2}"
+_NAME = r"(?i:passw|(?<![a-z])pass(?![a-z])|pwd|passphrase|secret|token|api.?key|access.?key|private.?key|credential)[\w.-]{0,12}[\"']?"
+_ASSIGNS = r"[ \t]{0,40}[=:]{1,2}[ \t]{0,2}"
+#: What an unquoted value is made of; punctuation only if more of the value follows.
+_MORE = r"(?:[^\s\"'&]|&(?!\w{1,40}=))"
+_PART = rf"(?:[^\s\"'&,;.)\]}}]|&(?!\w{{1,40}}=)|[,;.)\]}}]++(?={_MORE}))"
 #: Any value assigned to such a name: all between quotes, or up to white space, the next parameter of a URL or closing punctuation.
 ASSIGNED = (
     rf"(?<=[=:][ \t]{{0,2}}[\"']?)(?<={_NAME}{_ASSIGNS}[\"']?)"
-    r"(?:(?<=\")[^\"\r\n]++(?=\")|(?<=')[^'\r\n]++(?=')|(?<![\"'])[^\s\"'&=:][^\s\"'&]*(?:&(?!\w{1,40}=)[^\s\"'&]*){0,8}(?<![,;.)\]}]))")
+    rf"(?:(?<=\")[^\"\r\n]++(?=\")|(?<=')[^'\r\n]++(?=')|(?<![\"'])(?![&=:]){_PART}++)")
+#: The password of a login in a URL, between the user's name and the host.
+LOGIN = r"(?<=:)(?<=://[^\s:/@]{0,64}:)[^\s/@\"']++(?=@)"
 #: Or twelve and more characters that keys are written in, with a digit among them. Possessive, so linear in the text.
-CANDIDATE = ASSIGNED + r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+={0,2}"
+CANDIDATE = ASSIGNED + "|" + LOGIN + r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+={0,2}"
 BEFORE, AFTER = 48, 24
 
 #: Parts of ordinary identifiers, names and placeholders.
@@ -40,7 +45,7 @@ COMMON_WORDS = (
     "source start state status string style system table target task template test text thumb time title token type "
     "update upload user value version video view window your"
 ).split()
-SECRET_WORDS = r"(?i)(passw|pwd|secret|token|api.?key|access.?key|credential|private|auth|bearer)"
+SECRET_WORDS = r"(?i)(passw|(?<![a-z])pass(?![a-z])|pwd|secret|token|api.?key|access.?key|credential|private|auth|bearer)"
 OTHER_WORDS = r"(?i)(commit|revision|sha-?\d|md5|checksum|digest|integrity|etag|uuid|guid|request|trace|build|version|order|phone|card|invoice|isbn|img|file|example|sample)"
 PROVIDERS = r"^(AKIA|ASIA|ghp_|gho_|github_pat_|glpat-|xox[abp]-|sk_live_|rk_live_|sk-|AIza|SG\.|npm_|pypi-)"
 EXAMPLE_PATHS = r"(?i)(test|example|sample|fixture|mock|docs?/)"
@@ -62,6 +67,9 @@ FINDINGS = (
     ("password=", "letters", " ", "", 1), ('"password": "', "letters", '"', "", 1), ("the password: ", "letters", " ", "", 0),
     ("password: ", "word", " ", "", 0), ("token = ", "word", "\n", "", 0), ("password=", "word", " ", "", 0),
     ("password=", "reference", "\n", "", 0), ('secret: "', "reference", '"', "", 0), ("password: ", "stars", "\n", "", 0), ("token=", "stars", " ", "", 0),
+    ("postgres://app:", "short", "@db/", "", 1), ("https://me:", "mixed", "@host/", "", 1), ("mysql://root:", "letters", "@db:", "", 1),
+    ("https://shop.example/?password=", "short", "&user=", "", 1), ("http://host/order?secret=", "letters", "&id=", "", 1),
+    ("amqp://app:", "marked", "@queue", "", 1), ("postgres://app:", "reference", "@db/", "", 0), ("redis://app:", "stars", "@cache", "", 0),
 )
 
 
@@ -105,6 +113,7 @@ def _features() -> dict[str, Column]:
         "provider": s.rlike(PROVIDERS), "uuid": s.rlike("^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$"),
         "in_path": s.rlike("/.*/") | before.rlike(r"[/.]$"), "example_path": F.coalesce("path", F.lit("")).rlike(EXAMPLE_PATHS),
         "spaced": before.rlike(r":\s+$"), "reference": s.rlike(r"^[$%<{]+.*[}>%]$"), "repeated": s.rlike(r"^(.)\1*$"),
+        "login": before.rlike(r"://[^\s:/@]*:$") & after.startswith("@"),
         "assigned": before.rlike(r"[=:]\s*[\"']?$"), "quoted": before.rlike("[\"']$") & after.rlike("^[\"']"),
         "secret_word": before.rlike(SECRET_WORDS + r"[^\s]*\s*\S{0,2}\s*\S{0,2}$"), "other_word": before.rlike(OTHER_WORDS + r"\S*\s*\S{0,2}\s*\S?$"),
     }
