@@ -47,7 +47,7 @@ def _joined(first: DataFrame, then: DataFrame) -> DataFrame:
 
 
 def _cycles(nxt: DataFrame, jumps: DataFrame) -> DataFrame:
-    """(node, last, depth, repeat) for the nodes of ``jumps``, whose chains all run into cycles."""
+    """(node, last, depth, repeat, lowest) for the nodes of ``jumps``, whose chains all run into cycles."""
     # Where all nodes land shrinks with longer jumps until only the nodes on cycles are left.
     landed = jumps.select("to").distinct().count()
     while True:
@@ -66,31 +66,32 @@ def _cycles(nxt: DataFrame, jumps: DataFrame) -> DataFrame:
         changed = lows.filter("lower").count()
         lows = lows.drop("lower")
     sizes = lows.groupBy("low").agg(F.count("*").alias("size"))
-    entries = lows.join(sizes, "low").select(F.col("node").alias("repeat"), "size").join(
+    entries = lows.join(sizes, "low").select(F.col("node").alias("repeat"), "size", "low").join(
         ring.select(F.col("node").alias("last"), F.col("to").alias("repeat")), "repeat")
     tails = nxt.join(jumps.select("node"), "node", "left_semi").join(ring.select("node"), "node", "left_anti")
     arrivals = _jumps(cut_lineage(tails)).select("node", F.col("to").alias("repeat"), "steps").unionByName(
         ring.select("node", F.col("node").alias("repeat"), F.lit(0).cast("long").alias("steps")))
-    return arrivals.join(entries, "repeat").select("node", "last", (F.col("steps") + F.col("size") - 1).alias("depth"), "repeat")
+    return arrivals.join(entries, "repeat").select("node", "last", (F.col("steps") + F.col("size") - 1).alias("depth"), "repeat", F.col("low").alias("lowest"))
 
 
 def walk(starts: DataFrame, next_table: DataFrame) -> DataFrame:
     """Walk from every start along ``next`` until a node has no next or a node repeats.
 
     ``starts``: one column ``start``.  ``next_table``: (node, next), one row per node.
-    Returns (start, last, depth, repeat): ``last`` is the last distinct node
-    reached, ``depth`` the number of links followed to it, and ``repeat`` the node
-    the walk would visit a second time (NULL when the walk ended at a node with
-    no next).
+    Returns (start, last, depth, repeat, lowest): ``last`` is the last distinct node
+    reached, ``depth`` the number of links followed to it, ``repeat`` the node
+    the walk would visit a second time, and ``lowest`` the lowest node on that loop
+    (both NULL when the walk ended at a node with no next).
     """
     nxt = cut_lineage(next_table.filter("node is not null and next is not null").select("node", F.col("next").alias("to")))
     jumps = _jumps(nxt)
-    found = jumps.filter("done").select("node", F.col("to").alias("last"), F.col("steps").alias("depth"), F.lit(None).cast("string").alias("repeat"))
+    found = jumps.filter("done").select("node", F.col("to").alias("last"), F.col("steps").alias("depth"),
+                                          F.lit(None).cast("string").alias("repeat"), F.lit(None).cast("string").alias("lowest"))
     endless = jumps.filter("not done")
     if not endless.isEmpty():
         found = found.unionByName(_cycles(nxt, endless))
     return starts.join(found.withColumnRenamed("node", "start"), "start", "left").select(
-        "start", F.coalesce("last", "start").alias("last"), F.coalesce("depth", F.lit(0)).cast("int").alias("depth"), "repeat")
+        "start", F.coalesce("last", "start").alias("last"), F.coalesce("depth", F.lit(0)).cast("int").alias("depth"), "repeat", "lowest")
 
 
 def scc_min(edges: DataFrame) -> DataFrame:

@@ -226,34 +226,29 @@ def created_mirrors(cat: dict, decisions: DataFrame) -> DataFrame:
     )
 
 
-def _propagation_rows(cat_persons: DataFrame, person_link: DataFrame, field: str, cycle_min: DataFrame) -> DataFrame:
-    """(person_id, old, new) for one field, one hop: lowest existing source wins, cycle minimum kept within its cycle."""
-    p = cat_persons.select("id", field)
+def followed_persons(cat: dict) -> DataFrame:
+    """(node, next): the person whose name and hidden flag each mirror takes over, the lowest of its sources.
+
+    Only links between existing people count. The person with the lowest id of a link
+    cycle follows nobody, so mutual mirrors settle on its values.
+    """
+    ids = cat["face_person"].select("id").distinct()
     links = (
-        person_link.select("source_person_id", "target_person_id")
-        .join(p.select(F.col("id").alias("source_person_id"), F.col(field).alias("src_val")), "source_person_id")
-        .join(p.select(F.col("id").alias("target_person_id"), F.col(field).alias("old")), "target_person_id")
+        cat["person_link"].select("source_person_id", "target_person_id")
+        .join(ids.withColumnRenamed("id", "source_person_id"), "source_person_id", "left_semi")
+        .join(ids.withColumnRenamed("id", "target_person_id"), "target_person_id", "left_semi")
     )
-    best = links.groupBy("target_person_id").agg(
-        F.min(F.struct("source_person_id", "src_val", "old")).alias("b")
-    ).select(F.col("target_person_id").alias("person_id"), F.col("b.source_person_id").alias("source_id"),
-             F.col("b.src_val").alias("new"), F.col("b.old").alias("old"))
-    # The lowest person of a cycle keeps its value against the others in it, not against a source outside.
-    protected = cycle_min.select(F.col("scc_min").alias("person_id"), F.col("node").alias("source_id"))
-    best = best.join(protected, ["person_id", "source_id"], "left_anti")
-    return best.filter(~F.col("old").eqNullSafe(F.col("new"))).select("person_id", "old", "new")
+    cycles = scc_min(links.select(F.col("source_person_id").alias("src"), F.col("target_person_id").alias("dst")))
+    return cut_lineage(origins(links).join(cycles.filter("node = scc_min"), "node", "left_anti"))
 
 
-def link_cycles(person_link: DataFrame) -> DataFrame:
-    """(node, scc_min) for persons on a link cycle."""
-    return scc_min(person_link.select(F.col("source_person_id").alias("src"), F.col("target_person_id").alias("dst")))
-
-
-def sync_person_field(cat: dict, field: str, cycle_min: DataFrame | None = None) -> DataFrame:
-    """One hop of propagation of ``field`` from origin persons to their mirrors."""
-    cm = link_cycles(cat["person_link"]) if cycle_min is None else cycle_min
-    persons = cat["face_person"].dropDuplicates(["id"])
-    return _propagation_rows(persons, cat["person_link"], field, cm)
+def sync_person_field(cat: dict, field: str, followed: DataFrame | None = None) -> DataFrame:
+    """(person_id, old, new): one hop of propagation of ``field`` from origin persons to their mirrors."""
+    followed = followed_persons(cat) if followed is None else followed
+    values = cat["face_person"].dropDuplicates(["id"]).select("id", field)
+    hops = followed.join(values.select(F.col("id").alias("next"), F.col(field).alias("new")), "next").join(
+        values.select(F.col("id").alias("node"), F.col(field).alias("old")), "node")
+    return hops.filter(~F.col("old").eqNullSafe(F.col("new"))).select(F.col("node").alias("person_id"), "old", "new")
 
 
 def backfill_person_thumbnails(cat: dict) -> DataFrame:
@@ -278,10 +273,10 @@ def backfill_person_thumbnails(cat: dict) -> DataFrame:
 
 def person_metadata_changes(cat: dict) -> DataFrame:
     """(person_id, field, old_value, new_value) for names, hidden flags and thumbnails, one hop each."""
-    cm = link_cycles(cat["person_link"])
-    names = sync_person_field(cat, "name", cm).select(
+    followed = followed_persons(cat)
+    names = sync_person_field(cat, "name", followed).select(
         "person_id", F.lit("name").alias("field"), F.col("old").alias("old_value"), F.col("new").alias("new_value"))
-    hidden = sync_person_field(cat, "isHidden", cm).select(
+    hidden = sync_person_field(cat, "isHidden", followed).select(
         "person_id", F.lit("isHidden").alias("field"), F.col("old").cast("string").alias("old_value"),
         F.col("new").cast("string").alias("new_value"))
     thumbs = backfill_person_thumbnails(cat).select(
@@ -291,35 +286,16 @@ def person_metadata_changes(cat: dict) -> DataFrame:
 
 
 def person_value_convergence(cat: dict) -> DataFrame:
-    """Apply name and hidden-flag propagation round after round until nothing changes.
+    """(person_id, name, isHidden) of every linked person once names and hidden flags have settled.
 
-    Crossing cycles can swap values for ever; then the first state that comes back is the result.
+    The values are those of the person at the end of the walk along ``followed_persons``.
+    Where crossing cycles leave a loop without an end, its lowest person takes that place.
     """
-    pl = cat["person_link"]
-    cm = cut_lineage(link_cycles(pl))
-    persons = cut_lineage(cat["face_person"].dropDuplicates(["id"]).select("id", "name", "isHidden"))
-    seen = set()
-    while True:
-        state = tuple(persons.agg(F.count("*"), F.bit_xor(F.xxhash64("id", "name", "isHidden"))).first())
-        if state in seen:
-            break
-        seen.add(state)
-        n = _propagation_rows(persons, pl, "name", cm).select(
-            F.col("person_id").alias("id"), F.col("new").alias("n_name"), F.lit(True).alias("has_name"))
-        h = _propagation_rows(persons, pl, "isHidden", cm).select(
-            F.col("person_id").alias("id"), F.col("new").alias("n_hidden"), F.lit(True).alias("has_hidden"))
-        changes = cut_lineage(n.join(h, "id", "full"))
-        if changes.isEmpty():
-            break
-        persons = cut_lineage(
-            persons.join(changes, "id", "left").select(
-                "id",
-                F.when(F.col("has_name").isNotNull(), F.col("n_name")).otherwise(F.col("name")).alias("name"),
-                F.when(F.col("has_hidden").isNotNull(), F.col("n_hidden")).otherwise(F.col("isHidden")).alias("isHidden"),
-            )
-        )
-    targets = pl.select(F.col("target_person_id").alias("id")).distinct()
-    return persons.join(targets, "id", "left_semi").select(F.col("id").alias("person_id"), "name", "isHidden")
+    values = cat["face_person"].dropDuplicates(["id"]).select("id", "name", "isHidden")
+    linked = cat["person_link"].select(F.col("target_person_id").alias("id")).distinct()
+    ends = walk(values.join(linked, "id", "left_semi").select(F.col("id").alias("start")), followed_persons(cat))
+    return ends.select(F.col("start").alias("person_id"), F.coalesce("lowest", "last").alias("id")).join(values, "id").select(
+        "person_id", "name", "isHidden")
 
 
 # Reference SQL (DuckDB) for face_box_matches: live faces of both sides of a live mapping with equal boxes.

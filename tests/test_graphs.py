@@ -73,7 +73,8 @@ def _plain_walk(nxt, start):
     seen = [start]
     while seen[-1] in nxt and nxt[seen[-1]] not in seen:
         seen.append(nxt[seen[-1]])
-    return (start, seen[-1], len(seen) - 1, nxt.get(seen[-1]))
+    repeat = nxt.get(seen[-1])
+    return (start, seen[-1], len(seen) - 1, repeat, min(seen[seen.index(repeat):]) if repeat else None)
 
 
 def test_walks_equal_link_by_link_ones(spark):
@@ -93,3 +94,44 @@ def test_long_chains_take_few_rounds(spark, monkeypatch):
     got = {r.start: (r.last, r.depth) for r in walk(chain.select(F.col("node").alias("start")), chain).collect()}
     assert got["n00000"] == ("n05000", 5000) and got["n04999"] == ("n05000", 1)
     assert len(stored) <= 16
+
+
+def _reached(links, start):
+    found, rest = set(), [start]
+    while rest:
+        new = {t for s, t in links if s == rest[-1]} - found
+        rest = [*rest[:-1], *new]
+        found |= new
+    return found
+
+
+def _settled(people, links):
+    """The person whose values each linked person ends up with, found by following links one by one."""
+    known = {(s, t) for s, t in links if s in people and t in people}
+    follows = {}
+    for person in {t for _, t in known}:
+        ring = {p for p in _reached(known, person) if person in _reached(known, p)}
+        if not ring or person != min(ring):
+            follows[person] = min(s for s, t in known if t == person)
+    result = {}
+    for person in people & {t for _, t in links}:
+        seen = [person]
+        while seen[-1] in follows and follows[seen[-1]] not in seen:
+            seen.append(follows[seen[-1]])
+        back = follows.get(seen[-1])
+        result[person] = min(seen[seen.index(back):]) if back else seen[-1]
+    return result
+
+
+def test_settled_values_equal_plain_following(spark):
+    rnd, people, links = random.Random(7), set(), set()
+    for group in range(25):  # small graphs side by side, with cycles, crossing cycles, loops and people without a row
+        nodes = [f"{group:02}{i}" for i in range(7)]
+        people |= set(nodes[:6])
+        links |= {(rnd.choice(nodes), rnd.choice(nodes)) for _ in range(rnd.randrange(3, 11))}
+    cat = _catalog(spark, [(p, f"name {p}") for p in sorted(people)], sorted(links))
+    want = {p: f"name {end}" for p, end in _settled(people, links).items()}
+    settled = {r.person_id: r.name for r in person_value_convergence(cat).collect()}
+    assert settled == want
+    after = _catalog(spark, [(p, settled.get(p, f"name {p}")) for p in sorted(people)], sorted(links))
+    assert sync_person_field(after, "name").isEmpty()

@@ -48,15 +48,15 @@ def _people(spark, links, names):
     return {"face_person": persons, "person_link": edges}
 
 
-def test_a_cycle_is_protected_only_from_itself(spark):
+def test_the_lowest_person_of_a_cycle_keeps_its_values(spark):
     names = {k: f"name {k}" for k in "1234"}
     inside = sync_person_field(_people(spark, [("2", "3"), ("3", "2")], names), "name")
     assert {r.person_id for r in inside.collect()} == {"3"}
     outside = sync_person_field(_people(spark, [("1", "2"), ("2", "3"), ("3", "2")], names), "name")
-    assert {(r.person_id, r.new) for r in outside.collect()} == {("2", "name 1"), ("3", "name 2")}
+    assert {(r.person_id, r.new) for r in outside.collect()} == {("3", "name 2")}
 
 
-def test_values_that_swap_for_ever_come_to_an_end(spark):
+def test_values_of_crossing_cycles_settle(spark):
     links = [("1", "4"), ("4", "2"), ("3", "2"), ("2", "3"), ("3", "1")]
     result = person_value_convergence(_people(spark, links, {k: f"name {k}" for k in "1234"}))
     assert result.count() == 4
