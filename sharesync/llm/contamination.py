@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.util import bounded_broadcast
+from ..operators.util import BROADCAST_MAX_ROWS, bounded_broadcast
 from ..session import cut_lineage
 
 #: What stands between words: ASCII characters that are neither letters nor digits.
@@ -37,12 +37,33 @@ def item_windows(benchmark: DataFrame, size: int) -> DataFrame:
         "item_id", F.slice("words", F.col("at"), F.lit(size)).alias("window"))
 
 
-def contaminated_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> tuple[DataFrame, DataFrame]:
+def _candidates(docs: DataFrame, keys: DataFrame, small: bool) -> DataFrame:
+    """Places of ``docs`` where a window of ``keys`` would lie by its rarest word, with the document's ``words``.
+
+    With ``small`` keys, which are broadcast, the words stay with each place, as nothing is shuffled. Otherwise
+    only numbers and single words are, and the words of a document join its places afterwards.
+    """
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of("text").alias("words"))
+    kept = ["doc_id", "text_hash", "words"] if small else ["doc_id", "text_hash"]
+    places = texts.withColumn("n_words", F.size("words")).select(*kept, "n_words", F.posexplode("words").alias("at", "word"))
+    start = F.col("at") - F.col("offset") + 1
+    fits = (start >= 1) & (start + F.col("length") - 1 <= F.col("n_words"))
+    found = places.withColumn("word", F.lower("word")).join(keys, "word").filter(fits).select(*kept, start.alias("start"), "length", "window_id", "passage")
+    if small:
+        return found
+    # Rows that repeat an id and its text have the same places.
+    found = cut_lineage(found.distinct().withColumnsRenamed({"doc_id": "__id", "text_hash": "__hash"}))
+    return texts.join(found, (F.col("text_hash") == F.col("__hash")) & F.col("doc_id").eqNullSafe(F.col("__id"))).drop("__id", "__hash")
+
+
+def contaminated_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10,
+                          broadcast_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, DataFrame]:
     """Where windows of ``benchmark`` (item_id, text) occur in ``docs`` (doc_id, text).
 
     Returns two tables: passages (doc_id, text_hash, start, length, window_id) with
     the start counted in words from 1, and items (window_id, item_id). Texts
-    without words hold and match nothing.
+    without words hold and match nothing. Up to ``broadcast_rows`` different windows
+    are sent to every task; more are joined by shuffles, with the same result.
     """
     windows = item_windows(benchmark, size).withColumn("passage", exact(F.col("window")))
     windows = cut_lineage(windows.withColumn("window_id", F.xxhash64("passage")))
@@ -51,7 +72,7 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10)
 
     # F.lower also changes letters beyond A-Z. As a join key that only adds candidates; exact() decides.
     tokens = distinct.select("window_id", F.posexplode("window").alias("offset", "word")).withColumn("word", F.lower("word"))
-    vocabulary = bounded_broadcast(tokens.select("word").distinct())
+    vocabulary = bounded_broadcast(tokens.select("word").distinct(), broadcast_rows)
     counts = (
         docs.select(F.explode(words_of("text")).alias("word")).select(F.lower("word").alias("word"))
         .join(vocabulary, "word", "left_semi").groupBy("word").agg(F.count("*").alias("uses"))
@@ -64,23 +85,15 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10)
         .join(distinct, "window_id")
         .select("window_id", "passage", F.size("window").alias("length"), F.col("rarest.word").alias("word"), F.col("rarest.offset").alias("offset"))
     )
-    keys = bounded_broadcast(cut_lineage(keys))
-
-    placed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of("text").alias("words"))
-    placed = placed.select("*", F.posexplode("words").alias("at", "word")).withColumn("word", F.lower("word"))
-    start = F.col("at") - F.col("offset") + 1
-    passages = (
-        placed.join(keys, "word")
-        .filter((start >= 1) & (start + F.col("length") - 1 <= F.size("words")))
-        .select("doc_id", "text_hash", start.alias("start"), "length", "window_id", "passage",
-                F.slice("words", start, F.col("length")).alias("found"))
-        .filter(exact(F.col("found")) == F.col("passage"))
-        .select("doc_id", "text_hash", "start", "length", "window_id")
-    )
+    keys = cut_lineage(keys)
+    small = keys.count() <= broadcast_rows
+    found = _candidates(docs, F.broadcast(keys) if small else keys, small)
+    passages = found.filter(exact(F.slice("words", F.col("start"), F.col("length"))) == F.col("passage")).select(
+        "doc_id", "text_hash", "start", "length", "window_id")
     return cut_lineage(passages), items
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """How much of each document lies in passages of ``benchmark``.
 
     Returns one row per row of ``docs``: doc_id, text_hash, n_words, n_hit (words
@@ -89,7 +102,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Data
     that repeat an id and its text get the same result; items without an id count
     as passages but are not listed.
     """
-    passages, items = contaminated_passages(docs, benchmark, size)
+    passages, items = contaminated_passages(docs, benchmark, size, broadcast_rows)
     document = ["doc_id", "text_hash"]
     hit = (
         passages.select(*document, F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("at")).distinct()
