@@ -69,6 +69,8 @@ FINDINGS = (
     ("password=", "reference", "\n", "", 0), ('secret: "', "reference", '"', "", 0), ("password: ", "stars", "\n", "", 0), ("token=", "stars", " ", "", 0),
     ("postgres://app:", "short", "@db/", "", 1), ("https://me:", "mixed", "@host/", "", 1), ("mysql://root:", "letters", "@db:", "", 1),
     ("https://shop.example/?password=", "short", "&user=", "", 1), ("http://host/order?secret=", "letters", "&id=", "", 1),
+    ("http://localhost:", "port", " ", "", 0), ("https://shop.example:", "port", "\n", "", 0),
+    ("see http://10.0.0.7:", "port", "?page=2", "", 0), ("grpc://api.internal:", "port", '"', "conf/app.yml", 0),
     ("amqp://app:", "marked", "@queue", "", 1), ("postgres://app:", "reference", "@db/", "", 0), ("redis://app:", "stars", "@cache", "", 0),
 )
 
@@ -88,6 +90,7 @@ def example_findings(spark: SparkSession, each: int = 60) -> DataFrame:
         "uuid": F.regexp_replace(F.substring(hexes, 1, 32), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5"),
         "digits": F.substring(F.translate(hexes, "abcdef", "123456"), F.lit(1), 12 + F.pmod("n", F.lit(6)).cast("int")),
         "path": F.concat_ws("/", F.lit(""), word(1), word(2), F.concat(word(3), F.col("n").cast("string"))),
+        "port": F.concat_ws("/", (F.col("n") * 997 % 60000 + 80).cast("string"), word(1), F.when(F.col("n") % 2 > 0, word(2))),
         "name": F.concat(word(1), F.initcap(word(2)), F.initcap(word(3)), F.col("n").cast("string")),
         "placeholder": F.concat_ws("_", F.lit("your"), word(1), word(2), F.lit("1234")),
         "short": F.concat(F.initcap(name), (F.col("n") * 37 + 10).cast("string"), F.when(F.col("n") % 3 > 0, mark).otherwise("")),
@@ -113,6 +116,7 @@ def _features() -> dict[str, Column]:
         "provider": s.rlike(PROVIDERS), "uuid": s.rlike("^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$"),
         "in_path": s.rlike("/.*/") | before.rlike(r"[/.]$"), "example_path": F.coalesce("path", F.lit("")).rlike(EXAMPLE_PATHS),
         "spaced": before.rlike(r":\s+$"), "reference": s.rlike(r"^[$%<{]+.*[}>%]$"), "repeated": s.rlike(r"^(.)\1*$"),
+        "port": before.rlike(r"://[^\s/@]*:$") & s.rlike(r"^[0-9]{2,5}(/|$)") & ~after.startswith("@"),
         "login": before.rlike(r"://[^\s:/@]*:$") & after.startswith("@"),
         "assigned": before.rlike(r"[=:]\s*[\"']?$"), "quoted": before.rlike("[\"']$") & after.rlike("^[\"']"),
         "secret_word": before.rlike(SECRET_WORDS + r"[^\s]*\s*\S{0,2}\s*\S{0,2}$"), "other_word": before.rlike(OTHER_WORDS + r"\S*\s*\S{0,2}\s*\S?$"),
