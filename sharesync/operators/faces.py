@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..contract import BOX
 from ..functions.ids import face_copy_id
+from ..session import cut_lineage
 from .persons import _live_link_faces, face_box_matches, mirror_persons
 
 
@@ -22,12 +23,11 @@ def copy_faces(cat: dict, faces: DataFrame, links: DataFrame | None = None,
 
     ``links`` restricts the pass to some mappings (link_id, source_asset_id,
     target_asset_id, target_user_id); by default all mappings whose assets exist.
-    Each copy points at the target tenant's version of the source face's person.
+    Each copy points at the target tenant's version of the source face's person; without
+    ``decisions`` of ``mirror_persons``, these are made for the people on missing boxes only.
     """
     all_links, live = _live_link_faces(cat, faces)
     links = all_links if links is None else links.join(all_links.select("link_id"), "link_id", "left_semi")
-    if decisions is None:
-        decisions, _ = mirror_persons(cat, faces)
     src = live.select(
         F.col("assetId").alias("source_asset_id"), F.col("id").alias("source_face_id"),
         F.col("personId").alias("source_person_id"), "imageWidth", "imageHeight", *BOX, "sourceType", "isVisible",
@@ -38,6 +38,10 @@ def copy_faces(cat: dict, faces: DataFrame, links: DataFrame | None = None,
     rest = ["source_face_id", "source_person_id", "imageWidth", "imageHeight", "sourceType", "isVisible", "link_id",
             "target_user_id"]
     one = j.groupBy("target_asset_id", *BOX).agg(F.min(F.struct(*rest)).alias("s")).select("target_asset_id", *BOX, "s.*")
+    if decisions is None:
+        one = cut_lineage(one)
+        people = one.filter("source_person_id is not null").select("source_person_id", "target_user_id").distinct()
+        decisions, _ = mirror_persons(cat, faces, pairs=people)
     d = decisions.select("source_person_id", "target_user_id", F.col("target_person_id").alias("mapped_person"))
     one = one.join(d, ["source_person_id", "target_user_id"], "left")
     return one.select(

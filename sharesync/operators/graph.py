@@ -94,16 +94,29 @@ def walk(starts: DataFrame, next_table: DataFrame) -> DataFrame:
         "start", F.coalesce("last", "start").alias("last"), F.coalesce("depth", F.lit(0)).cast("int").alias("depth"), "repeat", "lowest")
 
 
+def _without_trees(edges: DataFrame) -> DataFrame:
+    """``edges`` (src, dst, distinct) without nodes that hang, link by link from a single source each, on a node without a source.
+
+    None of them is on a cycle. They are found by one walk, so trees of any depth take few rounds.
+    """
+    single = cut_lineage(edges.groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("n"), F.min("src").alias("next")).filter("n = 1").drop("n"))
+    roots = edges.select(F.col("src").alias("last")).distinct().join(edges.select(F.col("dst").alias("last")), "last", "left_anti")
+    hanging = walk(single.select(F.col("node").alias("start")), single).filter("repeat is null").join(roots, "last", "left_semi")
+    gone = cut_lineage(hanging.select("start").union(roots))
+    return cut_lineage(edges.join(gone.withColumnRenamed("start", "src"), "src", "left_anti").join(
+        gone.withColumnRenamed("start", "dst"), "dst", "left_anti").select("src", "dst"))
+
+
 def scc_min(edges: DataFrame) -> DataFrame:
     """For every node on a directed cycle: (node, scc_min), the lowest id of its strongly connected component.
 
-    ``edges``: (src, dst).  Nodes on no cycle are trimmed first (repeatedly drop
-    nodes without an incoming or outgoing edge); the rest is split by
+    ``edges``: (src, dst).  Nodes on no cycle are trimmed first (whole trees at once,
+    then repeatedly nodes without an incoming or outgoing edge); the rest is split by
     forward-backward colouring: propagate the minimum id forward to a fixpoint,
     then each colour's root collects, backwards within its colour, the nodes of
     its component.  Found components are removed and the process repeats.
     """
-    e = cut_lineage(edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct())
+    e = _without_trees(cut_lineage(edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct()))
     self_loops = edges.filter(F.col("src") == F.col("dst")).select(F.col("src").alias("node")).distinct()
     # Trim nodes that cannot be on a cycle.
     while True:

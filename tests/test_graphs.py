@@ -135,3 +135,16 @@ def test_settled_values_equal_plain_following(spark):
     assert settled == want
     after = _catalog(spark, [(p, settled.get(p, f"name {p}")) for p in sorted(people)], sorted(links))
     assert sync_person_field(after, "name").isEmpty()
+
+
+def test_values_pass_down_long_chains_in_few_rounds(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: stored.append(1) or cut_lineage(df))
+    name = lambda k: F.format_string("p%05d", k)
+    people = spark.range(3001).select(name("id").alias("id"), F.concat(F.lit("name "), F.col("id")).alias("name"), F.lit(False).alias("isHidden"))
+    links = spark.range(3000).select(name("id").alias("source_person_id"), name(F.col("id") + 1).alias("target_person_id"))
+    back = spark.createDataFrame([("q2", "q1"), ("q1", "q2"), ("p03000", "q2")], links.schema)  # a cycle that the chain leads to
+    pair = spark.createDataFrame([("q1", "one", True), ("q2", "two", False)], people.schema)
+    found = person_value_convergence({"face_person": people.union(pair), "person_link": links.union(back)})
+    assert {(r.name, r["count"]) for r in found.groupBy("name").count().collect()} == {("name 0", 3001), ("one", 1)}
+    assert len(stored) <= 50
