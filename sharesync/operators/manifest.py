@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.paths import inside_root, normalize_path, person_thumbnail_path
+from ..session import cut_lineage
 from .util import union_all
 
 
@@ -21,10 +22,12 @@ def settle_file_ops(links: DataFrame, unlinks: DataFrame, in_use: DataFrame) ->
     path: a file is removed only if it lies under the upload root, no remaining row names it and no link reads or makes it.
     """
     links = links.select(normalize_path("source_path").alias("source_path"), normalize_path("path").alias("path"))
-    links = links.groupBy("path").agg(F.min("source_path").alias("source_path"))
+    links = cut_lineage(links.groupBy("path").agg(F.min("source_path").alias("source_path")))
     needed = in_use.filter("path is not null").select(normalize_path("path").alias("path")).union(
         links.select("path")).union(links.select(F.col("source_path").alias("path")))
-    gone = unlinks.filter(inside_root("path")).select(normalize_path("path").alias("path")).distinct().join(needed, "path", "left_anti")
+    gone = cut_lineage(unlinks.filter(inside_root("path")).select(normalize_path("path").alias("path")).distinct())
+    # All paths in use are many; only those that were to go matter.
+    gone = gone.join(cut_lineage(needed.join(gone, "path", "left_semi").distinct()), "path", "left_anti")
     return links.select(F.lit("link").alias("op"), "source_path", "path").unionByName(
         gone.select(F.lit("unlink").alias("op"), F.lit(None).cast("string").alias("source_path"), "path"))
 

@@ -91,7 +91,10 @@ def face_box_matches(cat: dict, faces: DataFrame, people: DataFrame | None = Non
         F.col("assetId").alias("target_asset_id"), F.col("id").alias("target_face_id"),
         F.col("personId").alias("target_person_id"), *[F.col(b) for b in ("boundingBoxX1", "boundingBoxY1", "boundingBoxX2", "boundingBoxY2")],
     )
-    j = links.join(src, "source_asset_id").join(
+    sources = links.join(src, "source_asset_id")
+    if people is not None:  # few faces, so those of the replicas need not be shuffled
+        sources = cut_lineage(sources)
+    j = sources.join(
         tgt, ["target_asset_id", "boundingBoxX1", "boundingBoxY1", "boundingBoxX2", "boundingBoxY2"]
     )
     return cut_lineage(j.select(
@@ -164,7 +167,7 @@ def needed_person_pairs(cat: dict, faces: DataFrame, links: DataFrame | None = N
     links = all_links if links is None else links
     src = live.filter(F.col("personId").isNotNull()).select(
         F.col("assetId").alias("source_asset_id"), F.col("personId").alias("source_person_id")
-    ).distinct()
+    )
     return links.select("source_asset_id", "target_user_id").distinct().join(src, "source_asset_id").select(
         "source_person_id", "target_user_id"
     ).distinct()

@@ -531,7 +531,8 @@ def cycle_file_manifest(spark: SparkSession, location: str) -> DataFrame:
     cat = _cat(spark, location)
     files, _ = CLN.copy_asset_files(cat, _clones(cat))
     thumbs = PE.backfill_person_thumbnails(cat).select("source_path", F.col("new_path").alias("path"))
-    mirrors = MF.mirror_thumbnails(cat, PE.mirror_persons(cat, _faces(cat))[1])
+    # Faces that are stored twice name the same people, and each person counts once.
+    mirrors = MF.mirror_thumbnails(cat, PE.mirror_persons(cat, cat["media_face"])[1])
     assets = cut_lineage(CL.deleted_source_replicas(cat).select(F.col("target_asset_id").alias("id")).distinct())
     persons = cut_lineage(CL.delete_orphan_persons(cat).select(F.col("person_id").alias("id")))
     return MF.settle_file_ops(files.select("source_path", "path").union(thumbs).union(mirrors), MF.paths_of(cat, assets, persons),
