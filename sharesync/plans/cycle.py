@@ -185,14 +185,14 @@ def deletion_phase(cat: WorkingCatalog) -> tuple[dict[str, int], DataFrame, Data
     gone, n = stored(CL.deleted_source_replicas(cat).select(F.col("target_asset_id").alias("id")))
     if n:
         n = CL.carry_out(cat, cut_lineage(CL.cascade(cat, "media_asset", gone)))["media_asset"]
-    faces = dedup_faces(cat)
+    faces = cat["media_face"]  # copies of a row lead to the same decisions, and only rows that change are written, once
     matches = PE.face_box_matches(cat, faces)
     decisions, created = PE.mirror_persons(cat, faces, matches)
     reassigned, moved = stored(FA.reassign_faces(cat, faces, decisions, matches))
     thumbnails = gone.sparkSession.createDataFrame([], PATHS)
     if moved:
         thumbnails = _use_mirrors(cat, decisions, created, reassigned.select(F.col("new_person_id").alias("id")))
-        rows = faces.join(reassigned.select(F.col("target_face_id").alias("id"), "new_person_id"), "id")
+        rows = faces.join(reassigned.select(F.col("target_face_id").alias("id"), "new_person_id"), "id").dropDuplicates(["id"])
         cat.write("media_face", rows.withColumn("personId", F.col("new_person_id")))
     orphans, cleaned = stored(CL.delete_orphan_persons(cat).select(F.col("person_id").alias("id")))
     if cleaned:
