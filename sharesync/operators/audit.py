@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..contract import REASON_DUPLICATE_FILENAME
 from ..functions.keys import capture_date, local_second, stem, with_zone_resolved
+from ..session import cut_lineage
 from .changes import insert_if_absent
 from .cleanup import adopted_persons, apply_cascade, cascade_delete_assets, unused_thumbnails
 from .jobs import norm_id
@@ -100,11 +101,14 @@ def reset_replicas(cat: dict) -> tuple[DataFrame, DataFrame]:
 
 
 def _remove(cat: dict, links: DataFrame, plinks: DataFrame, skips: DataFrame | None):
+    # Stored first, as their sizes then let Spark leave the large tables in place where few rows go.
+    links, plinks = cut_lineage(links), cut_lineage(plinks)
     assets = cat["media_asset"].select(F.col("id").alias("row_id"))
-    replicas = links.select(F.col("target_asset_id").alias("row_id")).distinct().join(assets, "row_id", "left_semi")
+    replicas = cut_lineage(assets.join(links.select(F.col("target_asset_id").alias("row_id")), "row_id", "left_semi").distinct())
     persons = cat["face_person"].select(F.col("id").alias("row_id"))
     own = adopted_persons(cat).select(F.col("person_id").alias("row_id"))
-    mirrors = plinks.select(F.col("target_person_id").alias("row_id")).distinct().join(persons, "row_id", "left_semi").join(own, "row_id", "left_anti")
+    mirrors = persons.join(plinks.select(F.col("target_person_id").alias("row_id")), "row_id", "left_semi").distinct()
+    mirrors = cut_lineage(mirrors.join(own, "row_id", "left_anti"))
     cleared = cat["media_face"].join(mirrors, F.col("personId") == F.col("row_id"), "left_semi").select(
         F.col("id").alias("row_id")).distinct()
     parts = [

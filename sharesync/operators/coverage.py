@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from . import audit, cloning, selection
 from .jobs import runnable_jobs
 from .util import bounded_broadcast
@@ -56,12 +57,17 @@ def purge_preview(cat: dict, tenant: DataFrame) -> DataFrame:
     """
     links = (
         cat["asset_link"].join(tenant.select(F.col("tenant").alias("target_user_id")).distinct(), "target_user_id", "left_semi")
-        .join(cat["media_asset"].select(F.col("id").alias("target_asset_id")), "target_asset_id", "left_semi")
         .select(F.col("id").alias("link_id"), "source_asset_id", "target_asset_id", "target_user_id")
     )
-    purged = audit.apply_removal(cat, *audit.purge_tenant(cat, tenant))
+    links = cut_lineage(links)
+    replicas = cat["media_asset"].select(F.col("id").alias("target_asset_id")).join(links, "target_asset_id", "left_semi")
+    links = cut_lineage(links.join(replicas, "target_asset_id", "left_semi"))
+    report, changes = audit.purge_tenant(cat, tenant)
+    purged = audit.apply_removal(cat, cut_lineage(report), cut_lineage(changes.filter("action != 'unlink'")))  # no file is touched here
     planned = selection.share_plan(purged).select(F.col("asset_id").alias("source_asset_id"), "target_user_id", F.col("outcome").alias("planned"), "target_path")
+    planned = cut_lineage(planned.join(links, ["source_asset_id", "target_user_id"], "left_semi"))
     sources = purged["media_asset"].filter("deletedAt is null").select(F.col("id").alias("source_asset_id"), F.lit(True).alias("live"))
+    sources = cut_lineage(sources.join(links, "source_asset_id", "left_semi"))
     skips = purged["skip_list"].select("source_asset_id", "target_user_id", F.lit(True).alias("skip")).distinct()
     pair = ["source_asset_id", "target_user_id"]
     found = links.join(planned, pair, "left").join(sources, "source_asset_id", "left").join(skips, pair, "left")

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from test_round_trip import FRIEND, LIBRARY, OWNER, catalog, one_video
 
+from sharesync.operators.audit import purge_tenant
 from sharesync.operators.cleanup import apply_cascade, cascade
 from sharesync.operators.coverage import purge_preview, share_problems, uncovered_replicas
 from sharesync.operators.manifest import settle_file_ops
@@ -22,6 +23,14 @@ def test_links_and_removals_of_one_path_are_settled(spark):
     assert got == [("link", "/data/a", "/data/x"), ("link", "/data/old", "/data/y"), ("unlink", None, "/data/z")]
 
 
+def test_paths_in_use_are_reduced_before_they_meet_removals(spark):
+    links = spark.createDataFrame([("/data/a", "/data/b")], "source_path string, path string")
+    unlinks = spark.createDataFrame([("/data/3",), ("/data/z",)], "path string")
+    ops = settle_file_ops(links, unlinks, spark.range(1000).selectExpr("concat('/data/', id) AS path"))
+    assert "Range" not in ops._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(tuple(r) for r in ops.collect()) == [("link", "/data/a", "/data/b"), ("unlink", None, "/data/z")]
+
+
 def test_replicas_are_explained_by_any_fitting_prefix(spark):
     job = {"source_user_id": OWNER, "target_user_id": FRIEND, "target_library_id": LIBRARY, "target_path_prefix": "/t/"}
     prefixes = ["/photos/lake", "/photos/lake/2", "/other", "/p"]
@@ -65,6 +74,12 @@ def test_a_purge_preview_tells_what_comes_back(spark):
                    "held": ("skipped", False, None), "off": ("not_eligible", False, None)}
 
 
+def test_a_purge_finds_its_replicas_and_mirrors_once(spark):
+    report, _ = purge_tenant(one_video(spark), spark.createDataFrame([(FRIEND,)], "tenant string"))
+    for kind in ("asset", "person", "asset_link"):
+        assert "Join" not in report.filter(f"kind = '{kind}'")._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_cascades_follow_the_declared_edges_down(spark):
     cat = one_video(spark)
     video = cat["media_asset"].select("id")
