@@ -71,7 +71,7 @@ def run_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, m
             links = result["manifest"].filter(F.col("op") == "link")
             apply_file_ops(links, media_root).write.mode("overwrite").parquet(f"{root}/_linked/batch={batch_id}")
         result["stats"].write.mode("overwrite").parquet(f"{root}/_stats/batch={batch_id}")
-        write_snapshot(result["catalog"], root, version)
+        write_snapshot(result["catalog"], root, version, base)
     return True
 
 

@@ -62,7 +62,7 @@ def follow_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str
         return False
     base = read_snapshot(spark, root, max(v for v in committed_versions(spark, root) if v < version))
     with temporary_stages(spark):
-        write_snapshot(apply_events(base, batch), root, version)
+        write_snapshot(apply_events(base, batch), root, version, base)
     return True
 
 

@@ -2,13 +2,14 @@
 
 import tempfile
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from test_round_trip import catalog, one_video
 
 from sharesync.sources.snapshots import latest_version, read_snapshot, write_snapshot
-from sharesync.streaming.feed import apply_events, row_events, start_feed_stream
+from sharesync.streaming.feed import apply_events, follow_batch, row_events, start_feed_stream
 
 PEOPLE = [{"id": str(i), "name": f"person {i}"} for i in range(6)]
 
@@ -70,6 +71,19 @@ def test_a_stream_of_events_gives_the_same_catalog(spark, before):
     assert state(read_snapshot(spark, f"{work}/catalog")) == EXPECTED
 
 
+def test_a_version_stores_only_what_its_events_changed(spark, before):
+    root = f"{tempfile.mkdtemp(prefix='feed-test-')}/catalog"
+    write_snapshot(before, root, 0)
+    events = events_of(spark)
+    assert follow_batch(spark, events[0], 0, root) and follow_batch(spark, events[6], 1, root)
+    assert not follow_batch(spark, events[6], 1, root)
+    for version in (1, 2):
+        assert {p.stem for p in Path(root, f"v{version}").glob("*.parquet")} == {"face_person", "feed_position"}
+    cat = read_snapshot(spark, root)
+    assert {r.name for r in cat["face_person"].filter("id in (0, 6)").collect()} == {"first", "new"}
+    assert [r.assetId for r in cat["media_face"].collect()] == ["b"] and cat.held["media_face"] == 0
+
+
 def test_a_deleted_source_reaches_its_replica(spark):
     work = tempfile.mkdtemp(prefix="feed-cycle-test-")
     cat = one_video(spark)
