@@ -28,6 +28,11 @@ def clone_pairs(plan: DataFrame) -> DataFrame:
 
 def clone_assets(cat: dict, plan: DataFrame) -> DataFrame:
     """The replica asset rows, in the asset table's schema."""
+    return clones_with_sources(cat, plan).drop("source_asset_id", "source_user_id")
+
+
+def clones_with_sources(cat: dict, plan: DataFrame) -> DataFrame:
+    """The replica asset rows with the source asset and its owner, for copying what belongs to it."""
     pairs = clone_pairs(plan)
     src = cat["media_asset"].select(F.col("id").alias("source_asset_id"), *CLONE_COPIED)
     j = pairs.join(src, "source_asset_id")
@@ -46,13 +51,7 @@ def clone_assets(cat: dict, plan: DataFrame) -> DataFrame:
             cols.append(F.lit(CLONE_FORCED[name]).cast(dtype).alias(name))
         else:
             cols.append(F.col(name).cast(dtype).alias(name))
-    return j.select(*cols)
-
-
-def clones_with_sources(cat: dict, plan: DataFrame) -> DataFrame:
-    """The replica asset rows with the source asset and its owner, for copying what belongs to it."""
-    pairs = clone_pairs(plan).select("source_asset_id", F.col("replica_id").alias("id"), "source_user_id")
-    return clone_assets(cat, plan).join(pairs, "id")
+    return j.select(*cols, "source_asset_id", "source_user_id")
 
 
 def copy_exif(cat: dict, clones: DataFrame) -> DataFrame:

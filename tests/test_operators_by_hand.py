@@ -55,6 +55,7 @@ def test_skips_stamps_and_albums_of_a_plan(candidates, plan):
     assert rows(cloning.skip_rows(plan, NOW), "source_asset_id", "target_user_id", "reason", "skipped_at") == {
         ("a4", FRIEND, "duplicate_checksum", NOW), ("a6", FRIEND, "duplicate_filename", NOW)}
     clones = cloning.clones_with_sources(candidates, plan)
+    assert clones._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1  # the plan names the sources already
     replica = clones.first().id
     stamps = cloning.stamp_job_status(candidates, clones, NOW)
     assert [tuple(r) for r in stamps.collect()] == [(replica, NOW, NOW, NOW, THEN)]
