@@ -32,6 +32,8 @@ PIECES = "doc_id long, row long, piece int, start long, length long, ids array<i
 
 #: Stands between words that are encoded together: a control character that makes one token.
 PART = "\x01"
+#: Punctuation that makes tokens of its own after a letter or digit; an apostrophe can belong to the word.
+MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class WordTokenizer:
@@ -48,26 +50,49 @@ class WordTokenizer:
         self.special = [t.content for t in self.model.get_added_tokens_decoder().values()]
         # Words are in lower case already, so none of them may pass for a special token.
         self.model.encode_special_tokens = True
+        suffix = getattr(self.model.model, "end_of_word_suffix", None)
+        self.last = np.zeros(self.model.get_vocab_size(), bool)
+        self.last[[i for t, i in self.model.get_vocab().items() if suffix and t.endswith(suffix)]] = True
+
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """The ids of words of letters alone: each has one token that ends it, unless the vocabulary splits some."""
+        ids = np.array(self.model.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (np.flatnonzero(self.last[ids]) + 1).tolist()
+        if len(ends) == len(words):
+            return [ids[a:b].tobytes() for a, b in zip([0, *ends], ends, strict=False)]
+        return self._encode_apart(words)
+
+    def _encode_apart(self, words: list[str]) -> list[bytes]:
+        (found,) = self.model.encode_batch_fast([f" {PART} ".join([*words, ""])], add_special_tokens=False)
+        (part,) = self.model.encode(PART, add_special_tokens=False).ids
+        ids = np.array(found.ids, "<u4")
+        ends = np.flatnonzero(ids == part).tolist()
+        if len(ends) == len(words):
+            return [ids[a + 1 : b].tobytes() for a, b in zip([-1, *ends], ends, strict=False)]
+        # A word holds the mark itself.
+        return [np.array(e.ids, "<u4").tobytes() for e in self.model.encode_batch_fast(words, add_special_tokens=False)]
 
     def _word_ids(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word. A full stop or comma after a letter or digit is a token of its own."""
-        cut = [(w[:-1], w[-1:]) if w[-1:] in (b".", b",") and w[:-1].isascii() and w[-2:-1].isalnum() else (w, b"") for w in words]
-        new = list({part for both in cut for part in both} - self.known.keys())
+        """The ids of each word. Punctuation that follows a letter or digit at its end is encoded by itself."""
+        ids = list(map(self.known.get, words))
+        rest = [i for i, found in enumerate(ids) if found is None]
+        cut = []
+        for w in map(words.__getitem__, rest):
+            stem = w.rstrip(MARKS)
+            cut.append((stem, w[len(stem) :]) if stem[-1:].isalnum() else (w, b""))
+        parts = {part for both in cut for part in both}
+        new = list(parts - self.known.keys())
         if len(self.known) + len(new) > self.remember:
-            self.known, new = {b"": b""}, list({part for both in cut for part in both} - {b""})
-        for start in range(0, len(new), 1000):
-            some = new[start : start + 1000]
-            texts = [w.decode("utf-8", "replace") for w in some]
-            (found,) = self.model.encode_batch_fast([f" {PART} ".join([*texts, ""])], add_special_tokens=False)
-            (part,) = self.model.encode(PART, add_special_tokens=False).ids
-            ids = np.array(found.ids, "<u4")
-            ends = np.flatnonzero(ids == part).tolist()
-            if len(ends) == len(some):
-                self.known.update((w, ids[a + 1 : b].tobytes()) for w, a, b in zip(some, [-1, *ends], ends, strict=False))
-            else:  # a word holds the mark itself
-                one_by_one = self.model.encode_batch_fast(texts, add_special_tokens=False)
-                self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, one_by_one, strict=True))
-        return [self.known[w] + self.known[mark] for w, mark in cut]
+            self.known, new = {b"": b""}, list(parts - {b""})
+        texts = [w.decode("utf-8", "replace") for w in new]
+        for letters, encode in ((True, self._encode_letters), (False, self._encode_apart)):
+            some = [i for i, text in enumerate(texts) if text.isalpha() == letters]
+            for start in range(0, len(some), 1000):
+                at = some[start : start + 1000]
+                self.known.update(zip([new[i] for i in at], encode([texts[i] for i in at]), strict=True))
+        for i, (stem, marks) in zip(rest, cut, strict=True):
+            ids[i] = self.known[stem] + self.known[marks]
+        return ids
 
     def encode(self, texts: pa.Array, end: int) -> list[np.ndarray]:
         """The ids of each text, followed by ``end``; as ``Tokenizer.encode`` gives them without adding special tokens."""
@@ -76,10 +101,8 @@ class WordTokenizer:
         codes, bounds, words = tokenized(pc.if_else(pa.array(whole), "", texts))
         ids = [*self._word_ids(words.to_pylist()[:-1]), np.array([end], "<u4").tobytes()]
         sizes = np.array([len(i) // 4 for i in ids])
-        starts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), "<u4")
-        ends = np.cumsum(sizes[codes])
-        places = np.repeat(starts[codes] - ends + sizes[codes], sizes[codes]) + np.arange(ends[-1] if len(ends) else 0)
-        found = np.split(flat[places], np.r_[0, ends][bounds[1:-1]]) if len(texts) else []
+        lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype("i4"), np.frombuffer(b"".join(ids), "<u4")).take(pa.array(codes))
+        found = np.split(np.asarray(lists.values), np.asarray(lists.offsets)[bounds[1:-1]]) if len(texts) else []
         for i in np.flatnonzero(whole):
             self.model.encode_special_tokens = False
             found[i] = np.array([*self.model.encode(texts[i].as_py(), add_special_tokens=False).ids, end], "<u4")
