@@ -109,7 +109,7 @@ def _sketches(width: int, k: int):
         for doc_id, text_hash, text in rows_of(batches, "doc_id", "text_hash", "text"):
             values = shingle_set(text, width)
             key = xxhash.xxh3_128_digest(values.tobytes()) if len(values) else None
-            found.append((doc_id, text_hash, len(values), key, values[:k]))
+            found.append((doc_id, text_hash, len(values), key, values[:k].copy()))  # a view would keep the whole set
             if len(found) == 2000:
                 yield batch()
                 found.clear()
@@ -151,10 +151,26 @@ def _overlaps(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_
     return counts
 
 
+def _spanning(hit: np.ndarray, left: np.ndarray, right: np.ndarray, root: np.ndarray) -> list[np.ndarray]:
+    """Links (a, b) that connect what ``hit`` does, at most one for each class; those of ``right`` with one ``root`` are connected already."""
+    x, y = np.nonzero(hit)
+    lowest, low = left.copy(), right.copy()
+    while True:
+        before = lowest.sum() + low.sum()
+        np.minimum.at(low, y, lowest[x])
+        np.minimum.at(lowest, x, low[y])
+        if lowest.sum() + low.sum() == before:
+            break
+    x, y = np.unique(x), np.unique(y)
+    y = y[np.unique(np.stack([low[y], root[y]]), axis=1, return_index=True)[1]]
+    a, b = np.r_[lowest[x], low[y]], np.r_[left[x], right[y]]
+    return [a[a < b], b[a < b]]
+
+
 def _close(percent: int, sketch: int | None):
     """Compare the two sides of each block: of sketches, return the classes with a near partner, of whole sets the links.
 
-    A class gets one link to each component, which is enough to connect them.
+    Links lead from the smallest class that is reached within the block, one to each other class or component.
     """
 
     def run(batches):
@@ -192,11 +208,7 @@ def _close(percent: int, sketch: int | None):
                     out = [np.full(len(x) + len(y), key), np.concatenate([x, y]), np.arange(len(x) + len(y)) < len(x)]
                     names = ["key", "cid", "on_left"]
                 else:
-                    x, y = np.nonzero(hit)
-                    component = np.unique(root[b], return_inverse=True)[1]
-                    pick = np.unique(x * len(b) + component[y], return_index=True)[1]
-                    x, y = cid[a[x[pick]]], cid[b[y[pick]]]
-                    out, names = [np.minimum(x, y), np.maximum(x, y)], ["a", "b"]
+                    out, names = _spanning(hit, cid[a], cid[b], root[b]), ["a", "b"]
                 if len(out[0]):
                     yield pa.RecordBatch.from_arrays([pa.array(o) for o in out], names)
 

@@ -49,6 +49,16 @@ def test_union_sketch_counts_the_lowest_values_only():
     assert got.tolist() == [len(set(np.union1d(a, b)[:k]) & set(a) & set(b)) for a, b in sets]
 
 
+def test_a_large_group_gets_one_link_for_each_class():
+    left, right = np.arange(0, 40, 4), np.arange(100)
+    hit = np.ones((10, 100), bool) & (left[:, None] != right)
+    a, b = near_duplicates._spanning(hit, left, right, right)
+    assert set(a.tolist()) == {0} and set(b.tolist()) == set(range(1, 100)) and len(set(zip(a.tolist(), b.tolist(), strict=True))) == 99
+    chain = np.array([[1, 0, 0], [1, 1, 0], [0, 1, 1]], bool)  # connects all six over several steps
+    a, b = near_duplicates._spanning(chain, np.array([7, 5, 3]), np.array([8, 6, 4]), np.array([8, 6, 4]))
+    assert sorted(zip(a.tolist(), b.tolist(), strict=True)) == [(3, k) for k in range(4, 9)]
+
+
 def test_a_near_copy_without_id_goes(spark):
     text = " ".join(f"w{k}" for k in range(40))
     rows = [(7, text), (None, text + " more"), (None, "something else that stands alone here"), (None, None)]
