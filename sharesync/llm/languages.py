@@ -134,8 +134,8 @@ def identify_languages(docs: DataFrame, model: KernelClassifier) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for start in range(0, batch.num_rows, 128):
-                part = batch.slice(start, 128)
+            for start in range(0, batch.num_rows, 32):
+                part = batch.slice(start, 32)
                 texts = [None if t is None else t.decode("utf-8", "replace") for t in part.column("__text").to_pylist()]
                 labels, scores = zip(*model.predict(texts), strict=True)
                 yield pa.RecordBatch.from_arrays(
