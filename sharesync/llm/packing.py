@@ -34,74 +34,112 @@ PIECES = "doc_id long, row long, piece int, start long, length long, ids array<i
 PART = "\x01"
 #: Punctuation that makes tokens of its own after a letter or digit; an apostrophe can belong to the word.
 MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+IS_MARK = np.isin(np.arange(256), list(MARKS))
+#: ASCII letters and digits.
+IS_PLAIN = np.array([bytes([c]).isalnum() for c in range(256)])
+#: New words that are encoded at once.
+WORDS = 1000
+
+
+def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.Array:
+    """Consecutive values as lists of the given sizes."""
+    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype("i4"), values)
+
+
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Two parts of each word, one after the other: up to its last letter or digit if only punctuation follows, and that punctuation.
+
+    Other words are whole, with an empty second part.
+    """
+    bounds = np.frombuffer(words.buffers()[1], "i4")[words.offset : words.offset + len(words) + 1] if len(words) else np.zeros(1, "i4")
+    text = np.frombuffer(words.buffers()[2] or b"", np.uint8)[: bounds[-1]]
+    # Behind the last character that is no punctuation, up to each place.
+    stops = np.r_[0, np.maximum.accumulate(np.where(IS_MARK[text], 0, np.arange(1, len(text) + 1, dtype="i4")))]
+    stems = stops[bounds[1:]]
+    stems = np.where((stems > bounds[:-1]) & IS_PLAIN[text[stems - 1]], stems, bounds[1:]) if len(text) else bounds[1:]
+    cuts = np.r_[np.c_[bounds[:-1], stems].ravel(), bounds[-1]].astype("i4")
+    return pa.Array.from_buffers(pa.binary(), 2 * len(words), [None, pa.py_buffer(cuts), pa.py_buffer(text)])
 
 
 class WordTokenizer:
     """Encodes texts by their distinct words and remembers those.
 
     For vocabularies of lower-case words, where white space ends each token and is dropped.
+    Words and ids are remembered in two Arrow arrays, which take a few bytes a word.
     """
 
-    def __init__(self, path: str, remember: int = 300_000):
+    def __init__(self, path: str, remember: int = 400_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.model, self.known, self.remember = Tokenizer.from_file(path), {b"": b""}, remember
+        self.model, self.remember = Tokenizer.from_file(path), remember
         self.special = [t.content for t in self.model.get_added_tokens_decoder().values()]
         # Words are in lower case already, so none of them may pass for a special token.
         self.model.encode_special_tokens = True
         suffix = getattr(self.model.model, "end_of_word_suffix", None)
         self.last = np.zeros(self.model.get_vocab_size(), bool)
         self.last[[i for t, i in self.model.get_vocab().items() if suffix and t.endswith(suffix)]] = True
+        self._forget()
 
-    def _encode_letters(self, words: list[str]) -> list[bytes]:
-        """The ids of words of letters alone: each has one token that ends it, unless the vocabulary splits some."""
-        ids = np.array(self.model.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
-        ends = (np.flatnonzero(self.last[ids]) + 1).tolist()
-        if len(ends) == len(words):
-            return [ids[a:b].tobytes() for a, b in zip([0, *ends], ends, strict=False)]
-        return self._encode_apart(words)
+    def _forget(self) -> None:
+        self.words, self.ids = pa.array([b""], pa.binary()), pa.array([[]], pa.list_(pa.uint32()))
+
+    @property
+    def known(self) -> list[bytes]:
+        """The words that are remembered."""
+        return self.words.to_pylist()
+
+    def _encode_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words of letters alone, and how many each has: one token ends each word, unless the vocabulary splits some."""
+        ids = np.array(self.model.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(self.last[ids]) + 1
+        return (ids[: ends[-1]], np.diff(ends, prepend=0)) if len(ends) == len(words) else self._encode_apart(words)
 
-    def _encode_apart(self, words: list[str]) -> list[bytes]:
+    def _encode_apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         (found,) = self.model.encode_batch_fast([f" {PART} ".join([*words, ""])], add_special_tokens=False)
         (part,) = self.model.encode(PART, add_special_tokens=False).ids
-        ids = np.array(found.ids, "<u4")
-        ends = np.flatnonzero(ids == part).tolist()
+        ids = np.array(found.ids, np.uint32)
+        ends = np.flatnonzero(ids == part)
         if len(ends) == len(words):
-            return [ids[a + 1 : b].tobytes() for a, b in zip([-1, *ends], ends, strict=False)]
+            return ids[ids != part], np.diff(ends, prepend=-1) - 1
         # A word holds the mark itself.
-        return [np.array(e.ids, "<u4").tobytes() for e in self.model.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _word_ids(self, words: list[bytes]) -> list[bytes]:
+        each = [np.array(e.ids, np.uint32) for e in self.model.encode_batch_fast(words, add_special_tokens=False)]
+        return np.concatenate(each), np.array([len(e) for e in each])
+
+    def _places(self, parts: pa.Array) -> np.ndarray:
+        """Where different words stand among the remembered ones, after those that are new have been encoded."""
+        at = pc.index_in(parts, self.words)
+        if len(self.words) + at.null_count > self.remember:
+            self._forget()
+            at = pc.index_in(parts, self.words)
+        new = np.flatnonzero(at.is_null())
+        texts = [w.decode("utf-8", "replace") for w in parts.take(pa.array(new)).to_pylist()]
+        letters = np.fromiter(map(str.isalpha, texts), bool, len(texts))
+        order, found = [], []
+        for some, encode in ((np.flatnonzero(letters), self._encode_letters), (np.flatnonzero(~letters), self._encode_apart)):
+            order.append(new[some])
+            found += (encode([texts[i] for i in some[start : start + WORDS]]) for start in range(0, len(some), WORDS))
+        places, order = at.fill_null(0).to_numpy().copy(), np.concatenate(order)
+        if found:
+            places[order] = len(self.words) + np.arange(len(order))
+            ids = _lists(np.concatenate([sizes for _, sizes in found]), np.concatenate([ids for ids, _ in found]))
+            self.words, self.ids = pa.concat_arrays([self.words, parts.take(pa.array(order))]), pa.concat_arrays([self.ids, ids])
+        return places
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
         """The ids of each word. Punctuation that follows a letter or digit at its end is encoded by itself."""
-        ids = list(map(self.known.get, words))
-        rest = [i for i, found in enumerate(ids) if found is None]
-        cut = []
-        for w in map(words.__getitem__, rest):
-            stem = w.rstrip(MARKS)
-            cut.append((stem, w[len(stem) :]) if stem[-1:].isalnum() else (w, b""))
-        parts = {part for both in cut for part in both}
-        new = list(parts - self.known.keys())
-        if len(self.known) + len(new) > self.remember:
-            self.known, new = {b"": b""}, list(parts - {b""})
-        texts = [w.decode("utf-8", "replace") for w in new]
-        for letters, encode in ((True, self._encode_letters), (False, self._encode_apart)):
-            some = [i for i, text in enumerate(texts) if text.isalpha() == letters]
-            for start in range(0, len(some), 1000):
-                at = some[start : start + 1000]
-                self.known.update(zip([new[i] for i in at], encode([texts[i] for i in at]), strict=True))
-        for i, (stem, marks) in zip(rest, cut, strict=True):
-            ids[i] = self.known[stem] + self.known[marks]
-        return ids
+        parts = _stems_and_marks(words).dictionary_encode()
+        places = self._places(parts.dictionary)[np.asarray(parts.indices)]
+        both = self.ids.take(pa.array(places))
+        return pa.ListArray.from_arrays(both.offsets.take(pa.array(np.arange(0, len(both) + 1, 2))), both.values)
 
     def encode(self, texts: pa.Array, end: int) -> list[np.ndarray]:
         """The ids of each text, followed by ``end``; as ``Tokenizer.encode`` gives them without adding special tokens."""
         named = [pc.fill_null(pc.match_substring(texts, token), False).to_numpy(zero_copy_only=False) for token in self.special]
         whole = np.any(named, axis=0) if named else np.zeros(len(texts), bool)
         codes, bounds, words = tokenized(pc.if_else(pa.array(whole), "", texts))
-        ids = [*self._word_ids(words.to_pylist()[:-1]), np.array([end], "<u4").tobytes()]
-        sizes = np.array([len(i) // 4 for i in ids])
-        lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype("i4"), np.frombuffer(b"".join(ids), "<u4")).take(pa.array(codes))
+        ids = pa.concat_arrays([self._word_ids(words[:-1]), pa.array([[end]], self.ids.type)])
+        lists = ids.take(pa.array(codes))
         found = np.split(np.asarray(lists.values), np.asarray(lists.offsets)[bounds[1:-1]]) if len(texts) else []
         for i in np.flatnonzero(whole):
             self.model.encode_special_tokens = False
@@ -194,13 +232,31 @@ def _packed(pieces: list[tuple], capacity: int, first: int) -> tuple[pa.RecordBa
     offsets = sums - np.maximum.accumulate(np.where(starts, sums, 0)) if len(order) else sums
     fill = np.bincount(bins, sizes).astype(np.int64) if len(order) else sizes
     rows, bins = [pieces[i] for i in order], bins[order] if len(order) else bins
-    ids = pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes[order])].astype("i4"), np.concatenate([r[4] for r in rows] or [np.empty(0)]).astype("i4"))
+    ids = _lists(sizes[order], np.concatenate([np.empty(0, "<u4"), *(r[4] for r in rows)]).view("i4"))
     columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.int32(), pa.int64()))]
     columns += [pa.array(sizes[order]), ids, pa.array(bins + first), pa.array(offsets), pa.array(fill[bins] if len(order) else sizes)]
     names = [x.split()[0] for x in PIECES.split(", ")]
     return pa.RecordBatch.from_arrays(columns, names), first + len(fill)
 
 
+def _groups(pieces, capacity: int, sequence: int):
+    """Pack pieces, many at a time, into sequences numbered from ``sequence``."""
+    group, tokens = [], 0
+    for piece in pieces:
+        group.append(piece)
+        tokens += len(piece[4])
+        if tokens >= GROUP_TOKENS:
+            batch, sequence = _packed(group, capacity, sequence)
+            group, tokens = [], 0
+            yield from _slices(batch)
+            del batch
+            # Arrow keeps freed memory to itself, and a worker has many groups before it ends.
+            pa.default_memory_pool().release_unused()
+    yield from _slices(_packed(group, capacity, sequence)[0])
+    group.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def _slices(batch: pa.RecordBatch):
     return (batch.slice(start, BATCH) for start in range(0, batch.num_rows, BATCH))
 
@@ -208,33 +264,21 @@ def _slices(batch: pa.RecordBatch):
 def _tokenized(path: str, end: int, capacity: int):
     def run(batches):
         part = TaskContext.get().partitionId() << 32
-        encode, pieces, tokens, sequence = tokenizer(path).encode, [], 0, part
+        encode = tokenizer(path).encode
         found = ((doc_id, ids) for batch in batches for some in text_chunks(batch, TEXT_BYTES)
                  for doc_id, ids in zip(some.column("doc_id").to_pylist(), encode(some.column("text"), end), strict=True))
-        for row, (doc_id, ids) in enumerate(found):
-            pieces += ((doc_id, part + row, k, k * capacity, ids[k * capacity : (k + 1) * capacity]) for k in range(-(-len(ids) // capacity)))
-            tokens += len(ids)
-            if tokens >= GROUP_TOKENS:
-                batch, sequence = _packed(pieces, capacity, sequence)
-                yield from _slices(batch)
-                pieces, tokens = [], 0
-        yield from _slices(_packed(pieces, capacity, sequence)[0])
+        pieces = ((doc_id, part + row, k, k * capacity, ids[k * capacity : (k + 1) * capacity])
+                  for row, (doc_id, ids) in enumerate(found) for k in range(-(-len(ids) // capacity)))
+        yield from _groups(pieces, capacity, part)
 
     return run
 
 
 def _repacked(capacity: int):
     def run(batches):
+        pieces = ((*key, np.array(ids, "<u4")) for *key, ids in rows_of(batches, "doc_id", "row", "piece", "start", "ids"))
         # Numbers of the second round lie above those of the first.
-        sequence, pieces, tokens = (1 << 62) + (TaskContext.get().partitionId() << 32), [], 0
-        for *key, ids in rows_of(batches, "doc_id", "row", "piece", "start", "ids"):
-            pieces.append((*key, np.array(ids, "<u4")))
-            tokens += len(ids)
-            if tokens >= GROUP_TOKENS:
-                batch, sequence = _packed(pieces, capacity, sequence)
-                yield from _slices(batch)
-                pieces, tokens = [], 0
-        yield from _slices(_packed(pieces, capacity, sequence)[0])
+        yield from _groups(pieces, capacity, (1 << 62) + (TaskContext.get().partitionId() << 32))
 
     return run
 

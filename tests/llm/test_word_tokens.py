@@ -1,6 +1,7 @@
 """Ids of words that are encoded apart from their text. All words are made up."""
 
 import os
+import tracemalloc
 
 import pyarrow as pa
 
@@ -24,3 +25,16 @@ def test_a_word_is_encoded_once_whatever_follows_it():
     words = WordTokenizer(PATH)
     words.encode(pa.array(TEXTS[:1]), 1)
     assert set(words.known) == {b"", b"heron", b".", b"$$$", b"###", b"?!"}
+
+
+def test_remembered_words_take_little_memory():
+    words = WordTokenizer(PATH)
+    texts = pa.array([" ".join(f"{a}{b}{c}{d}" for b in "aeiou" for c in "bdfgklmnprst" for d in ("an", "el", "im", "or", "us")) for a in map(chr, range(97, 123))])
+    words.encode(texts[:1], 1)
+    tracemalloc.start()
+    before = pa.total_allocated_bytes()
+    words.encode(texts, 1)
+    taken = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert len(words.known) == 26 * 300 + 1
+    assert taken < 60 * 26 * 300
