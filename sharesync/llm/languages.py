@@ -23,6 +23,8 @@ _NOT_LETTERS = regex.compile(r"\P{L}+")
 _SPREAD = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 #: Characters that are hashed together, which bounds the memory of very long texts.
 STEP = 1 << 20
+#: Texts whose presence vectors exist at once.
+TEXTS = 32
 
 
 def presence(text: str) -> np.ndarray | None:
@@ -40,24 +42,35 @@ def presence(text: str) -> np.ndarray | None:
     return seen
 
 
+def _vectors(places: list[np.ndarray]) -> np.ndarray:
+    """Presence vectors from the places of their n-grams."""
+    rows = np.zeros((len(places), SLOTS), bool)
+    for row, at in zip(rows, places, strict=True):
+        row[at] = True
+    return rows
+
+
 class KernelClassifier:
     """Kernel ridge regression, one versus the rest, on landmarks."""
 
     def __init__(self, texts: list[str], labels: list[str], landmarks: int = 24, ridge: float = 0.1):
-        known = [(x, y) for x, y in ((presence(t), y) for t, y in zip(texts, labels, strict=True)) if x is not None]
+        # Of each text only the places of its n-grams are kept; whole presence vectors exist for a few texts at once.
+        known = [(np.flatnonzero(x).astype(np.int32), y) for x, y in ((presence(t), y) for t, y in zip(texts, labels, strict=True)) if x is not None]
         self.labels = sorted({y for _, y in known})
         if not self.labels:
             return
-        rows = np.array([x for x, _ in known])
+        rows = [x for x, _ in known]
         target = np.array([[1.0 if y == label else -1.0 for label in self.labels] for _, y in known])
         chosen = np.concatenate([np.flatnonzero(target[:, k] > 0)[:landmarks] for k in range(len(self.labels))])
-        self.slots = np.flatnonzero(rows[chosen].any(0))
-        marks = rows[chosen][:, self.slots].astype(np.float32)
-        self.marks = (marks / np.sqrt(rows[chosen].sum(1))[:, None]).T
-        values, vectors = np.linalg.eigh(self._kernel(rows[chosen]).astype(float))
+        self.slots = np.unique(np.concatenate([rows[i] for i in chosen]))
+        self.marks = np.zeros((len(self.slots), len(chosen)))
+        for k, i in enumerate(chosen):
+            self.marks[np.searchsorted(self.slots, rows[i]), k] = 1 / np.sqrt(len(rows[i]))
+        kernel = np.concatenate([self._kernel(_vectors(rows[at : at + TEXTS])) for at in range(0, len(rows), TEXTS)])
+        values, vectors = np.linalg.eigh(kernel[chosen].astype(float))
         good = values > 1e-6 * values.max()
         root = vectors[:, good] / np.sqrt(values[good])
-        features = np.c_[self._kernel(rows) @ root, np.ones(len(rows))]
+        features = np.c_[kernel @ root, np.ones(len(rows))]
         # Each language counts the same, however many texts it has.
         weight = (1 / np.maximum(1, (target > 0).sum(0)))[target.argmax(1)][:, None]
         weight /= weight.mean()
@@ -134,8 +147,8 @@ def identify_languages(docs: DataFrame, model: KernelClassifier) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for start in range(0, batch.num_rows, 32):
-                part = batch.slice(start, 32)
+            for start in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(start, TEXTS)
                 texts = [None if t is None else t.decode("utf-8", "replace") for t in part.column("__text").to_pylist()]
                 labels, scores = zip(*model.predict(texts), strict=True)
                 yield pa.RecordBatch.from_arrays(
